@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nulls_last_struct(cols: Sequence[str], prefix: str = "_o") -> list[Column]:
-    """Struct fields that order by ``cols`` ascending with NULLs last."""
+def nulls_last_struct(cols: Sequence[str], prefix: str = "_o",
+                      descending: bool = False) -> list[Column]:
+    """Struct fields that order by ``cols`` with NULLs last under ``min`` (or ``max`` if descending)."""
     fields = []
     for i, c in enumerate(cols):
-        fields.append(F.col(c).isNull().alias(f"{prefix}{i}n"))
+        flag = F.col(c).isNotNull() if descending else F.col(c).isNull()
+        fields.append(flag.alias(f"{prefix}{i}n"))
         fields.append(F.col(c).alias(f"{prefix}{i}v"))
     return fields
 
@@ -33,7 +35,7 @@ def least_row_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[s
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
     order = list(order_cols) + rest
-    packed = F.struct(*nulls_last_struct(order), *[F.col(c).alias(f"_p_{c}") for c in df.columns
+    packed = F.struct(*nulls_last_struct(order, descending=descending), *[F.col(c).alias(f"_p_{c}") for c in df.columns
                                                      if c not in keys])
     agg = F.max(packed) if descending else F.min(packed)
     out = df.groupBy(*keys).agg(agg.alias("_best"))

@@ -12,8 +12,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supportlake.operators import lookups, quality, summaries
+from supportlake.operators import chunking, indexes, lookups, neighbours, quality, search, summaries
 from supportlake.session import new_run_dir
+from supportlake.sources import knowledge_base, landed_csv
+from supportlake.storage import save_table
 from supportlake.tables import read_table
 
 # Report date used when a job is run without one: the last day of the data's event range.
@@ -122,3 +124,106 @@ def validate_customers_job(spark: SparkSession, base: str, strict: bool = False)
 def validate_products_job(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     return _checked(spark, "validate_products",
                     quality.validate_products(_t(spark, base, "shop_products")), strict)
+
+
+# ---- landed CSV files ------------------------------------------------------------------------
+
+def _load_csv(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    accepted, rejects = landed_csv.load_csv(_t(spark, base, "landed_csv"), kind)
+    run = new_run_dir(spark, f"load_{kind}_csv")
+    save_table(rejects, f"{run}/quarantine")
+    return save_table(accepted, f"{run}/{kind}")
+
+
+def load_orders_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    return _load_csv(spark, base, "orders")
+
+
+def load_customers_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    return _load_csv(spark, base, "customers")
+
+
+def load_products_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    return _load_csv(spark, base, "products")
+
+
+def quarantine_csv_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    rejects = landed_csv.quarantine(_t(spark, base, "landed_csv"))
+    return save_table(rejects, f"{new_run_dir(spark, 'quarantine_csv_rejects')}/quarantine")
+
+
+def csv_header_drift_job(spark: SparkSession, base: str) -> DataFrame:
+    return landed_csv.header_drift(_t(spark, base, "landed_csv"))
+
+
+def upsert_orders_from_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    merged = landed_csv.upsert(_t(spark, base, "shop_orders"), _t(spark, base, "landed_csv"), "orders",
+                               "order_id")
+    return save_table(merged, f"{new_run_dir(spark, 'upsert_orders_from_csv')}/shop_orders")
+
+
+def upsert_customers_from_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    merged = landed_csv.upsert(_t(spark, base, "shop_customers"), _t(spark, base, "landed_csv"),
+                               "customers", "customer_id")
+    return save_table(merged, f"{new_run_dir(spark, 'upsert_customers_from_csv')}/shop_customers")
+
+
+# ---- knowledge base, chunking, indexes and search ----------------------------------------------
+
+def documents(spark: SparkSession, base: str) -> DataFrame:
+    docs, _ = knowledge_base.load_documents(_t(spark, base, "kb_manifest"), _t(spark, base, "kb_files"))
+    return docs
+
+
+def load_kb_documents_job(spark: SparkSession, base: str) -> DataFrame:
+    docs, missing = knowledge_base.load_documents(_t(spark, base, "kb_manifest"), _t(spark, base, "kb_files"))
+    run = new_run_dir(spark, "load_kb_documents")
+    save_table(missing, f"{run}/missing_files")
+    return save_table(docs, f"{run}/knowledge_base")
+
+
+def kb_file_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    return knowledge_base.file_audit(_t(spark, base, "kb_manifest"), _t(spark, base, "kb_files"))
+
+
+def chunk_kb_documents_job(spark: SparkSession, base: str) -> DataFrame:
+    chunks = chunking.chunk_documents(documents(spark, base))
+    return save_table(chunks, f"{new_run_dir(spark, 'chunk_kb_documents')}/knowledge_base_chunks")
+
+
+def kb_index(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.build_kb_index(chunking.chunk_documents(documents(spark, base)))
+
+
+def product_index(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.build_product_index(_t(spark, base, "shop_products"))
+
+
+def build_product_index_job(spark: SparkSession, base: str) -> DataFrame:
+    return save_table(product_index(spark, base), f"{new_run_dir(spark, 'build_product_index')}/product_index")
+
+
+def build_kb_index_job(spark: SparkSession, base: str) -> DataFrame:
+    return save_table(kb_index(spark, base), f"{new_run_dir(spark, 'build_kb_index')}/kb_index")
+
+
+PRODUCT_RESULTS = 5
+KNOWLEDGE_RESULTS = 3
+
+
+def search_products_job(spark: SparkSession, base: str) -> DataFrame:
+    q = _t(spark, base, "search_queries")
+    index = build_product_index_job(spark, base)
+    return search.search(q.where(q.target == "products"), index, PRODUCT_RESULTS, "query_id", "query_text",
+                         ["product_id"], indexes.PRODUCT_PAYLOAD)
+
+
+def search_knowledge_job(spark: SparkSession, base: str) -> DataFrame:
+    q = _t(spark, base, "search_queries")
+    index = build_kb_index_job(spark, base)
+    return search.search(q.where(q.target == "knowledge"), index, KNOWLEDGE_RESULTS, "query_id", "query_text",
+                         ["doc_id", "position"], ["doc_title", "doc_type", "chunk"])
+
+
+def knn_embeddings_job(spark: SparkSession, base: str) -> DataFrame:
+    return neighbours.knn(_t(spark, base, "embeddings"))
