@@ -12,10 +12,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supportlake.operators import chunking, indexes, lookups, neighbours, quality, search, summaries
+from supportlake.operators import (changes, chunking, escalation, indexes, lookups, neighbours, quality, routing,
+                                   search, summaries, tools)
 from supportlake.session import new_run_dir
 from supportlake.sources import knowledge_base, landed_csv
-from supportlake.storage import save_table
+from supportlake.storage import save_table, write_version
 from supportlake.tables import read_table
 
 # Report date used when a job is run without one: the last day of the data's event range.
@@ -227,3 +228,65 @@ def search_knowledge_job(spark: SparkSession, base: str) -> DataFrame:
 
 def knn_embeddings_job(spark: SparkSession, base: str) -> DataFrame:
     return neighbours.knn(_t(spark, base, "embeddings"))
+
+
+# ---- change feed -----------------------------------------------------------------------------
+
+def latest_product_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    return changes.compact_changes(_t(spark, base, "product_changes"))
+
+
+def apply_product_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    updated = changes.apply_changes(_t(spark, base, "shop_products"), _t(spark, base, "product_changes"))
+    return save_table(updated, f"{new_run_dir(spark, 'apply_product_changes')}/shop_products")
+
+
+def product_snapshot_diff_job(spark: SparkSession, base: str) -> DataFrame:
+    return changes.snapshot_diff(_t(spark, base, "shop_products"), _t(spark, base, "product_changes"))
+
+
+def sync_product_index_job(spark: SparkSession, base: str) -> DataFrame:
+    """Build the index over the starting products, then sync it from the whole feed as version 1."""
+    root = f"{new_run_dir(spark, 'sync_product_index')}/product_index"
+    start = indexes.build_product_index(changes.starting_products(_t(spark, base, "shop_products")))
+    v0 = write_version(spark, root, 0, {"index": start, "state": changes.initial_state(start)})
+    new_index, new_state = changes.sync_product_index(v0["index"], v0["state"], _t(spark, base, "product_changes"))
+    return write_version(spark, root, 1, {"index": new_index, "state": new_state})["index"]
+
+
+# ---- escalation, routing and tool calls ------------------------------------------------------
+
+def create_tickets_job(spark: SparkSession, base: str) -> DataFrame:
+    tickets = escalation.create_tickets(_t(spark, base, "tool_calls"))
+    return save_table(tickets, f"{new_run_dir(spark, 'create_tickets')}/tickets")
+
+
+def flag_escalations_job(spark: SparkSession, base: str) -> DataFrame:
+    return escalation.flag_escalations(_t(spark, base, "support_messages"))
+
+
+def enrich_tickets_job(spark: SparkSession, base: str) -> DataFrame:
+    tickets = escalation.create_tickets(_t(spark, base, "tool_calls"))
+    enriched = escalation.enrich_tickets(tickets, _t(spark, base, "shop_customers"), _t(spark, base, "shop_orders"),
+                                         kb_index(spark, base))
+    return save_table(enriched, f"{new_run_dir(spark, 'enrich_tickets')}/outbox")
+
+
+def extract_message_ids_job(spark: SparkSession, base: str) -> DataFrame:
+    return routing.extract_ids(_t(spark, base, "support_messages"))
+
+
+def route_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    return routing.route_messages(_t(spark, base, "support_messages"))
+
+
+def tool_call_errors_job(spark: SparkSession, base: str) -> DataFrame:
+    return tools.tool_call_errors(_t(spark, base, "tool_calls"))
+
+
+def answer_calls_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "answer_calls")
+    pidx = save_table(product_index(spark, base), f"{run}/product_index")
+    kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
+    return tools.answer_calls(_t(spark, base, "tool_calls"), _t(spark, base, "shop_orders"),
+                              _t(spark, base, "shop_customers"), _t(spark, base, "shop_products"), pidx, kidx)

@@ -61,3 +61,45 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return os.linesep.join(lines)
+
+
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def version_dir(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version:010d}"
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions below ``root`` whose commit marker exists, oldest first."""
+    out = []
+    for name in list_dirs(spark, root):
+        if name.startswith("version=") and path_exists(spark, f"{root}/{name}/{COMPLETE_MARKER}"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def write_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write a complete, immutable version of several tables, then its commit marker.
+
+    Readers only consider versions with a marker, so they never see a half
+    written one. Writing a version that is already complete does nothing and
+    returns what it holds (a replayed batch is skipped).
+    """
+    vdir = version_dir(root, version)
+    if path_exists(spark, f"{vdir}/{COMPLETE_MARKER}"):
+        return {name: spark.read.parquet(f"{vdir}/{name}") for name in tables}
+    out = {}
+    for name, df in tables.items():
+        out[name] = save_table(df, f"{vdir}/{name}")
+    write_marker(spark, f"{vdir}/{COMPLETE_MARKER}", str(version))
+    return out
+
+
+def read_latest(spark: SparkSession, root: str, names: list[str]) -> tuple[int, dict[str, DataFrame]] | None:
+    """The newest complete version's tables, or None if there is none."""
+    versions = complete_versions(spark, root)
+    if not versions:
+        return None
+    vdir = version_dir(root, versions[-1])
+    return versions[-1], {n: spark.read.parquet(f"{vdir}/{n}") for n in names}
