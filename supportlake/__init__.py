@@ -7,3 +7,11 @@ Every job takes and returns Spark DataFrames.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Spark tasks (pandas UDFs, cogroup
+# scorers) are shipped by value, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -68,14 +68,49 @@ def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_key
     c = (cands.select(*cand_keys, "vector", "norm")
          .withColumn("cb", F.pmod(F.xxhash64(*cand_keys), F.lit(n_cb)).cast("int"))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    out_fields = ([T.StructField(query_key, _spark_type(queries, query_key))]
-                  + [T.StructField(ck, _spark_type(cands, ck)) for ck in cand_keys]
-                  + [T.StructField("score", T.DoubleType())])
-    out_schema = T.StructType(out_fields)
+    out_schema = block_schema(queries, cands, query_key, cand_keys)
+    score_block = block_scorer(k, query_key, cand_keys, out_schema, exclude_self)
+    partial = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
+               .applyInPandas(score_block, schema=out_schema))
+    return merge_top_k(partial, k, query_key, cand_keys)
+
+
+def merge_top_k(partial: DataFrame, k: int, query_key: str, cand_keys: list[str]) -> DataFrame:
+    """Rank per-block candidates per query (score descending, ties by key) and keep k."""
+    order = [F.col("score").desc()] + [F.col(ck).asc() for ck in cand_keys]
+    ranked = (partial
+              .withColumn("rank", F.row_number().over(Window.partitionBy(query_key).orderBy(*order))))
+    return ranked.where(F.col("rank") <= k).select(query_key, F.col("rank").cast("int").alias("rank"),
+                                                   *cand_keys, "score")
+
+
+_NUMPY_TYPES = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64", T.FloatType: "float32"}
+
+
+def empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """An empty pandas frame whose column types match ``schema`` (for empty Arrow batches)."""
+    return pd.DataFrame({f.name: pd.Series([], dtype=_NUMPY_TYPES.get(type(f.dataType), "object"))
+                         for f in schema.fields})
+
+
+def block_schema(queries: DataFrame, cands: DataFrame, query_key: str, cand_keys: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(query_key, _spark_type(queries, query_key))]
+                        + [T.StructField(ck, _spark_type(cands, ck)) for ck in cand_keys]
+                        + [T.StructField("score", T.DoubleType())])
+
+
+def block_scorer(k: int, query_key: str, cand_keys: list[str], out_schema: T.StructType,
+                 exclude_self: bool = False):
+    """A cogroup function scoring one block of queries against one block of candidates.
+
+    Returns the k best candidates per query (cosine rounded to six decimals,
+    ties by candidate key) as rows of ``out_schema``.
+    """
+    out_fields = list(out_schema.fields)
 
     def score_block(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
-            return pd.DataFrame({f.name: [] for f in out_fields})
+            return empty_frame(out_schema)
         qv = np.stack(qdf["vector"].to_numpy()).astype(np.float64)
         cv = np.stack(cdf["vector"].to_numpy()).astype(np.float64)
         qn = qdf["norm"].to_numpy(dtype=np.float64)
@@ -97,13 +132,13 @@ def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_key
                 same = (qdf[query_key].to_numpy()[sl][:, None]
                         == cdf[cand_keys[0]].to_numpy()[None, :])
                 composite = np.where(same, np.iinfo(np.int64).max, composite)
-            take = min(kk, composite.shape[1])
+            take = min(kk + (1 if exclude_self else 0), composite.shape[1])
             part = np.argpartition(composite, take - 1, axis=1)[:, :take]
             for i in range(part.shape[0]):
                 idx = part[i]
                 idx = idx[np.argsort(composite[i, idx])]
                 if exclude_self:
-                    idx = idx[composite[i, idx] != np.iinfo(np.int64).max]
+                    idx = idx[composite[i, idx] != np.iinfo(np.int64).max][:kk]
                 rows_q.extend([start + i] * len(idx))
                 rows_c.extend(idx.tolist())
                 rows_s.extend((s_int[i, idx] / SCORE_SCALE).tolist())
@@ -113,12 +148,7 @@ def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_key
         res["score"] = np.asarray(rows_s, dtype=np.float64)
         return pd.DataFrame(res)
 
-    partial = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
-               .applyInPandas(score_block, schema=out_schema))
-    order = [F.col("score").desc()] + [F.col(ck).asc() for ck in cand_keys]
-    ranked = partial.withColumn("rank", F.row_number().over(Window.partitionBy(query_key).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select(query_key, F.col("rank").cast("int").alias("rank"),
-                                                   *cand_keys, "score")
+    return score_block
 
 
 def with_vectors(df: DataFrame, text_col: str) -> DataFrame:

@@ -11,13 +11,18 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supportlake.operators import (changes, chunking, escalation, indexes, lookups, neighbours, quality, routing,
+from supportlake.functions.encoder import is_nonzero
+
+from supportlake.operators import (ann, changes, chunking, escalation, indexes, intent, lookups, messages, neighbours, quality,
+                                   routing,
                                    search, summaries, tools)
 from supportlake.session import new_run_dir
 from supportlake.sources import knowledge_base, landed_csv
 from supportlake.storage import save_table, write_version
-from supportlake.tables import read_table
+from supportlake.streaming import messages as message_streams
+from supportlake.tables import read_table, stream_glob
 
 # Report date used when a job is run without one: the last day of the data's event range.
 DEFAULT_AS_OF = datetime.date(2026, 6, 30)
@@ -290,3 +295,90 @@ def answer_calls_job(spark: SparkSession, base: str) -> DataFrame:
     kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
     return tools.answer_calls(_t(spark, base, "tool_calls"), _t(spark, base, "shop_orders"),
                               _t(spark, base, "shop_customers"), _t(spark, base, "shop_products"), pidx, kidx)
+
+
+# ---- customer messages -----------------------------------------------------------------------
+
+def _deduped_messages(spark: SparkSession, base: str, job: str) -> DataFrame:
+    run = new_run_dir(spark, job)
+    return message_streams.run_dedupe(spark, stream_glob(base, "support_messages"), f"{run}/messages",
+                                      f"{run}/checkpoint")
+
+
+def dedupe_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    return _deduped_messages(spark, base, "dedupe_messages")
+
+
+def messages_per_hour_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "messages_per_hour")
+    return message_streams.run_hourly_counts(spark, stream_glob(base, "support_messages"), f"{run}/counts",
+                                             f"{run}/checkpoint")
+
+
+def customer_message_sessions_job(spark: SparkSession, base: str) -> DataFrame:
+    return messages.sessions(_deduped_messages(spark, base, "customer_message_sessions"))
+
+
+def escalation_cues_sliding_job(spark: SparkSession, base: str) -> DataFrame:
+    return messages.escalation_windows(_t(spark, base, "support_messages"))
+
+
+def message_language_mix_job(spark: SparkSession, base: str) -> DataFrame:
+    return messages.language_mix(_t(spark, base, "support_messages"))
+
+
+# ---- approximate search ----------------------------------------------------------------------
+
+# Cells probed per query (of 32). Near-uniform vectors need wide probing to
+# reach 0.9 recall; clustered data needs far fewer.
+ANN_PROBES_EMBEDDINGS = 20
+ANN_PROBES_PRODUCTS = 16
+
+
+def train_ann_cells_job(spark: SparkSession, base: str) -> DataFrame:
+    kept = neighbours.kept_vectors(_t(spark, base, "embeddings"))
+    cells, assignment = ann.train_cells(kept)
+    run = new_run_dir(spark, "train_ann_cells")
+    save_table(assignment, f"{run}/assignment")
+    return save_table(cells, f"{run}/cells")
+
+
+def ann_embeddings_job(spark: SparkSession, base: str, n_probe: int = ANN_PROBES_EMBEDDINGS) -> DataFrame:
+    kept = neighbours.kept_vectors(_t(spark, base, "embeddings"))
+    run = new_run_dir(spark, "ann_embeddings")
+    kept = save_table(kept, f"{run}/vectors")
+    cells, assignment = ann.train_cells(kept)
+    cells = save_table(cells, f"{run}/cells")
+    assignment = save_table(assignment.withColumnRenamed("vec_id", "neighbor_id"), f"{run}/assignment")
+    m = kept.count()
+    k = min(neighbours.NEIGHBOURS, m - 1)
+    return ann.ann_top_k(kept, kept.withColumnRenamed("vec_id", "neighbor_id"), assignment, cells, k,
+                         "vec_id", ["neighbor_id"], n_probe, exclude_self=True)
+
+
+def ann_search_products_job(spark: SparkSession, base: str, n_probe: int = ANN_PROBES_PRODUCTS) -> DataFrame:
+    run = new_run_dir(spark, "ann_search_products")
+    index = save_table(product_index(spark, base), f"{run}/product_index")
+    cands = index.where(is_nonzero(F.col("vector")))
+    cells, assignment = ann.train_cells(cands.select("product_id", "vector", "norm"), key="product_id")
+    cells = save_table(cells, f"{run}/cells")
+    assignment = save_table(assignment, f"{run}/assignment")
+    q = _t(spark, base, "search_queries")
+    qv = (search.with_vectors(q.where(q.target == "products").select("query_id", "query_text"), "query_text")
+          .where(is_nonzero(F.col("vector"))))
+    k = PRODUCT_RESULTS
+    best = ann.ann_top_k(qv, cands, assignment, cells, k, "query_id", ["product_id"], n_probe)
+    return (best.join(index.select("product_id", *indexes.PRODUCT_PAYLOAD), "product_id", "left")
+            .select("query_id", "rank", "product_id", *indexes.PRODUCT_PAYLOAD, "score"))
+
+
+# ---- intent model ----------------------------------------------------------------------------
+
+def train_intent_classifier_job(spark: SparkSession, base: str) -> DataFrame:
+    msgs = _t(spark, base, "support_messages")
+    model = intent.train(msgs)
+    run = new_run_dir(spark, "train_intent_classifier")
+    model.write().overwrite().save(f"{run}/model")
+    preds = save_table(intent.predict(model, msgs), f"{run}/predictions")
+    save_table(intent.held_out_accuracy(preds, msgs), f"{run}/held_out_accuracy")
+    return preds
