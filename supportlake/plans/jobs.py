@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.encoder import is_nonzero
 
-from supportlake.operators import (ann, changes, chunking, escalation, indexes, intent, lookups, messages, neighbours, quality,
+from supportlake.operators import (ann, changes, chunking, escalation, indexes, intent, kb_sync, lookups, messages, neighbours, quality,
                                    routing,
                                    search, summaries, tools)
 from supportlake.session import new_run_dir
 from supportlake.sources import knowledge_base, landed_csv
-from supportlake.storage import save_table, write_version
+from supportlake.storage import read_latest, save_table, write_version
+from supportlake.streaming import index_sync, ingest
 from supportlake.streaming import messages as message_streams
+from supportlake.streaming import tool_calls as call_streams
 from supportlake.tables import read_table, stream_glob
 
 # Report date used when a job is run without one: the last day of the data's event range.
@@ -382,3 +384,49 @@ def train_intent_classifier_job(spark: SparkSession, base: str) -> DataFrame:
     preds = save_table(intent.predict(model, msgs), f"{run}/predictions")
     save_table(intent.held_out_accuracy(preds, msgs), f"{run}/held_out_accuracy")
     return preds
+
+
+# ---- streams and incremental upkeep ----------------------------------------------------------
+
+def ingest_new_csv_files_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "ingest_new_csv_files")
+    stream = ingest.line_table_stream(spark, stream_glob(base, "landed_csv"))
+    return ingest.run_ingest(stream, f"{run}/tables", f"{run}/checkpoint")
+
+
+def answer_calls_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "answer_calls_stream")
+    pidx = save_table(product_index(spark, base), f"{run}/product_index")
+    kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
+    return call_streams.run_answers(spark, stream_glob(base, "tool_calls"), f"{run}/answers", f"{run}/checkpoint",
+                                    _t(spark, base, "shop_orders"), _t(spark, base, "shop_customers"),
+                                    _t(spark, base, "shop_products"), pidx, kidx)
+
+
+def ticket_outbox_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "ticket_outbox_stream")
+    kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
+    return call_streams.run_outbox(spark, stream_glob(base, "tool_calls"), f"{run}/outbox", f"{run}/checkpoint",
+                                   _t(spark, base, "shop_customers"), _t(spark, base, "shop_orders"), kidx)
+
+
+def sync_product_index_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "sync_product_index_stream")
+    root = f"{run}/product_index"
+    start = indexes.build_product_index(changes.starting_products(_t(spark, base, "shop_products")))
+    index_sync.ensure_initial(spark, root, start)
+    return index_sync.run_sync(spark, stream_glob(base, "product_changes"), root, f"{run}/checkpoint")
+
+
+def sync_kb_index_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sync the knowledge index below a fresh root from its newest version (none yet: empty)."""
+    root = f"{new_run_dir(spark, 'sync_kb_index')}/kb_index"
+    latest = read_latest(spark, root, ["index", "docs"])
+    if latest is None:
+        prev_index, prev_docs = kb_sync.empty_index(spark)
+        version = 0
+    else:
+        version, tables = latest
+        prev_index, prev_docs = tables["index"], tables["docs"]
+    new_index, new_docs = kb_sync.sync_kb_index(prev_index, prev_docs, documents(spark, base))
+    return write_version(spark, root, version + 1, {"index": new_index, "docs": new_docs})["index"]
