@@ -21,6 +21,7 @@ from supportlake.operators import (ann, changes, chunking, escalation, indexes,
 from supportlake.session import new_run_dir
 from supportlake.sources import knowledge_base, landed_csv
 from supportlake.storage import read_latest, save_table, write_version
+from supportlake.sql import functions as sql_functions
 from supportlake.streaming import index_sync, ingest
 from supportlake.streaming import messages as message_streams
 from supportlake.streaming import tool_calls as call_streams
@@ -430,3 +431,19 @@ def sync_kb_index_job(spark: SparkSession, base: str) -> DataFrame:
         prev_index, prev_docs = tables["index"], tables["docs"]
     new_index, new_docs = kb_sync.sync_kb_index(prev_index, prev_docs, documents(spark, base))
     return write_version(spark, root, version + 1, {"index": new_index, "docs": new_docs})["index"]
+
+
+# ---- SQL functions ---------------------------------------------------------------------------
+
+def sql_tool_functions_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "sql_tool_functions")
+    pidx = save_table(product_index(spark, base), f"{run}/product_index")
+    kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
+    requests = _t(spark, base, "lookup_requests")
+    # serve recent orders up to the largest N any request asks for, so every answer is exact
+    largest = requests.agg(F.max("max_orders")).first()[0]
+    limit = max(int(largest or 0), 1)
+    sql_functions.register_views(_t(spark, base, "shop_orders"), _t(spark, base, "shop_customers"),
+                                 _t(spark, base, "shop_products"), pidx, kidx, recent_limit=limit)
+    sql_functions.register_functions(spark, recent_limit=limit)
+    return sql_functions.answer_with_functions(spark, requests)
