@@ -101,17 +101,23 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
             .join(headers, "file_path", "left")
             .withColumn("_fields", split_fields(F.col("raw"))))
     count_ok = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
+    # First pick each declared column's raw text by header position (once per column) ...
+    raw_values = []
+    for name, _ in TABLE_COLUMNS[kind]:
+        pos = F.coalesce(F.array_position(F.col("_header"), F.lit(name)), F.lit(0)).cast("int")
+        raw_values.append(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)).alias(f"_v_{name}"))
+    data = data.select("file_path", "line_no", "landed_at", "raw", count_ok.alias("_count_ok"), *raw_values)
+    # ... then type it and collect the reasons from those columns.
     typed, problems = [], []
     for name, dtype in TABLE_COLUMNS[kind]:
-        pos = F.coalesce(F.array_position(F.col("_header"), F.lit(name)), F.lit(0)).cast("int")
-        value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+        value = F.col(f"_v_{name}")
         converted, reason = _check(kind, value, dtype)
         typed.append(converted.cast(dtype).alias(name))
         if name in REQUIRED[kind]:
             problems.append(F.when(value.isNull(), F.lit("null_key")))
         if reason:
             problems.append(F.when(value.isNotNull() & converted.isNull(), F.lit(reason)))
-    reasons = F.when(~count_ok, F.array(F.lit("field_count"))).otherwise(
+    reasons = F.when(~F.col("_count_ok"), F.array(F.lit("field_count"))).otherwise(
         F.array_sort(F.array_distinct(F.filter(F.array(*problems), lambda r: r.isNotNull()))))
     return data.select(*typed, "file_path", "line_no", "landed_at", "raw", reasons.alias("reasons"))
 
