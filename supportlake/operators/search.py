@@ -42,18 +42,20 @@ def _spark_type(df: DataFrame, name: str) -> T.DataType:
 
 
 def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_keys: list[str],
-          exclude_self: bool = False) -> DataFrame:
+          exclude_self: bool = False, n_queries: int | None = None, n_cands: int | None = None) -> DataFrame:
     """The k best candidates per query by cosine, as ``query_key, rank, *cand_keys, score``.
 
     ``queries`` has ``query_key, vector, norm``; ``cands`` has ``*cand_keys,
     vector, norm``; both hold only non-zero vectors. Score is the cosine in
     double precision rounded to six decimals; ties go to the smaller candidate
     key. With ``exclude_self`` a candidate whose (single) key equals the query
-    key is skipped.
+    key is skipped. ``n_queries`` and ``n_cands`` (upper bounds are fine) size the
+    blocks; when absent the inputs are counted.
     """
     spark = queries.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    nq, nc = queries.count(), cands.count()
+    nq = queries.count() if n_queries is None else n_queries
+    nc = cands.count() if n_cands is None else n_cands
     if nq == 0 or nc == 0 or k <= 0:
         schema = T.StructType([T.StructField(query_key, _spark_type(queries, query_key)),
                                T.StructField("rank", T.IntegerType())]
@@ -172,8 +174,11 @@ def search(queries: DataFrame, index: DataFrame, k: int, query_key: str, text_co
     zero vector are never returned.
     """
     check_encoder(index)
-    qv = with_vectors(queries.select(query_key, text_col), text_col).where(is_nonzero(F.col("vector")))
+    texts = queries.select(query_key, text_col).where(F.col(text_col).isNotNull())
+    qv = with_vectors(texts, text_col).where(is_nonzero(F.col("vector")))
     cands = index.select(*cand_keys, "vector", "norm").where(is_nonzero(F.col("vector")))
-    best = top_k(qv.select(query_key, "vector", "norm"), cands, k, query_key, cand_keys)
+    # block sizes from the rows before encoding (an upper bound), so the encoder runs once
+    best = top_k(qv.select(query_key, "vector", "norm"), cands, k, query_key, cand_keys,
+                 n_queries=texts.count(), n_cands=index.count())
     return (best.join(index.select(*cand_keys, *payload), cand_keys, "left")
             .select(query_key, "rank", *cand_keys, *payload, "score"))

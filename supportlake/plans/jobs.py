@@ -447,3 +447,7 @@ def sql_tool_functions_job(spark: SparkSession, base: str) -> DataFrame:
                                  _t(spark, base, "shop_products"), pidx, kidx, recent_limit=limit)
     sql_functions.register_functions(spark, recent_limit=limit)
     return sql_functions.answer_with_functions(spark, requests)
+
+
+def tool_call_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    return tools.tool_call_summary(_t(spark, base, "tool_calls"))
