@@ -44,3 +44,14 @@ def build_kb_index(chunks: DataFrame) -> DataFrame:
     return (with_vectors(chunks, "chunk")
             .withColumn("text_sha256", text_hash(F.col("chunk")))
             .select(*KB_INDEX_COLUMNS))
+
+
+# A budget in a search text: "under 60000", "below Rs 1,299", "within ₹45k", "up to 20000".
+BUDGET_PATTERN = "(?i)(?:under|below|less than|up to|upto|within|max)\\s*(?:rs\\.?|inr|₹)?\\s*([0-9][0-9,]*)\\s*(k\\b)?"
+
+
+def budget_of(text):
+    """The rupee budget a query states, or NULL."""
+    digits = F.regexp_replace(F.regexp_extract(text, BUDGET_PATTERN, 1), ",", "")
+    amount = F.when(digits != "", digits.cast("decimal(18,2)"))
+    return F.when(F.regexp_extract(text, BUDGET_PATTERN, 2) != "", amount * 1000).otherwise(amount)

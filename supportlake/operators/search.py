@@ -42,7 +42,8 @@ def _spark_type(df: DataFrame, name: str) -> T.DataType:
 
 
 def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_keys: list[str],
-          exclude_self: bool = False, n_queries: int | None = None, n_cands: int | None = None) -> DataFrame:
+          exclude_self: bool = False, n_queries: int | None = None, n_cands: int | None = None,
+          cap: tuple[str, str] | None = None) -> DataFrame:
     """The k best candidates per query by cosine, as ``query_key, rank, *cand_keys, score``.
 
     ``queries`` has ``query_key, vector, norm``; ``cands`` has ``*cand_keys,
@@ -50,7 +51,9 @@ def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_key
     double precision rounded to six decimals; ties go to the smaller candidate
     key. With ``exclude_self`` a candidate whose (single) key equals the query
     key is skipped. ``n_queries`` and ``n_cands`` (upper bounds are fine) size the
-    blocks; when absent the inputs are counted.
+    blocks; when absent the inputs are counted. With ``cap = (query_col,
+    cand_col)`` a query with a non-NULL cap only gets candidates whose value is
+    known and at most the cap.
     """
     spark = queries.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
@@ -64,14 +67,16 @@ def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_key
         return spark.createDataFrame([], schema)
     n_qb = _block_count(nq, parallelism, MAX_QUERY_BLOCK)
     n_cb = _block_count(nc, parallelism, MAX_CAND_BLOCK)
-    q = (queries.select(query_key, "vector", "norm")
+    qcols = [query_key, "vector", "norm"] + ([cap[0]] if cap else [])
+    ccols = [*cand_keys, "vector", "norm"] + ([cap[1]] if cap else [])
+    q = (queries.select(*qcols)
          .withColumn("qb", F.pmod(F.xxhash64(query_key), F.lit(n_qb)).cast("int"))
          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))))
-    c = (cands.select(*cand_keys, "vector", "norm")
+    c = (cands.select(*ccols)
          .withColumn("cb", F.pmod(F.xxhash64(*cand_keys), F.lit(n_cb)).cast("int"))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
     out_schema = block_schema(queries, cands, query_key, cand_keys)
-    score_block = block_scorer(k, query_key, cand_keys, out_schema, exclude_self)
+    score_block = block_scorer(k, query_key, cand_keys, out_schema, exclude_self, cap)
     partial = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
                .applyInPandas(score_block, schema=out_schema))
     return merge_top_k(partial, k, query_key, cand_keys)
@@ -102,7 +107,7 @@ def block_schema(queries: DataFrame, cands: DataFrame, query_key: str, cand_keys
 
 
 def block_scorer(k: int, query_key: str, cand_keys: list[str], out_schema: T.StructType,
-                 exclude_self: bool = False):
+                 exclude_self: bool = False, cap: tuple[str, str] | None = None):
     """A cogroup function scoring one block of queries against one block of candidates.
 
     Returns the k best candidates per query (cosine rounded to six decimals,
@@ -130,16 +135,23 @@ def block_scorer(k: int, query_key: str, cand_keys: list[str], out_schema: T.Str
             s = (qv[sl] @ cv.T) / np.outer(qn[sl], cn)
             s_int = np.rint(s * SCORE_SCALE).astype(np.int64)
             composite = -s_int * len(cdf) + crank[None, :]
+            blocked = np.zeros(composite.shape, dtype=bool)
             if exclude_self:
-                same = (qdf[query_key].to_numpy()[sl][:, None]
-                        == cdf[cand_keys[0]].to_numpy()[None, :])
-                composite = np.where(same, np.iinfo(np.int64).max, composite)
+                blocked |= (qdf[query_key].to_numpy()[sl][:, None]
+                            == cdf[cand_keys[0]].to_numpy()[None, :])
+            if cap:
+                limit = pd.to_numeric(qdf[cap[0]], errors="coerce").to_numpy(dtype=np.float64)[sl]
+                value = pd.to_numeric(cdf[cap[1]], errors="coerce").to_numpy(dtype=np.float64)
+                capped = ~np.isnan(limit)[:, None]
+                blocked |= capped & (np.isnan(value)[None, :] | (value[None, :] > limit[:, None]))
+            composite = np.where(blocked, np.iinfo(np.int64).max, composite)
+            masked = exclude_self or cap is not None
             take = min(kk + (1 if exclude_self else 0), composite.shape[1])
             part = np.argpartition(composite, take - 1, axis=1)[:, :take]
             for i in range(part.shape[0]):
                 idx = part[i]
                 idx = idx[np.argsort(composite[i, idx])]
-                if exclude_self:
+                if masked:
                     idx = idx[composite[i, idx] != np.iinfo(np.int64).max][:kk]
                 rows_q.extend([start + i] * len(idx))
                 rows_c.extend(idx.tolist())
@@ -167,18 +179,19 @@ def check_encoder(index: DataFrame) -> None:
 
 
 def search(queries: DataFrame, index: DataFrame, k: int, query_key: str, text_col: str,
-           cand_keys: list[str], payload: list[str]) -> DataFrame:
+           cand_keys: list[str], payload: list[str], cap: tuple[str, str] | None = None) -> DataFrame:
     """Top-k index rows per query text with rank, cosine score and payload columns.
 
     Queries with NULL text or a zero vector give no rows; index rows with a
     zero vector are never returned.
     """
     check_encoder(index)
-    texts = queries.select(query_key, text_col).where(F.col(text_col).isNotNull())
+    texts = queries.select(query_key, text_col, *([cap[0]] if cap else [])).where(F.col(text_col).isNotNull())
     qv = with_vectors(texts, text_col).where(is_nonzero(F.col("vector")))
-    cands = index.select(*cand_keys, "vector", "norm").where(is_nonzero(F.col("vector")))
+    cands = index.select(*cand_keys, "vector", "norm", *([cap[1]] if cap else [])) \
+        .where(is_nonzero(F.col("vector")))
     # block sizes from the rows before encoding (an upper bound), so the encoder runs once
-    best = top_k(qv.select(query_key, "vector", "norm"), cands, k, query_key, cand_keys,
-                 n_queries=texts.count(), n_cands=index.count())
+    best = top_k(qv.drop(text_col), cands, k, query_key, cand_keys,
+                 n_queries=texts.count(), n_cands=index.count(), cap=cap)
     return (best.join(index.select(*cand_keys, *payload), cand_keys, "left")
             .select(query_key, "rank", *cand_keys, *payload, "score"))

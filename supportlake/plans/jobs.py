@@ -451,3 +451,15 @@ def sql_tool_functions_job(spark: SparkSession, base: str) -> DataFrame:
 
 def tool_call_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return tools.tool_call_summary(_t(spark, base, "tool_calls"))
+
+
+def search_products_in_budget_job(spark: SparkSession, base: str) -> DataFrame:
+    """Product search that keeps only products priced within the budget a query states."""
+    q = _t(spark, base, "search_queries")
+    queries = (q.where(q.target == "products")
+               .withColumn("budget_inr", indexes.budget_of(F.col("query_text"))))
+    index = build_product_index_job(spark, base)
+    found = search.search(queries, index, PRODUCT_RESULTS, "query_id", "query_text", ["product_id"],
+                          indexes.PRODUCT_PAYLOAD, cap=("budget_inr", "price_inr"))
+    return found.join(queries.select("query_id", "budget_inr"), "query_id", "left") \
+        .select("query_id", "budget_inr", "rank", "product_id", *indexes.PRODUCT_PAYLOAD, "score")
