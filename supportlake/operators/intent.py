@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 INTENTS = ["order_status", "recent_orders", "product_search", "policy_question", "return_check", "escalation",
            "order_status_hinglish", "damaged_item"]
 HOLD_OUT_PREFIXES = ["0", "1", "2"]
-FEATURES = 1 << 15
+FEATURES = 1 << 14
 
 
 def prepared(messages: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def pipeline() -> Pipeline:
     features = VectorAssembler(inputCols=["idf_w", "idf_p"], outputCol="features")
     label = StringIndexer(inputCol="intent_label", outputCol="label", stringOrderType="alphabetAsc",
                           handleInvalid="skip")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001,
                             elasticNetParam=0.0, family="multinomial")
     return Pipeline(stages=[tok, pairs, tf_w, tf_p, idf_w, idf_p, features, label, lr])
 
