@@ -83,3 +83,27 @@ def norm_of(vector: Column) -> Column:
 
 def is_nonzero(vector: Column) -> Column:
     return F.exists(vector, lambda x: x != 0)
+
+
+class TextEncoder:
+    """A named text encoder: a function from a text column to a fixed-length float-array column.
+
+    Indexes record the encoder's name and dimension; searching an index with
+    a different encoder is refused. Any Spark expression or Arrow-batched
+    UDF (for example one that runs a neural model per task) can be wrapped.
+    """
+
+    def __init__(self, name: str, dimension: int, column_fn):
+        self.name = name
+        self.dimension = dimension
+        self.column_fn = column_fn
+
+    @property
+    def metadata(self) -> dict:
+        return {"encoder": self.name, "dimension": self.dimension}
+
+    def __call__(self, text: Column) -> Column:
+        return self.column_fn(text)
+
+
+HASHED_ENCODER = TextEncoder(ENCODER_NAME, DIMENSION, encode)

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supportlake.functions.encoder import (DIMENSION, ENCODER_NAME, VECTOR_METADATA, encode, is_nonzero,
-                                           norm_of)
+from supportlake.functions.encoder import HASHED_ENCODER, TextEncoder, is_nonzero, norm_of
 
 MAX_QUERY_BLOCK = 2048
 MAX_CAND_BLOCK = 4096
@@ -165,29 +164,30 @@ def block_scorer(k: int, query_key: str, cand_keys: list[str], out_schema: T.Str
     return score_block
 
 
-def with_vectors(df: DataFrame, text_col: str) -> DataFrame:
+def with_vectors(df: DataFrame, text_col: str, encoder: TextEncoder = HASHED_ENCODER) -> DataFrame:
     """Add ``vector`` (tagged with encoder name and dimension) and ``norm``."""
-    return (df.withColumn("vector", encode(F.col(text_col)).alias("vector", metadata=VECTOR_METADATA))
+    return (df.withColumn("vector", encoder(F.col(text_col)).alias("vector", metadata=encoder.metadata))
             .withColumn("norm", norm_of(F.col("vector"))))
 
 
-def check_encoder(index: DataFrame) -> None:
+def check_encoder(index: DataFrame, encoder: TextEncoder = HASHED_ENCODER) -> None:
     """Refuse an index whose recorded encoder or dimension differs from the query encoder."""
     meta = index.schema["vector"].metadata or {}
-    if meta and (meta.get("encoder") != ENCODER_NAME or meta.get("dimension") != DIMENSION):
-        raise ValueError(f"index was built with {meta}, queries use {VECTOR_METADATA}")
+    if meta and (meta.get("encoder") != encoder.name or meta.get("dimension") != encoder.dimension):
+        raise ValueError(f"index was built with {meta}, queries use {encoder.metadata}")
 
 
 def search(queries: DataFrame, index: DataFrame, k: int, query_key: str, text_col: str,
-           cand_keys: list[str], payload: list[str], cap: tuple[str, str] | None = None) -> DataFrame:
+           cand_keys: list[str], payload: list[str], cap: tuple[str, str] | None = None,
+           encoder: TextEncoder = HASHED_ENCODER) -> DataFrame:
     """Top-k index rows per query text with rank, cosine score and payload columns.
 
     Queries with NULL text or a zero vector give no rows; index rows with a
     zero vector are never returned.
     """
-    check_encoder(index)
+    check_encoder(index, encoder)
     texts = queries.select(query_key, text_col, *([cap[0]] if cap else [])).where(F.col(text_col).isNotNull())
-    qv = with_vectors(texts, text_col).where(is_nonzero(F.col("vector")))
+    qv = with_vectors(texts, text_col, encoder).where(is_nonzero(F.col("vector")))
     cands = index.select(*cand_keys, "vector", "norm", *([cap[1]] if cap else [])) \
         .where(is_nonzero(F.col("vector")))
     # block sizes from the rows before encoding (an upper bound), so the encoder runs once

@@ -153,3 +153,23 @@ def test_kb_sync_equals_rebuild_and_keeps_unchanged_passages(spark):
     assert _kb_rows(idx2) == _kb_rows(rebuilt)
     idx3, _ = kb_sync.sync_kb_index(idx2, docs2, v2)
     assert _kb_rows(idx3) == _kb_rows(idx2)
+
+
+def test_index_refuses_another_encoder(spark):
+    from supportlake.functions.encoder import TextEncoder
+    index = indexes.build_product_index(_products(spark))
+    other = TextEncoder("other", 3, lambda c: F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)).cast("array<float>"))
+    queries = spark.createDataFrame([("q", "earbuds")], "query_id string, query_text string")
+    with pytest.raises(ValueError):
+        search.search(queries, index, 5, "query_id", "query_text", ["product_id"], [], encoder=other)
+
+
+def test_published_tables_are_readable_by_name(spark, scratch):
+    from supportlake.sources.catalog import publish_tables
+    products = _products(spark)
+    out = publish_tables(spark, "support_test_db", {"products": products}, location=f"{scratch}/catalog")
+    assert out["products"].count() == len(PRODUCTS)
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES support_test_db.products").collect()}
+    assert props["supportlake.key"] == "product_id"
+    meta = spark.table("support_test_db.products").schema["description"].metadata
+    assert meta.get("comment") == "the text that product search embeds"
