@@ -21,9 +21,10 @@ from supportlake.schemas import REQUIRED, TABLE_COLUMNS
 
 KINDS = ["orders", "customers", "products"]
 
-# One CSV field: a double-quoted field (doubled quotes inside) or a run of
-# non-comma characters, each preceded by the start of the line or a comma.
-FIELD_PATTERN = '(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its separating comma (lines get a leading comma, so every
+# field, even an empty first one, is matched with its separator): a double-quoted
+# field (doubled quotes inside) that ends the field, or a run of non-comma characters.
+FIELD_PATTERN = ',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 INT_PATTERN = "^[+-]?[0-9]+$"
 DECIMAL_PATTERN = "^[0-9]+(\\.[0-9]{0,2})?$"
@@ -63,7 +64,7 @@ def split_fields(text: Column) -> Column:
         inner = F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))
         return F.nullif(F.when(quoted, inner).otherwise(f), F.lit(""))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), unquote)
 
 
 def header_names(line: Column) -> Column:

@@ -104,3 +104,17 @@ def test_ingest_stream_loads_each_file_once_across_runs(spark, scratch):
     assert third.count() == 3
     assert sorted(r.order_id for r in ingest.loaded_table(spark, out, "orders").collect()) == ["O1", "O3", "O4"]
     assert ingest.loaded_table(spark, out, "customers").count() == 2
+
+
+def test_field_split_keeps_empty_leading_and_trailing_fields(spark):
+    cases = {"": [None], ",": [None, None], ",a": [None, "a"], ",,": [None, None, None], "a,": ["a", None],
+             '"q,1",': ["q,1", None], ',"x"': [None, "x"], '"a""b"': ['a"b'], '""': [None]}
+    df = spark.createDataFrame([(k,) for k in cases], "l string")
+    got = {r.l: r.f for r in df.select("l", landed_csv.split_fields(F.col("l")).alias("f")).collect()}
+    assert got == cases
+
+
+def test_empty_first_field_is_a_null_key_not_a_field_count(spark):
+    files = [("/landing/customers/c.csv", ["customer_id,email,total_orders", ",a@x.in,3", "C2,,1,extra"])]
+    _, rejects = landed_csv.load_csv(_lines(spark, files), "customers")
+    assert {r.line_no: r.reasons for r in rejects.collect()} == {2: ["null_key"], 3: ["field_count"]}
