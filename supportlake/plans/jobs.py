@@ -463,3 +463,14 @@ def search_products_in_budget_job(spark: SparkSession, base: str) -> DataFrame:
                           indexes.PRODUCT_PAYLOAD, cap=("budget_inr", "price_inr"))
     return found.join(queries.select("query_id", "budget_inr"), "query_id", "left") \
         .select("query_id", "budget_inr", "rank", "product_id", *indexes.PRODUCT_PAYLOAD, "score")
+
+
+def semantic_embed_text_job(spark: SparkSession, base: str) -> DataFrame:
+    """Word2Vec vectors for product descriptions, passages and queries; the model is saved with them."""
+    from supportlake.operators import semantic
+    products = indexes.product_rows(_t(spark, base, "shop_products"))
+    passages = chunking.chunk_documents(documents(spark, base))
+    vectors, model = semantic.embed_all(products, passages, _t(spark, base, "search_queries"))
+    run = new_run_dir(spark, "semantic_embed_text")
+    model.write().overwrite().save(f"{run}/word2vec")
+    return save_table(vectors, f"{run}/vectors")
