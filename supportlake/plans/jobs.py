@@ -474,3 +474,21 @@ def semantic_embed_text_job(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "semantic_embed_text")
     model.write().overwrite().save(f"{run}/word2vec")
     return save_table(vectors, f"{run}/vectors")
+
+
+def semantic_search_products_job(spark: SparkSession, base: str) -> DataFrame:
+    """Top five products per product search by Word2Vec cosine: matches meaning, not only shared words."""
+    from supportlake.operators import semantic
+    run = new_run_dir(spark, "semantic_search_products")
+    vectors = save_table(semantic_embed_text_job(spark, base), f"{run}/vectors")
+    product_vectors = spark.read.parquet(f"{run}/vectors")   # a second, independent reader of the same table
+    q = _t(spark, base, "search_queries")
+    wanted = q.where(q.target == "products").select(F.col("query_id").alias("item_id"))
+    queries = (vectors.where((F.col("kind") == "query") & (F.col("norm") > 0)).join(wanted, "item_id", "left_semi")
+               .select(F.col("item_id").alias("query_id"), "vector", "norm"))
+    cands = (product_vectors.where((F.col("kind") == "product") & (F.col("norm") > 0))
+             .select(F.col("item_id").alias("product_id"), "vector", "norm"))
+    best = search.top_k(queries, cands, PRODUCT_RESULTS, "query_id", ["product_id"])
+    rows = indexes.product_rows(_t(spark, base, "shop_products")).select("product_id", *indexes.PRODUCT_PAYLOAD)
+    return best.join(rows, "product_id", "left").select("query_id", "rank", "product_id", *indexes.PRODUCT_PAYLOAD,
+                                                        "score")
