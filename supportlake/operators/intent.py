@@ -31,7 +31,7 @@ def prepared(messages: DataFrame) -> DataFrame:
     return m.select("request_id", "intent_label", clean.alias("clean"), held.alias("held_out"))
 
 
-def pipeline() -> Pipeline:
+def model_stages() -> Pipeline:
     tok = RegexTokenizer(inputCol="clean", outputCol="words", pattern="[^\\p{L}\\p{M}\\p{Nd}]+", toLowercase=False,
                          minTokenLength=1)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
@@ -50,7 +50,7 @@ def pipeline() -> Pipeline:
 def train(messages: DataFrame) -> PipelineModel:
     """Fit on labelled messages that are not held out."""
     data = prepared(messages)
-    return pipeline().fit(data.where(F.col("intent_label").isNotNull() & ~F.col("held_out")))
+    return model_stages().fit(data.where(F.col("intent_label").isNotNull() & ~F.col("held_out")))
 
 
 def predict(model: PipelineModel, messages: DataFrame) -> DataFrame:

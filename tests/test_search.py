@@ -71,6 +71,7 @@ def test_ann_probing_every_cell_equals_exact(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exact.collect()))
 
 
+# made-up products for the tests
 PRODUCTS = [("P1", "Quiet Buds", "Audio", "B", 2999.0, 5, 4.5, "Wireless earbuds with noise cancelling"),
             ("P2", "Book Pro", "Laptops", "B", 99999.0, 3, 4.8, "Thin laptop for students, long battery"),
             ("P3", "Slate", "Tablets", "B", 30000.0, 9, 4.1, "Tablet with a stylus for students"),
