@@ -57,8 +57,12 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def _dupes(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    # Keys held twice are found from the key column alone; only their rows are then
+    # shuffled whole to count distinct rows, so a mostly clean table moves little data.
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select(key))
+    candidates = df.join(repeated, key, "left_semi")
     packed = F.struct(*[F.col(c) for c in df.columns])
-    per_row = df.groupBy(F.col(key).alias("key_value"), packed.alias("_row")).agg(
+    per_row = candidates.groupBy(F.col(key).alias("key_value"), packed.alias("_row")).agg(
         F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy("key_value")
             .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))

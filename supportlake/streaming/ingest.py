@@ -53,8 +53,10 @@ def ingest_batch(lines: DataFrame, out: str, batch_id: int) -> None:
     fresh = lines.join(loaded, "file_path", "left_anti").persist()
     outcomes = []
     rejects_all = []
+    cached = []
     for kind in landed_csv.KINDS:
         parsed = landed_csv.parse_lines(fresh, kind).persist()
+        cached.append(parsed)
         names = [n for n, _ in TABLE_COLUMNS[kind]]
         write_batch(parsed.where(F.size("reasons") == 0).select(*names, "file_path", "line_no"),
                     f"{out}/{kind}", batch_id)
@@ -73,7 +75,8 @@ def ingest_batch(lines: DataFrame, out: str, batch_id: int) -> None:
                 batch_id)
     # the file log is written last: a batch counts as loaded only once everything else is there
     write_batch(outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2]), f"{out}/files", batch_id)
-    fresh.unpersist()
+    for df in cached + [fresh]:
+        df.unpersist()
 
 
 def run_ingest(lines_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
