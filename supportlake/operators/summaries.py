@@ -128,14 +128,17 @@ RECENT_ROWS_SHOWN = 5
 def recent_orders_table(orders: DataFrame, per_email: int = RECENT_ROWS_SHOWN) -> DataFrame:
     """The five newest distinct order rows per customer email, as ranked rows.
 
-    The bound is a literal, so Spark plans a partial per-partition group limit
-    before the shuffle and a hot email arrives already cut to a few rows.
+    The order ends with every column, so identical rows tie and distinct rows
+    never do: a ``dense_rank`` bound (a literal, which Spark pre-limits in each
+    task before the shuffle, so a hot email arrives already cut to a few rows)
+    keeps exactly the rows of the first five distinct ones, and repeats are
+    collapsed only among those survivors.
     """
     rest = [c for c in orders.columns if c not in ("order_date", "order_id", "status")]
     order = ([F.col("order_date").desc_nulls_last(), F.col("order_id").desc_nulls_last(),
               F.col("status").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest])
-    ranked = (orders.distinct()
-              .withColumn("rank", F.row_number().over(Window.partitionBy("customer_email").orderBy(*order)))
-              .where(F.col("rank") <= per_email))
+    ranked = (orders.withColumn("rank", F.dense_rank().over(Window.partitionBy("customer_email").orderBy(*order)))
+              .where(F.col("rank") <= per_email)
+              .distinct())
     return ranked.select("customer_email", F.col("rank").cast("int").alias("rank"), "order_id",
                          "order_date", "product_name", "status", "total_amount_inr")
