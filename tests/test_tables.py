@@ -123,3 +123,15 @@ def test_cells_are_a_fixed_point(spark, data_root):
     assert list(counts) == [r.members for r in cells] and counts.min() >= 1 and counts.sum() == len(units)
     for c in range(len(cells)):
         assert np.allclose(units[assign == c].mean(axis=0), cents[c], atol=1e-5)
+
+
+def test_sql_table_function_under_lateral_equals_bulk_search(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    jobs.sql_tool_functions_job(spark, folder)
+    q = spark.read.parquet(f"{folder}/search_queries.parquet").where("target = 'products'").orderBy("query_id").limit(25)
+    q.createOrReplaceTempView("support_test_queries")
+    via_sql = spark.sql("SELECT q.query_id, s.rank, s.product_id, s.score "
+                        "FROM support_test_queries q, LATERAL search_products(q.query_text) s").collect()
+    bulk = jobs.search.search(q, jobs.product_index(spark, folder), 5, "query_id", "query_text", ["product_id"], [])
+    assert sorted(map(tuple, via_sql)) == sorted(tuple(r) for r in bulk.select("query_id", "rank", "product_id",
+                                                                                  "score").collect())
