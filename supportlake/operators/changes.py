@@ -53,23 +53,32 @@ def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def snapshot_diff(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """Products inserted, updated or deleted between the stored table and its state after the feed."""
-    old = starting_products(products).select("product_id", F.struct(*PRODUCT_FIELDS).alias("o"))
-    new = apply_changes(products, changes).select("product_id", F.struct(*PRODUCT_FIELDS).alias("n"))
-    j = old.join(new, "product_id", "full_outer")
-    any_diff = None
-    for c in PRODUCT_FIELDS:
-        d = _differs(F.col(f"o.{c}"), F.col(f"n.{c}"))
-        any_diff = d if any_diff is None else (any_diff | d)
+def table_changes(old: DataFrame, new: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Keys inserted, deleted or updated between two versions of a table (one row per key in each).
+
+    Returns ``key, change_type`` plus ``changed``: the sorted names of the
+    columns that differ (NULL equals NULL; all of them for inserts and
+    deletes). Unchanged keys are left out.
+    """
+    o = old.select(key, F.struct(*columns).alias("o"))
+    n = new.select(key, F.struct(*columns).alias("n"))
+    j = o.join(n, key, "full_outer")
+    diffs = F.filter(F.array(*[F.when(_differs(F.col(f"o.{c}"), F.col(f"n.{c}")), F.lit(c)) for c in columns]),
+                     lambda x: x.isNotNull())
     change = (F.when(F.col("o").isNull(), "insert").when(F.col("n").isNull(), "delete")
-              .when(any_diff, "update"))
-    text_changed = F.when(F.col("o").isNull() | F.col("n").isNull(), F.lit(True)) \
-        .otherwise(_differs(F.col("o.description"), F.col("n.description")))
-    return (j.select("product_id", change.alias("change_type"), text_changed.alias("text_changed"))
+              .when(F.size(diffs) > 0, "update"))
+    return (j.select(key, change.alias("change_type"), F.array_sort(diffs).alias("changed"))
             .where(F.col("change_type").isNotNull()))
 
 
+def snapshot_diff(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Products inserted, updated or deleted between the stored table and its state after the feed."""
+    diff = table_changes(starting_products(products), apply_changes(products, changes), "product_id",
+                         PRODUCT_FIELDS)
+    text_changed = (F.col("change_type") != "update") | F.array_contains("changed", "description")
+    return diff.select("product_id", "change_type", text_changed.alias("text_changed"))
+
+
 def sync_product_index(index: DataFrame, state: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bring a product index up to date from a batch of changes.
 

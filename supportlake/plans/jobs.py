@@ -137,23 +137,27 @@ def validate_products_job(spark: SparkSession, base: str, strict: bool = False)
 
 # ---- landed CSV files ------------------------------------------------------------------------
 
-def _load_csv(spark: SparkSession, base: str, kind: str) -> DataFrame:
+def _load_csv(spark: SparkSession, base: str, kind: str, strict: bool = False) -> DataFrame:
     accepted, rejects = landed_csv.load_csv(_t(spark, base, "landed_csv"), kind)
     run = new_run_dir(spark, f"load_{kind}_csv")
-    save_table(rejects, f"{run}/quarantine")
+    quarantined = save_table(rejects, f"{run}/quarantine")
+    if strict:
+        n = quarantined.count()
+        if n:
+            raise quality.RejectedRowsError(f"{n} {kind} lines rejected; see {run}/quarantine")
     return save_table(accepted, f"{run}/{kind}")
 
 
-def load_orders_csv_job(spark: SparkSession, base: str) -> DataFrame:
-    return _load_csv(spark, base, "orders")
+def load_orders_csv_job(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    return _load_csv(spark, base, "orders", strict)
 
 
-def load_customers_csv_job(spark: SparkSession, base: str) -> DataFrame:
-    return _load_csv(spark, base, "customers")
+def load_customers_csv_job(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    return _load_csv(spark, base, "customers", strict)
 
 
-def load_products_csv_job(spark: SparkSession, base: str) -> DataFrame:
-    return _load_csv(spark, base, "products")
+def load_products_csv_job(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    return _load_csv(spark, base, "products", strict)
 
 
 def quarantine_csv_rejects_job(spark: SparkSession, base: str) -> DataFrame:

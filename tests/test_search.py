@@ -174,3 +174,17 @@ def test_published_tables_are_readable_by_name(spark, scratch):
     assert props["supportlake.key"] == "product_id"
     meta = spark.table("support_test_db.products").schema["description"].metadata
     assert meta.get("comment") == "the text that product search embeds"
+
+
+def test_table_changes_names_changed_columns(spark):
+    old = spark.createDataFrame([("a", 1, "x"), ("b", 2, None), ("c", 3, "z")], "k string, n int, t string")
+    new = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("d", 4, "w")], "k string, n int, t string")
+    got = {r.k: (r.change_type, r.changed) for r in changes.table_changes(old, new, "k", ["n", "t"]).collect()}
+    assert got == {"b": ("update", ["t"]), "c": ("delete", ["n", "t"]), "d": ("insert", ["n", "t"])}
+
+
+def test_strict_csv_load_fails_on_rejects(spark, data_root):
+    from supportlake.operators.quality import RejectedRowsError
+    from supportlake.plans import jobs
+    with pytest.raises(RejectedRowsError):
+        jobs.load_orders_csv_job(spark, f"{data_root}/sf0.01", strict=True)
