@@ -336,10 +336,6 @@ def message_language_mix_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- approximate search ----------------------------------------------------------------------
 
-# Cells probed per query (of 32). Near-uniform vectors need wide probing to
-# reach 0.9 recall; clustered data needs far fewer.
-ANN_PROBES_EMBEDDINGS = 20
-ANN_PROBES_PRODUCTS = 16
 
 
 def train_ann_cells_job(spark: SparkSession, base: str) -> DataFrame:
@@ -350,7 +346,7 @@ def train_ann_cells_job(spark: SparkSession, base: str) -> DataFrame:
     return save_table(cells, f"{run}/cells")
 
 
-def ann_embeddings_job(spark: SparkSession, base: str, n_probe: int = ANN_PROBES_EMBEDDINGS) -> DataFrame:
+def ann_embeddings_job(spark: SparkSession, base: str, n_probe: int | None = None) -> DataFrame:
     kept = neighbours.kept_vectors(_t(spark, base, "embeddings"))
     run = new_run_dir(spark, "ann_embeddings")
     kept = save_table(kept, f"{run}/vectors")
@@ -363,7 +359,7 @@ def ann_embeddings_job(spark: SparkSession, base: str, n_probe: int = ANN_PROBES
                          "vec_id", ["neighbor_id"], n_probe, exclude_self=True)
 
 
-def ann_search_products_job(spark: SparkSession, base: str, n_probe: int = ANN_PROBES_PRODUCTS) -> DataFrame:
+def ann_search_products_job(spark: SparkSession, base: str, n_probe: int | None = None) -> DataFrame:
     run = new_run_dir(spark, "ann_search_products")
     index = save_table(product_index(spark, base), f"{run}/product_index")
     cands = index.where(is_nonzero(F.col("vector")))
@@ -371,8 +367,8 @@ def ann_search_products_job(spark: SparkSession, base: str, n_probe: int = ANN_P
     cells = save_table(cells, f"{run}/cells")
     assignment = save_table(assignment, f"{run}/assignment")
     q = _t(spark, base, "search_queries")
-    qv = (search.with_vectors(q.where(q.target == "products").select("query_id", "query_text"), "query_text")
-          .where(is_nonzero(F.col("vector"))))
+    qv = save_table(search.with_vectors(q.where(q.target == "products").select("query_id", "query_text"),
+                                        "query_text").where(is_nonzero(F.col("vector"))), f"{run}/query_vectors")
     k = PRODUCT_RESULTS
     best = ann.ann_top_k(qv, cands, assignment, cells, k, "query_id", ["product_id"], n_probe)
     return (best.join(index.select("product_id", *indexes.PRODUCT_PAYLOAD), "product_id", "left")
