@@ -135,3 +135,34 @@ def test_sql_table_function_under_lateral_equals_bulk_search(spark, data_root):
     bulk = jobs.search.search(q, jobs.product_index(spark, folder), 5, "query_id", "query_text", ["product_id"], [])
     assert sorted(map(tuple, via_sql)) == sorted(tuple(r) for r in bulk.select("query_id", "rank", "product_id",
                                                                                   "score").collect())
+
+
+def _rows(df, cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_streams_equal_batch_jobs_on_the_tables(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    cols = ["request_id", "call_seq", "tool", "ok", "error", "answer"]
+    assert _rows(jobs.answer_calls_stream_job(spark, folder), cols) == _rows(jobs.answer_calls_job(spark, folder), cols)
+    tickets = jobs.create_tickets_job(spark, folder)
+    enriched = jobs.enrich_tickets_job(spark, folder)
+    out_cols = ["ticket_id", "customer_email", "order_id", "urgency", "response_minutes", "loyalty_tier",
+                "order_status", "policy_doc_id"]
+    assert _rows(jobs.ticket_outbox_stream_job(spark, folder), out_cols) == \
+        _rows(tickets.join(enriched, "ticket_id"), out_cols)
+    idx_cols = ["product_id", "text_sha256", "norm", "product_name", "price_inr", "rating"]
+    assert _rows(jobs.sync_product_index_stream_job(spark, folder), idx_cols) == \
+        _rows(jobs.sync_product_index_job(spark, folder), idx_cols)
+
+
+def test_ingest_counts_equal_the_batch_loads(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    files = {r.file_path: r for r in jobs.ingest_new_csv_files_job(spark, folder).collect()}
+    for kind in ("orders", "customers", "products"):
+        loaded = getattr(jobs, f"load_{kind}_csv_job")(spark, folder).groupBy("file_path").count().collect()
+        for r in loaded:
+            assert files[r.file_path].rows_loaded == r["count"] and files[r.file_path].kind == kind
+    rejected = jobs.quarantine_csv_rejects_job(spark, folder).groupBy("file_path").count().collect()
+    for r in rejected:
+        assert files[r.file_path].rows_rejected == r["count"]
