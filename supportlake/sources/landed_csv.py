@@ -73,7 +73,7 @@ def header_names(line: Column) -> Column:
     return F.split(clean, ",", -1)
 
 
-def _check(kind: str, value: Column, dtype: T.DataType) -> tuple[Column, str | None]:
+def _check(value: Column, dtype: T.DataType) -> tuple[Column, str | None]:
     """(typed value, name of the reason raised when a present value fails its rule)."""
     if isinstance(dtype, T.IntegerType):
         return F.when(value.rlike(INT_PATTERN), value.try_cast("int")), "bad_int"
@@ -112,7 +112,7 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     typed, problems = [], []
     for name, dtype in TABLE_COLUMNS[kind]:
         value = F.col(f"_v_{name}")
-        converted, reason = _check(kind, value, dtype)
+        converted, reason = _check(value, dtype)
         typed.append(converted.cast(dtype).alias(name))
         if name in REQUIRED[kind]:
             problems.append(F.when(value.isNull(), F.lit("null_key")))
