@@ -12,7 +12,9 @@ def spark():
                             extra_conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="supportlake-tests-"))
+        folder = tempfile.mkdtemp(prefix="supportlake-tests-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
