@@ -41,8 +41,3 @@ def least_row_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[s
     out = df.groupBy(*keys).agg(agg.alias("_best"))
     return out.select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in df.columns if c not in keys]) \
         .select(*df.columns)
-
-
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop copies that share ``keys`` (the tables promise such copies are identical)."""
-    return df.dropDuplicates(list(keys))

@@ -25,11 +25,6 @@ def strict_date(col: Column) -> Column:
                   F.try_to_date(col, "yyyy-MM-dd"))
 
 
-def text_of(col: Column) -> Column:
-    """Plain text form of a value: decimals with their scale, dates as yyyy-MM-dd."""
-    return col.cast("string")
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

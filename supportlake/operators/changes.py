@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlake.functions.rows import least_row_per_key
-from supportlake.operators.indexes import PRODUCT_INDEX_COLUMNS, PRODUCT_PAYLOAD, build_product_index, text_hash
+from supportlake.operators.indexes import PRODUCT_INDEX_COLUMNS, text_hash
 from supportlake.operators.search import with_vectors
 
 PRODUCT_FIELDS = ["product_name", "category", "brand", "price_inr", "stock_qty", "rating", "description"]
@@ -114,11 +114,3 @@ def initial_state(index: DataFrame) -> DataFrame:
     spark = index.sparkSession
     return spark.createDataFrame([], "product_id string, version bigint, deleted boolean")
 
-
-def rebuild_product_index(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """The index a full rebuild over the updated product table gives (for comparison)."""
-    return build_product_index(apply_changes(products, changes))
-
-
-__all__ = ["PRODUCT_PAYLOAD", "apply_changes", "compact_changes", "latest_changes", "snapshot_diff",
-           "starting_products", "sync_product_index", "rebuild_product_index", "initial_state"]

@@ -12,8 +12,8 @@ MANIFEST_ORDER = ["doc_title", "doc_type", "path"]
 
 def files_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Markdown files below ``folder`` as ``(path, content, size_bytes, modified_at)``."""
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-            .text(folder)
+    return (spark.read.option("recursiveFileLookup", "true")
+            .text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"),
                     F.col("_metadata.file_size").alias("size_bytes"),
                     F.col("_metadata.file_modification_time").alias("modified_at")))

@@ -42,8 +42,8 @@ def lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole (one row per file), so line numbers are exact;
     ``landed_at`` is the file's modification time.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(folder)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(folder, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_modification_time").alias("landed_at"), "value"))
     return explode_lines(files)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,24 +43,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Read a marker written by :func:`write_marker`, or None if absent."""
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(jpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return os.linesep.join(lines)
-
-
 COMPLETE_MARKER = "_COMPLETE"
 
 

@@ -118,3 +118,27 @@ def test_empty_first_field_is_a_null_key_not_a_field_count(spark):
     files = [("/landing/customers/c.csv", ["customer_id,email,total_orders", ",a@x.in,3", "C2,,1,extra"])]
     _, rejects = landed_csv.load_csv(_lines(spark, files), "customers")
     assert {r.line_no: r.reasons for r in rejects.collect()} == {2: ["null_key"], 3: ["field_count"]}
+
+
+def test_lines_and_documents_from_real_files(spark, scratch):
+    from supportlake.sources import knowledge_base
+    _write_csv(f"{scratch}/landing/orders", "a.csv", ["order_id,customer_email", "O1,a@x.in", "", "O2,b@x.in"])
+    with open(f"{scratch}/landing/orders/b.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("order_id,customer_email\r\nO3,c@x.in\r\n")
+    lines = landed_csv.lines_from_files(spark, f"{scratch}/landing")
+    got = sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
+    assert got == [("a.csv", 1, "order_id,customer_email"), ("a.csv", 2, "O1,a@x.in"), ("a.csv", 3, ""),
+                   ("a.csv", 4, "O2,b@x.in"), ("b.csv", 1, "order_id,customer_email\r"), ("b.csv", 2, "O3,c@x.in\r")]
+    accepted, _ = landed_csv.load_csv(lines, "orders")
+    assert sorted(r.order_id for r in accepted.collect()) == ["O1", "O2", "O3"]
+    os.makedirs(f"{scratch}/kb")
+    with open(f"{scratch}/kb/faq.md", "w", encoding="utf-8", newline="") as f:
+        f.write("# FAQ\r\n\r\nReturns take 10 days.\r")
+    files = knowledge_base.files_from_folder(spark, f"{scratch}/kb")
+    path = files.first().path
+    manifest = spark.createDataFrame([("KB-1", "FAQ", "faq", path), ("KB-2", "Gone", "policy", "/nowhere.md")],
+                                     "doc_id string, doc_title string, doc_type string, path string")
+    docs, missing = knowledge_base.load_documents(manifest, files)
+    assert docs.first().content == "# FAQ\n\nReturns take 10 days.\n"
+    assert [r.doc_id for r in missing.collect()] == ["KB-2"]
+    assert files.first().size_bytes == len("# FAQ\r\n\r\nReturns take 10 days.\r".encode("utf-8"))
