@@ -25,12 +25,14 @@ def _brute(vectors, k, exclude_self):
     return out
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 4096])
 @pytest.mark.parametrize("n,dim", [(7, 3), (300, 8)])
-def test_knn_equals_brute_force_with_ties(spark, monkeypatch, n, dim):
+def test_knn_equals_brute_force_with_ties(spark, monkeypatch, n, dim, broadcast_rows):
     rng = np.random.default_rng(n)
     # integer vectors give many exactly tied scores
     vecs = {i: [float(x) for x in rng.integers(-2, 3, dim)] for i in range(n)}
     vecs = {i: v for i, v in vecs.items() if any(v)}
+    monkeypatch.setattr(search, "BROADCAST_QUERY_ROWS", broadcast_rows)   # 0 forces the blocked path
     monkeypatch.setattr(search, "MIN_BLOCK", 16)
     monkeypatch.setattr(search, "MAX_CAND_BLOCK", 32)
     df = spark.createDataFrame([(i, v, 0) for i, v in vecs.items()] + [(9999, None, 0), (9998, [0.0] * dim, 0)],
