@@ -166,3 +166,31 @@ def test_ingest_counts_equal_the_batch_loads(spark, data_root):
     rejected = jobs.quarantine_csv_rejects_job(spark, folder).groupBy("file_path").count().collect()
     for r in rejected:
         assert files[r.file_path].rows_rejected == r["count"]
+
+
+def test_enrich_tickets_against_brute_force(spark, data_root):
+    import numpy as np
+    from supportlake.functions.encoder import encode_text
+    folder = f"{data_root}/sf0.01"
+    tickets = {r.ticket_id: r for r in jobs.create_tickets_job(spark, folder).collect()}
+    got = {r.ticket_id: r for r in jobs.enrich_tickets_job(spark, folder).collect()}
+    assert set(got) == set(tickets)
+    index = [r for r in jobs.kb_index(spark, folder).collect() if r.norm > 0]
+    mat = np.array([r.vector for r in index], dtype=np.float64)
+    norms = np.array([r.norm for r in index])
+    keys = [(r.doc_id, r.position) for r in index]
+    customers = spark.read.parquet(f"{folder}/shop_customers.parquet").collect()
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet").collect()
+    for tid, t in tickets.items():
+        tiers = sorted(c.loyalty_tier for c in customers if c.email == t.customer_email and c.loyalty_tier is not None)
+        assert got[tid].loyalty_tier == (tiers[0] if tiers else None)
+        rows = sorted(((o.status is None, o.status or "", o.product_name is None, o.product_name or "")
+                       for o in orders if o.order_id == t.order_id))
+        assert got[tid].order_status == (None if not rows or rows[0][0] else rows[0][1])
+        q = encode_text(t.issue_summary).astype(np.float64)
+        if not q.any():
+            assert got[tid].policy_doc_id is None
+            continue
+        scores = np.round(mat @ q / (norms * np.linalg.norm(q)), 6)
+        best = min(range(len(keys)), key=lambda i: (-scores[i], keys[i]))
+        assert (got[tid].policy_doc_id, got[tid].policy_position) == keys[best]
