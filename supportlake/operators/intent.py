@@ -47,10 +47,19 @@ def model_stages() -> Pipeline:
     return Pipeline(stages=[tok, pairs, tf_w, tf_p, idf_w, idf_p, features, label, lr])
 
 
+TRAINING_PARTITIONS = 8
+
+
 def train(messages: DataFrame) -> PipelineModel:
-    """Fit on labelled messages that are not held out."""
-    data = prepared(messages)
-    return model_stages().fit(data.where(F.col("intent_label").isNotNull() & ~F.col("held_out")))
+    """Fit on labelled messages that are not held out.
+
+    The training rows get a canonical layout (hash-partitioned by request_id,
+    sorted within partitions) so the optimiser sums in the same order however
+    the input was ordered, and the model does not depend on row order.
+    """
+    data = prepared(messages).where(F.col("intent_label").isNotNull() & ~F.col("held_out"))
+    canonical = data.repartition(TRAINING_PARTITIONS, "request_id").sortWithinPartitions("request_id")
+    return model_stages().fit(canonical)
 
 
 def predict(model: PipelineModel, messages: DataFrame) -> DataFrame:

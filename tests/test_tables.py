@@ -194,3 +194,13 @@ def test_enrich_tickets_against_brute_force(spark, data_root):
         scores = np.round(mat @ q / (norms * np.linalg.norm(q)), 6)
         best = min(range(len(keys)), key=lambda i: (-scores[i], keys[i]))
         assert (got[tid].policy_doc_id, got[tid].policy_position) == keys[best]
+
+
+def test_intent_predictions_do_not_depend_on_row_order(spark, data_root):
+    from pyspark.sql import functions as F
+    msgs = spark.read.parquet(f"{data_root}/sf0.01/support_messages.parquet")
+    shuffled = msgs.withColumn("_r", F.rand(7)).orderBy("_r").drop("_r").repartition(5)
+    a = intent.predict(intent.train(msgs), msgs)
+    b = intent.predict(intent.train(shuffled), msgs)
+    assert a.join(b.withColumnRenamed("predicted_intent", "other"), "request_id") \
+        .where(F.col("predicted_intent") != F.col("other")).count() == 0
