@@ -30,3 +30,10 @@ def test_embed_all_covers_products_passages_and_queries(spark):
     assert set(got) == {("product", "P1"), ("product", "P2"), ("passage", "D1#0"), ("query", "Q1")}
     assert got[("product", "P2")] == 0 and got[("query", "Q1")] > 0
     assert vectors.where(F.size("vector") != semantic.VECTOR_SIZE).count() == 0
+
+
+def test_vocabulary_floor_bounds_the_vocabulary(spark):
+    words = spark.createDataFrame([(["a", "a", "a", "b", "b", "c", "c", "d"],)], "_words array<string>")
+    assert semantic.vocabulary_floor(words, 1, limit=10) == 1
+    assert semantic.vocabulary_floor(words, 1, limit=2) == 3      # keeps a (3); b and c tie at 2
+    assert semantic.vocabulary_floor(words, 2, limit=3) == 2
