@@ -381,7 +381,7 @@ def train_intent_classifier_job(spark: SparkSession, base: str) -> DataFrame:
     msgs = _t(spark, base, "support_messages")
     model = intent.train(msgs)
     run = new_run_dir(spark, "train_intent_classifier")
-    model.write().overwrite().save(f"{run}/model")
+    model.write().save(f"{run}/model")
     preds = save_table(intent.predict(model, msgs), f"{run}/predictions")
     save_table(intent.held_out_accuracy(preds, msgs), f"{run}/held_out_accuracy")
     return preds
@@ -472,7 +472,7 @@ def semantic_embed_text_job(spark: SparkSession, base: str) -> DataFrame:
     passages = chunking.chunk_documents(documents(spark, base))
     vectors, model = semantic.embed_all(products, passages, _t(spark, base, "search_queries"))
     run = new_run_dir(spark, "semantic_embed_text")
-    model.write().overwrite().save(f"{run}/word2vec")
+    model.write().save(f"{run}/word2vec")
     return save_table(vectors, f"{run}/vectors")
 
 

@@ -2,12 +2,15 @@
 
 Tables are external Parquet tables whose files live below the shared work
 folder (or a given location), so any session on the cluster can read them
-with ``spark.table``. A table must not be overwritten by a plan that reads
-it; write the new version under another name or folder first.
+with ``spark.table``. Each publish writes a new folder and repoints the
+table, so earlier files are left in place and a table can be republished
+from a plan that reads it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +53,9 @@ def publish_tables(spark: SparkSession, database: str, tables: dict[str, DataFra
     out = {}
     for name, df in tables.items():
         full = f"`{database}`.`{name}`"
+        # each publish gets its own folder; replacing the table entry never deletes earlier files
         (_with_column_comments(df).write.mode("overwrite").format("parquet")
-         .option("path", f"{root}/{name}").saveAsTable(f"{database}.{name}"))
+         .option("path", f"{root}/{name}/{uuid.uuid4().hex}").saveAsTable(f"{database}.{name}"))
         note, key = TABLE_NOTES.get(name, ("", None))
         if note:
             spark.sql(f"COMMENT ON TABLE {full} IS '{_sql_text(note)}'")

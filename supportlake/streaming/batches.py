@@ -1,17 +1,18 @@
 """Per-batch output folders: the building block of the exactly-once stream jobs.
 
-Every micro-batch writes its results below ``{root}/batch={id}``. A replayed
-batch (same id after a restart) overwrites its own folder, so writes are
-idempotent; keys handled by earlier batches are found by reading only the
-folders of lower ids, never the batch's own, so a replay after a partial
-write cannot hide its own rows.
+Every micro-batch writes its results to a fresh attempt folder below
+``{root}/batch={id}`` and commits it with a marker. A replayed batch (same id
+after a restart) finds the committed attempt and writes nothing, or, if the
+earlier attempt never committed, writes a new attempt beside it; readers only
+see committed attempts. Keys handled by earlier batches are found by reading
+only the batches of lower ids, never the batch's own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supportlake.storage import list_dirs, path_exists, save_table
+from supportlake.storage import committed_attempt, list_dirs, write_attempt
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -24,15 +25,18 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
 
 def earlier(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty if none)."""
-    paths = [batch_dir(root, b) for b in batch_ids(spark, root)
-             if b < batch_id and path_exists(spark, f"{batch_dir(root, b)}/_SUCCESS")]
+    paths = []
+    for b in batch_ids(spark, root):
+        done = committed_attempt(spark, batch_dir(root, b)) if b < batch_id else None
+        if done is not None:
+            paths.append(f"{done}/rows")
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
-    return save_table(df, batch_dir(root, batch_id))
+    return write_attempt(df.sparkSession, batch_dir(root, batch_id), {"rows": df})["rows"]
 
 
 def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:

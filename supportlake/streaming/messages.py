@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.storage import list_dirs, save_table
+from supportlake.streaming.batches import read_all, write_batch
 
 MESSAGE_SCHEMA = ("request_id string, ts timestamp, channel string, customer_email string, "
                   "text string, intent_label string")
@@ -48,15 +48,15 @@ def run_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint: st
     Each micro-batch writes the counts of its newly seen requests to its own
     folder (overwritten if the batch is replayed); the result sums all batches.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy(F.window("ts", "1 hour").alias("w"), "channel")
                   .agg(F.count(F.lit(1)).alias("messages"))
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "channel", "messages"))
-        save_table(counts, f"{out}/batch={batch_id:010d}")
+        write_batch(counts, out, batch_id)
 
     q = (deduplicated(read_messages(spark, source, max_files_per_trigger))
-         .writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+         .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return hourly_totals(spark, out)
@@ -65,8 +65,6 @@ def run_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint: st
 def hourly_totals(spark: SparkSession, out: str) -> DataFrame:
     """Sum the per-batch counts written by :func:`run_hourly_counts`."""
     schema = "window_start timestamp, window_end timestamp, channel string, messages bigint"
-    if not list_dirs(spark, out):
-        return spark.createDataFrame([], schema)
-    parts = spark.read.schema(schema).parquet(out)
+    parts = read_all(spark, out, schema)
     return (parts.groupBy("window_start", "window_end", "channel")
             .agg(F.sum("messages").cast("bigint").alias("messages")))
