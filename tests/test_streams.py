@@ -148,3 +148,21 @@ def test_index_sync_stream_equals_batch_after_restarts(spark, scratch):
 
 def _index_rows(df):
     return sorted((r.product_id, r.text_sha256, str(r.price_inr), tuple(r.vector)) for r in df.collect())
+
+
+def test_attempts_commit_once_and_never_replace(spark, scratch):
+    import os
+
+    import pytest
+
+    from supportlake.storage import committed_attempt, save_table, write_attempt
+    folder = f"{scratch}/v1"
+    first = write_attempt(spark, folder, {"t": spark.range(3)})
+    again = write_attempt(spark, folder, {"t": spark.range(10)})          # a replay: nothing is written
+    assert first["t"].count() == 3 and again["t"].count() == 3
+    assert len([n for n in os.listdir(folder) if n.startswith("attempt=")]) == 1
+    os.makedirs(f"{scratch}/v2/attempt=zzz/t")                             # a crashed, uncommitted attempt
+    assert committed_attempt(spark, f"{scratch}/v2") is None
+    assert write_attempt(spark, f"{scratch}/v2", {"t": spark.range(2)})["t"].count() == 2
+    with pytest.raises(Exception):
+        save_table(spark.range(1), f"{scratch}/v1")
