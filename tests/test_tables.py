@@ -204,3 +204,31 @@ def test_intent_predictions_do_not_depend_on_row_order(spark, data_root):
     b = intent.predict(intent.train(shuffled), msgs)
     assert a.join(b.withColumnRenamed("predicted_intent", "other"), "request_id") \
         .where(F.col("predicted_intent") != F.col("other")).count() == 0
+
+
+def test_answer_calls_agree_with_the_lookup_jobs(spark, data_root):
+    from supportlake.operators import lookups
+    from supportlake.functions.json_args import parsed, string_arg
+    folder = f"{data_root}/sf0.01"
+    answers = jobs.answer_calls_job(spark, folder).where("ok")
+    calls = spark.read.parquet(f"{folder}/tool_calls.parquet").dropDuplicates(["request_id", "call_seq"])
+    status_calls = calls.where(F.col("tool") == "get_order_status").select(
+        F.concat("request_id", F.lit("#"), F.col("call_seq").cast("string")).alias("request_id"),
+        string_arg(parsed(F.col("args")), "order_id_input").alias("order_id"))
+    expected = lookups.order_status(status_calls, spark.read.parquet(f"{folder}/shop_orders.parquet"))
+    got = answers.where(F.col("tool") == "get_order_status").select(
+        F.concat("request_id", F.lit("#"), F.col("call_seq").cast("string")).alias("request_id"), "answer")
+    j = got.join(expected, "request_id")
+    assert j.count() == got.count() > 0
+    assert j.where(~F.col("answer").eqNullSafe(F.col("message"))).count() == 0
+
+
+def test_sql_recent_orders_refuses_more_than_its_limit(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    jobs.sql_tool_functions_job(spark, folder)
+    limit = spark.read.parquet(f"{folder}/lookup_requests.parquet").agg(F.max("max_orders")).first()[0]
+    email = spark.read.parquet(f"{folder}/shop_orders.parquet").first().customer_email
+    ok = spark.sql(f"SELECT get_recent_orders('{email}', 1) AS m").first().m
+    assert ok and " || " not in ok
+    with pytest.raises(Exception):
+        spark.sql(f"SELECT get_recent_orders('{email}', {limit + 1}) AS m").collect()
