@@ -232,3 +232,14 @@ def test_sql_recent_orders_refuses_more_than_its_limit(spark, data_root):
     assert ok and " || " not in ok
     with pytest.raises(Exception):
         spark.sql(f"SELECT get_recent_orders('{email}', {limit + 1}) AS m").collect()
+
+
+def test_plans_push_filters_and_prune_columns(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    df = jobs.order_status_job(spark, folder)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(question,order_status)" in plan                  # the question filter reaches the scan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "shop_orders" in line]
+    assert scans and all("payment_method" not in s and "customer_email" not in s for s in scans)
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+        assert bad not in plan
