@@ -166,3 +166,19 @@ def test_attempts_commit_once_and_never_replace(spark, scratch):
     assert write_attempt(spark, f"{scratch}/v2", {"t": spark.range(2)})["t"].count() == 2
     with pytest.raises(Exception):
         save_table(spark.range(1), f"{scratch}/v1")
+
+
+def test_flag_escalations_with_a_cue_table(spark):
+    # made-up customer messages for the test
+    msgs = spark.createDataFrame([("a", T, "chat", "x@y.in", "This is the WORST, call my Manager", None),
+                                  ("b", T, "chat", "x@y.in", "all good", None),
+                                  ("c", T, "chat", "x@y.in", None, None),
+                                  ("d", T, "chat", "x@y.in", "refund\u00a0please", None),
+                                  ("e", T, "chat", "x@y.in", "REFUND PLEASE now", None)],
+                                 message_streams.MESSAGE_SCHEMA)
+    default = {r.request_id: (r.urgency, r.cues) for r in escalation.flag_escalations(msgs).collect()}
+    assert default == {"a": ("high", ["manager", "worst"])}
+    cues = spark.createDataFrame([("Refund please", "low"), ("manager", "urgent")], "cue string, urgency string")
+    custom = {r.request_id: (r.urgency, r.cues) for r in escalation.flag_escalations(msgs, cues).collect()}
+    # "d" has a no-break space, which does not match the cue's plain space
+    assert custom == {"a": ("urgent", ["manager"]), "e": ("low", ["refund please"])}
