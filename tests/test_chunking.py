@@ -15,7 +15,7 @@ CASES = [
     (" aaaaaaaaaaaa ", 10, [" aaaaaaaaaaaa "]),
     ("aaaaaaaaaaaa\n\n ", 10, ["aaaaaaaaaaaa", " "]),
     (None, 10, []),
-    ("x\n## Y\ny", 1200, ["x", "## Y\ny"]),
+    ("x\n##\u00a0Y\ny", 1200, ["x", "##\u00a0Y\ny"]),   # a no-break space is white space too
     ("का\n## ख\nग", 1200, ["का", "## ख\nग"]),
 ]
 
@@ -46,7 +46,7 @@ def _squeeze(s):
     return re.sub(r"\s", "", s)
 
 
-PARTS = st.lists(st.sampled_from(["abc", "de f", "\n", "\n\n", "## h", " ", "xyzxyzxyz", " ", "क"]),
+PARTS = st.lists(st.sampled_from(["abc", "de f", "\n", "\n\n", "## h", " ", "xyzxyzxyz", "\u00a0", "क"]),
                  max_size=25)
 
 
