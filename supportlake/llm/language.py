@@ -141,3 +141,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         predict, f"doc_id {kind}, lang_pred string, score double, langs array<string>, shares array<double>")
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``text`` has a language: all but those that are ``und``."""
+    shared, place = docs.sparkSession.sparkContext.broadcast((model.languages, model.likelihoods)), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(*shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array([known.predict(t.as_py())[0] != UNKNOWN for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -227,3 +227,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (signed.drop("keys").join(found, same, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, with one document left of each group of near duplicates.
+
+    Rows that share a ``doc_id`` are one document: one of them stays. Rows
+    without ``doc_id`` all stay.
+    """
+    groups = save_table(near_duplicates(docs), new_run_dir(docs.sparkSession, "near_duplicates"))
+    found = groups.where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    left = docs.join(found.where("not kept"), "doc_id", "left_anti")
+    repeated = found.where("kept and rows > 1")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
