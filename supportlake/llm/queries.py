@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supportlake.llm.archives import payload_report, read_captures, write_captures
 from supportlake.llm.language import identify_languages, train_language_model
+from supportlake.llm.main_text import main_texts, train_block_weights
 from supportlake.llm.mixing import mix_sources, word_count
 from supportlake.llm.near_duplicates import near_duplicates
 from supportlake.llm.nearest_vectors import nearest_vectors
+from supportlake.session import new_run_dir
+from supportlake.storage import save_table
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +39,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     found = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "langs", "shares")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return main_texts(pages, train_block_weights(pages))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every web page, read the archives back and report each page's payload."""
+    folder = new_run_dir(spark, "archived_pages")
+    write_captures(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
+    return payload_report(save_table(read_captures(spark, folder).select(
+        "record_id", "page_id", F.col("response").dropFields("payload").alias("response")), f"{folder}-captures"))
