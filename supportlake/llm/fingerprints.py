@@ -51,22 +51,23 @@ def _add_fingerprint(df: DataFrame, lexicon: DataFrame, name: str, text: str) ->
         word = F.element_at(F.col("_lexicon"), (F.shiftright(_slot(term), 6) + 1).cast("int"))
         return F.getbit(word, term.bitwiseAND(F.lit(63)).cast("int")) == 1
 
-    df = (df.withColumn("_terms", _terms(F.col(text))).withColumn("_lexicon", lexicon.scalar())
-          .withColumn("_inside", F.filter("_terms", known))
-          .withColumn("_chosen", F.when(F.size("_inside") > 0, F.col("_inside")).otherwise(F.col("_terms")))
+    df = (df.withColumn("_lexicon", lexicon.scalar())
+          .select(*df.columns, F.filter(_terms(F.col(text)), known).alias("_inside"))
+          .withColumn("_chosen", F.when(F.size("_inside") > 0, F.col("_inside")).otherwise(_terms(F.col(text))))
           # A second hash, so that a term's part does not follow from its place in the lexicon.
           .withColumn("_drawn", F.array_sort(F.transform("_chosen", lambda t: F.xxhash64(t, F.lit("part")))))
           .withColumn("_level", F.floor(F.log2(F.greatest(F.size("_drawn"), F.lit(1)))).cast("int")))
+    nothing = F.array_repeat(F.array().cast("array<long>"), PARTS)
     for parts, level in (("_fine", F.col("_level")), ("_finer", F.col("_level") + 1)):
         df = (df.withColumn("_mask", F.pow(F.lit(2.0), level).cast("long") - 1)
               .withColumn("_near", F.filter("_drawn", lambda t: t.bitwiseAND(F.col("_mask")) < PARTS))
-              .withColumn(parts, F.transform(
+              .withColumn(parts, F.when(F.size("_near") == 0, nothing).otherwise(F.transform(
                   F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")),
-                  lambda part: F.filter("_near", lambda t: t.bitwiseAND(F.col("_mask")) == part)))
+                  lambda part: F.filter("_near", lambda t: t.bitwiseAND(F.col("_mask")) == part))))
               .withColumn(parts, F.transform(parts, lambda held: F.when(F.size(held) > 0, F.xxhash64(held)))))
     return (df.withColumn(name, F.struct(F.col("_level").alias("level"), F.col("_fine").alias("fine"),
                                          F.col("_finer").alias("finer")))
-            .drop("_terms", "_lexicon", "_inside", "_chosen", "_drawn", "_level", "_mask", "_near", "_fine", "_finer"))
+            .drop("_inside", "_chosen", "_drawn", "_level", "_mask", "_near", "_fine", "_finer"))
 
 
 def with_fingerprints(df: DataFrame, lexicon: DataFrame, texts: dict[str, str]) -> DataFrame:
