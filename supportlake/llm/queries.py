@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supportlake.llm.archives import payload_report, read_captures, write_captures
 from supportlake.llm.language import identify_languages, train_language_model
+from supportlake.llm.language_model import score_texts, train_counts
 from supportlake.llm.main_text import main_texts, train_block_weights
 from supportlake.llm.mixing import mix_sources, word_count
 from supportlake.llm.near_duplicates import near_duplicates
@@ -53,3 +54,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_captures(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     return payload_report(save_table(read_captures(spark, folder).select(
         "record_id", "page_id", F.col("response").dropFields("payload").alias("response")), f"{folder}-captures"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How predictable each document is to a language model of all documents."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return score_texts(docs, *train_counts(docs))
