@@ -1,5 +1,5 @@
 WITH h AS (
-  SELECT file_path, regexp_extract(file_path, '/([^/]+)/[^/]*$', 1) AS kind,
+  SELECT file_path, regexp_extract(file_path, '/(orders|customers|products)/', 1) AS kind,
          string_split(regexp_replace(regexp_replace(line, chr(13) || '$', ''), '^' || chr(65279), ''), ',') AS hd
   FROM landed_csv WHERE line_no = 1),
 d AS (SELECT * FROM (VALUES

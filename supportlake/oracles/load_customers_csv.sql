@@ -1,4 +1,4 @@
-WITH customers_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/([^/]+)/[^/]*$', 1) = 'customers'),
+WITH customers_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/(orders|customers|products)/', 1) = 'customers'),
 customers_head AS (
   SELECT file_path,
          string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), ',') AS hd

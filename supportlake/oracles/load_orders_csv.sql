@@ -1,4 +1,4 @@
-WITH orders_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/([^/]+)/[^/]*$', 1) = 'orders'),
+WITH orders_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/(orders|customers|products)/', 1) = 'orders'),
 orders_head AS (
   SELECT file_path,
          string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), ',') AS hd

@@ -1,4 +1,4 @@
-WITH orders_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/([^/]+)/[^/]*$', 1) = 'orders'),
+WITH orders_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/(orders|customers|products)/', 1) = 'orders'),
 orders_head AS (
   SELECT file_path,
          string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), ',') AS hd
@@ -51,7 +51,7 @@ orders_parsed AS (
            CASE WHEN v_total_amount_inr IS NOT NULL AND (CASE WHEN regexp_full_match(v_total_amount_inr, '[0-9]+(\.[0-9]{0,2})?') THEN TRY_CAST(v_total_amount_inr AS DECIMAL(12,2)) END) IS NULL THEN 'bad_decimal' END,
            CASE WHEN v_order_date IS NOT NULL AND (CASE WHEN regexp_full_match(v_order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(v_order_date, '%Y-%m-%d') AS DATE) END) IS NULL THEN 'bad_date' END], lambda x: x IS NOT NULL))) END AS reasons
   FROM orders_vals),
-customers_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/([^/]+)/[^/]*$', 1) = 'customers'),
+customers_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/(orders|customers|products)/', 1) = 'customers'),
 customers_head AS (
   SELECT file_path,
          string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), ',') AS hd
@@ -95,7 +95,7 @@ customers_parsed AS (
            CASE WHEN v_total_orders IS NOT NULL AND (CASE WHEN regexp_full_match(v_total_orders, '[+-]?[0-9]+') THEN TRY_CAST(v_total_orders AS INTEGER) END) IS NULL THEN 'bad_int' END,
            CASE WHEN v_lifetime_value_inr IS NOT NULL AND (CASE WHEN regexp_full_match(v_lifetime_value_inr, '[0-9]+(\.[0-9]{0,2})?') THEN TRY_CAST(v_lifetime_value_inr AS DECIMAL(12,2)) END) IS NULL THEN 'bad_decimal' END], lambda x: x IS NOT NULL))) END AS reasons
   FROM customers_vals),
-products_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/([^/]+)/[^/]*$', 1) = 'products'),
+products_lines AS (SELECT * FROM landed_csv WHERE regexp_extract(file_path, '/(orders|customers|products)/', 1) = 'products'),
 products_head AS (
   SELECT file_path,
          string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), ',') AS hd

@@ -32,8 +32,8 @@ DOUBLE_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
 
 
 def kind_of(path: Column) -> Column:
-    """Table kind from the file's parent folder name (orders, customers, products)."""
-    return F.regexp_extract(path, "/([^/]+)/[^/]*$", 1)
+    """Table kind: the first folder named orders, customers or products, however deep the file lies below it."""
+    return F.regexp_extract(path, f"/({'|'.join(KINDS)})/", 1)
 
 
 def lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_lines(files: DataFrame) -> DataFrame:
     """Split whole-file rows ``(file_path, landed_at, value)`` into numbered lines."""
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     return (files.select("file_path", "landed_at",
                          F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
             .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at"))
@@ -69,7 +69,7 @@ def split_fields(text: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """Column names of a header line: byte-order mark and trailing CR dropped, split on commas."""
-    clean = F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
+    clean = F.regexp_replace(F.regexp_replace(line, "\r\\z", ""), "^\ufeff", "")
     return F.split(clean, ",", -1)
 
 
@@ -97,7 +97,7 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     headers = (mine.where(F.col("line_no") == 1)
                .select("file_path", header_names(F.col("line")).alias("_header")))
     data = (mine.where(F.col("line_no") > 1)
-            .withColumn("raw", F.regexp_replace(F.col("line"), "\r$", ""))
+            .withColumn("raw", F.regexp_replace(F.col("line"), "\r\\z", ""))
             .where(~F.col("raw").rlike("^\\s*$"))
             .join(headers, "file_path", "left")
             .withColumn("_fields", split_fields(F.col("raw"))))

@@ -1,33 +1,40 @@
 """Per-batch output folders: the building block of the exactly-once stream jobs.
 
 Every micro-batch writes its results to a fresh attempt folder below
-``{root}/batch={id}`` and commits it with a marker. A replayed batch (same id
-after a restart) finds the committed attempt and writes nothing, or, if the
+``{root}/batch={stream}-{id}`` and commits it with a marker. The stream is named
+after its checkpoint, so a stream with a new checkpoint never takes another's
+batches for its own. A replayed batch (same id after a restart) finds the committed attempt and writes nothing, or, if the
 earlier attempt never committed, writes a new attempt beside it; readers only
 see committed attempts. Keys handled by earlier batches are found by reading
-only the batches of lower ids, never the batch's own.
+only other streams' batches and those of lower ids, never the batch's own.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supportlake.storage import committed_attempt, list_dirs, write_attempt
 
 
-def batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:010d}"
+def stream_name(checkpoint: str) -> str:
+    """The name that a stream's batches carry, from the path of its checkpoint."""
+    return sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, root) if n.startswith("batch="))
+def batch_dir(root: str, stream: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={stream}-{batch_id:010d}"
 
 
-def earlier(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty if none)."""
+def earlier(spark: SparkSession, root: str, stream: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows written by the stream's batches before ``batch_id`` and by other streams (empty if none)."""
     paths = []
-    for b in batch_ids(spark, root):
-        done = committed_attempt(spark, batch_dir(root, b)) if b < batch_id else None
+    for name in list_dirs(spark, root):
+        own, _, number = name.removeprefix("batch=").rpartition("-")
+        if not name.startswith("batch=") or (own == stream and int(number) >= batch_id):
+            continue
+        done = committed_attempt(spark, f"{root.rstrip('/')}/{name}")
         if done is not None:
             paths.append(f"{done}/rows")
     if not paths:
@@ -35,10 +42,10 @@ def earlier(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataF
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
-    return write_attempt(df.sparkSession, batch_dir(root, batch_id), {"rows": df})["rows"]
+def write_batch(df: DataFrame, root: str, stream: str, batch_id: int) -> DataFrame:
+    return write_attempt(df.sparkSession, batch_dir(root, stream, batch_id), {"rows": df})["rows"]
 
 
 def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Everything written so far by completed batches."""
-    return earlier(spark, root, 1 << 62, schema)
+    return earlier(spark, root, "", 0, schema)

@@ -2,9 +2,10 @@
 
 Each micro-batch reads the newest complete index version (with the applied
 version per product), applies its changes under the highest-version-wins
-rule and writes version ``batch_id + 1`` with a commit marker. A replayed
-batch finds its version already complete and is skipped; readers only ever
-see complete versions.
+rule and writes the next version with a commit marker. A version names the stream (by
+its checkpoint) and the batch that it holds, so a replayed batch is skipped and
+a stream with a new checkpoint goes on from where the last one ended; readers
+only ever see complete versions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supportlake.operators import changes
 from supportlake.storage import complete_versions, read_latest, write_version
+from supportlake.streaming.batches import stream_name
 
 CHANGE_SCHEMA = ("product_id string, product_name string, category string, brand string, "
                  "price_inr decimal(12,2), stock_qty int, rating double, description string, "
@@ -30,12 +32,14 @@ def run_sync(spark: SparkSession, source: str, root: str, checkpoint: str,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the change stream to the index below ``root``; returns the newest complete index."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        if target in complete_versions(spark, root):
-            return
-        _, current = read_latest(spark, root, TABLES)
+        version, current = read_latest(spark, root, TABLES)
+        if version > 0:
+            origin = read_latest(spark, root, ["origin"])[1]["origin"].first()
+            if (origin["stream"], origin["batch"]) == (stream_name(checkpoint), batch_id):
+                return
         new_index, new_state = changes.sync_product_index(current["index"], current["state"], batch)
-        write_version(spark, root, target, {"index": new_index, "state": new_state})
+        origin = spark.createDataFrame([(stream_name(checkpoint), batch_id)], "stream string, batch long")
+        write_version(spark, root, version + 1, {"index": new_index, "state": new_state, "origin": origin})
 
     reader = spark.readStream.schema(CHANGE_SCHEMA)
     if max_files_per_trigger:

@@ -1,13 +1,12 @@
 """Incremental, exactly-once loading of landed CSV files.
 
 Lines arrive as a stream, either from the landing log table or from CSV
-files read whole (:func:`file_lines_stream`). Each micro-batch skips files
-loaded by earlier batches, parses the rest by their headers, and writes the
-accepted rows of each table, the rejected lines and one outcome row per
-file to its own folder. A rerun with no new files adds nothing; a replayed
-batch rewrites only its own folder. A landed file must arrive whole in one
-micro-batch (true for files read whole, and for a log where each source
-file holds whole landed files).
+files read whole (:func:`file_lines_stream`). Each micro-batch skips lines
+that earlier batches took, parses the rest by their files' headers, and writes
+the accepted rows of each table, the rejected lines and an outcome per file to
+its own folder. A file may arrive in parts: its header is kept for the batches
+that bring the rest. A rerun with no new lines adds nothing; a replayed batch
+writes nothing new.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ from pyspark.sql import functions as F
 
 from supportlake.schemas import TABLE_COLUMNS, struct_of
 from supportlake.sources import landed_csv
-from supportlake.streaming.batches import earlier, read_all, write_batch
+from supportlake.streaming.batches import earlier, read_all, stream_name, write_batch
 
 LINE_SCHEMA = "file_path string, line_no int, line string, landed_at timestamp"
 FILE_SCHEMA = "file_path string, kind string, landed_at timestamp, rows_loaded bigint, rows_rejected bigint"
+TAKEN_SCHEMA = "file_path string, line_no int, header string"
 REJECT_SCHEMA = "file_path string, line_no int, kind string, reasons array<string>, raw string"
 
 
@@ -46,20 +46,23 @@ def table_schema(kind: str) -> str:
         ", file_path string, line_no int"
 
 
-def ingest_batch(lines: DataFrame, out: str, batch_id: int) -> None:
-    """Load the files of one batch that no earlier batch loaded."""
+def ingest_batch(lines: DataFrame, out: str, stream: str, batch_id: int) -> None:
+    """Load the lines of one batch that no earlier batch took."""
     spark = lines.sparkSession
-    loaded = earlier(spark, f"{out}/files", batch_id, FILE_SCHEMA).select("file_path")
-    fresh = lines.join(loaded, "file_path", "left_anti").persist()
+    taken = earlier(spark, f"{out}/lines", stream, batch_id, TAKEN_SCHEMA)
+    fresh = lines.join(taken, ["file_path", "line_no"], "left_anti").persist()
+    headers = (taken.where("line_no = 1").join(fresh.select("file_path").distinct(), "file_path", "left_semi")
+               .select("file_path", "line_no", F.col("header").alias("line"), F.lit(None).cast("timestamp").alias("landed_at")))
+    headed = fresh.select("file_path", "line_no", "line", "landed_at").unionByName(headers)
     outcomes = []
     rejects_all = []
     cached = []
     for kind in landed_csv.KINDS:
-        parsed = landed_csv.parse_lines(fresh, kind).persist()
+        parsed = landed_csv.parse_lines(headed, kind).persist()
         cached.append(parsed)
         names = [n for n, _ in TABLE_COLUMNS[kind]]
         write_batch(parsed.where(F.size("reasons") == 0).select(*names, "file_path", "line_no"),
-                    f"{out}/{kind}", batch_id)
+                    f"{out}/{kind}", stream, batch_id)
         rejects_all.append(landed_csv.rejects_of(parsed, kind))
         per_file = parsed.groupBy("file_path").agg(
             F.sum((F.size("reasons") == 0).cast("long")).alias("rows_loaded"),
@@ -72,9 +75,11 @@ def ingest_batch(lines: DataFrame, out: str, batch_id: int) -> None:
                          F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected")))
         outcomes.append(files)
     write_batch(rejects_all[0].unionByName(rejects_all[1]).unionByName(rejects_all[2]), f"{out}/quarantine",
-                batch_id)
-    # the file log is written last: a batch counts as loaded only once everything else is there
-    write_batch(outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2]), f"{out}/files", batch_id)
+                stream, batch_id)
+    write_batch(outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2]), f"{out}/files", stream, batch_id)
+    # The taken lines are written last: they count as loaded only once everything else is there.
+    write_batch(fresh.select("file_path", "line_no", F.when(F.col("line_no") == 1, F.col("line")).alias("header")),
+                f"{out}/lines", stream, batch_id)
     for df in cached + [fresh]:
         df.unpersist()
 
@@ -82,10 +87,12 @@ def ingest_batch(lines: DataFrame, out: str, batch_id: int) -> None:
 def run_ingest(lines_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Run the ingest stream until no new files remain; returns the per-file outcomes."""
     spark = lines_stream.sparkSession
-    q = (lines_stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, out, bid))
+    q = (lines_stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, out, stream_name(checkpoint), bid))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_all(spark, f"{out}/files", FILE_SCHEMA)
+    return read_all(spark, f"{out}/files", FILE_SCHEMA).groupBy("file_path", "kind").agg(
+        F.min("landed_at").alias("landed_at"), F.sum("rows_loaded").alias("rows_loaded"),
+        F.sum("rows_rejected").alias("rows_rejected"))
 
 
 def loaded_table(spark: SparkSession, out: str, kind: str) -> DataFrame:

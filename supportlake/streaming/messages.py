@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.streaming.batches import read_all, write_batch
+from supportlake.streaming.batches import read_all, stream_name, write_batch
 
 MESSAGE_SCHEMA = ("request_id string, ts timestamp, channel string, customer_email string, "
                   "text string, intent_label string")
@@ -53,7 +53,7 @@ def run_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint: st
                   .agg(F.count(F.lit(1)).alias("messages"))
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "channel", "messages"))
-        write_batch(counts, out, batch_id)
+        write_batch(counts, out, stream_name(checkpoint), batch_id)
 
     q = (deduplicated(read_messages(spark, source, max_files_per_trigger))
          .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

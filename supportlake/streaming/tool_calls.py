@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlake.operators import escalation, tools
-from supportlake.streaming.batches import earlier, read_all, write_batch
+from supportlake.streaming.batches import earlier, read_all, stream_name, write_batch
 
 CALL_SCHEMA = "request_id string, call_seq int, tool string, args string, called_at timestamp"
 ANSWER_SCHEMA = "request_id string, call_seq int, tool string, ok boolean, error string, answer string"
@@ -33,9 +33,10 @@ def run_answers(spark: SparkSession, source: str, out: str, checkpoint: str, ord
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer every call once across runs; returns all answers written so far."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = earlier(spark, out, batch_id, ANSWER_SCHEMA).select(*KEYS)
+        done = earlier(spark, out, stream_name(checkpoint), batch_id, ANSWER_SCHEMA).select(*KEYS)
         fresh = batch.dropDuplicates(KEYS).join(done, KEYS, "left_anti")
-        write_batch(tools.answer_calls(fresh, orders, customers, products, product_index, kb_index), out, batch_id)
+        write_batch(tools.answer_calls(fresh, orders, customers, products, product_index, kb_index), out,
+                    stream_name(checkpoint), batch_id)
 
     q = (read_calls(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -56,10 +57,10 @@ def run_outbox(spark: SparkSession, source: str, out: str, checkpoint: str, cust
                orders: DataFrame, kb_index: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Write each escalation ticket to the outbox exactly once across runs and replays."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = earlier(spark, out, batch_id, OUTBOX_SCHEMA).select("ticket_id")
+        done = earlier(spark, out, stream_name(checkpoint), batch_id, OUTBOX_SCHEMA).select("ticket_id")
         calls = batch.where(F.col("tool") == escalation.ESCALATION_TOOL).dropDuplicates(KEYS)
         rows = outbox_rows(calls, customers, orders, kb_index).join(done, "ticket_id", "left_anti")
-        write_batch(rows, out, batch_id)
+        write_batch(rows, out, stream_name(checkpoint), batch_id)
 
     q = (read_calls(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
