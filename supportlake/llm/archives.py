@@ -108,7 +108,10 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     records = (spark.read.option("lineSep", VERSION).text(folder).select(F.col("value").cast("binary"))
                .mapInArrow(_parse_batches, _RECORDS))
     answer = F.col("type").isin("response", "revisit")
-    of = lambda kind, value: F.max(F.when(kind, value))
+
+    def of(kind: Column, value: Column) -> Column:
+        return F.max(F.when(kind, value))
+
     captures = (records.where(answer | F.col("type").isin("request", "metadata"))
                 .withColumn("capture", F.coalesce("concurrent_to", "record_id"))
                 .withColumn("sha256", F.sha2("payload", 256)).withColumn("bytes", F.octet_length("payload").cast("long"))

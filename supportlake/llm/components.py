@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlake.storage import save_table
 
 
+def drawn(node: str, step: int) -> Column:
+    """A node with its place in the random order of a pass."""
+    return F.struct(F.xxhash64(F.lit(step), node).alias("draw"), F.col(node).alias("id"))
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; the component is its smallest node.
 
@@ -25,12 +30,11 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     step = 0
     while not left.isEmpty():
         step += 1
-        order = lambda c: F.struct(F.xxhash64(F.lit(step), c).alias("draw"), F.col(c).alias("id"))
         merged = save_table(
             left.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
                         .alias("l")).select("l.*")
-            .groupBy(F.col("a").alias("root")).agg(F.min(order("b")).alias("other"))
-            .select("root", F.least("other", order("root"))["id"].alias("into")), f"{folder}/merged-{step}")
+            .groupBy(F.col("a").alias("root")).agg(F.min(drawn("b", step)).alias("other"))
+            .select("root", F.least("other", drawn("root", step))["id"].alias("into")), f"{folder}/merged-{step}")
         ends = (left.join(merged.select(F.col("root").alias("a"), F.col("into").alias("into_a")), "a")
                 .join(merged.select(F.col("root").alias("b"), F.col("into").alias("into_b")), "b"))
         left = save_table(ends.where("into_a <> into_b")

@@ -87,8 +87,9 @@ def with_fingerprints(df: DataFrame, lexicon: DataFrame, texts: dict[str, str])
 
 def fingerprint_text(fingerprint: Column) -> Column:
     """A fingerprint as one string; empty parts are left out."""
-    write = lambda parts: F.array_join(F.transform(parts, lambda h: F.lower(F.hex(h))), ".", "")
-    return F.concat_ws("/", fingerprint["level"].cast("string"), write(fingerprint["fine"]), write(fingerprint["finer"]))
+    parts = [F.array_join(F.transform(fingerprint[size], lambda h: F.lower(F.hex(h))), ".", "")
+             for size in ("fine", "finer")]
+    return F.concat_ws("/", fingerprint["level"].cast("string"), *parts)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -23,11 +23,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     non-finite components, or whose length is not the most common one. Of rows
     that repeat an id the least vector counts.
     """
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     rows = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                            F.col("embedding").cast("array<double>").alias("vector"))
             .where("vec_id is not null and vector is not null")
-            .where(~F.exists("vector", bad) & F.exists("vector", lambda x: x != 0)))
+            .where(~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)))
     usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if usual:
         rows = rows.where(F.size("vector") == usual["length"])
@@ -57,8 +56,8 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     order = np.argsort(ids)
     vectors, ids = vectors[order], ids[order]
     # One more coordinate gives all vectors the same length, so that the nearest have the largest products.
-    lift = lambda v: np.sqrt(np.maximum(length**2 - (v**2).sum(axis=1), 0))
-    nearest = _ranked(vectors @ pivots.T + np.outer(lift(vectors), lift(pivots)))
+    lifts = [np.sqrt(np.maximum(length**2 - (v**2).sum(axis=1), 0)) for v in (vectors, pivots)]
+    nearest = _ranked(vectors @ pivots.T + np.outer(*lifts))
     width = nearest.shape[1]
     posts = np.argsort(nearest.ravel(), kind="stable")
     ends = np.searchsorted(nearest.ravel()[posts], np.arange(len(pivots) + 1))

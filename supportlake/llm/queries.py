@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlake.llm.archives import payload_report, read_captures, write_captures
 from supportlake.llm.language import identify_languages, train_language_model
-from supportlake.llm.language_model import score_texts, train_counts
+from supportlake.llm.language_model import score_texts
 from supportlake.llm.main_text import main_texts, train_block_weights
 from supportlake.llm.mixing import mix_sources, word_count
 from supportlake.llm.near_duplicates import near_duplicates
 from supportlake.llm.nearest_vectors import nearest_vectors
+from supportlake.llm.sentencepiece import decode_documents, encode_documents, load_piece_model
 from supportlake.session import new_run_dir
 from supportlake.storage import save_table
 
@@ -23,6 +26,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def subword_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's subword tokens and the text they decode to; the model is in the folder ``TOKENIZER_DIR`` names."""
+    model = load_piece_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return decode_documents(encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), model), model)
+
+
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 stored vectors closest to every twentieth one, by inner product."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
@@ -58,5 +67,4 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable each document is to a language model of all documents."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return score_texts(docs, *train_counts(docs))
+    return score_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -194,13 +194,19 @@ class Encoder:
         return tokens, ends[last[1:]] - ends[last[:-1]]
 
 
-def decode(model: PieceModel, ids: Sequence[int] | None) -> str | None:
-    """The text of piece ids: byte pieces become bytes, markers spaces, and the first marker goes."""
+def piece_bytes(model: PieceModel) -> list[bytes]:
+    """What each piece id adds to a text: a byte piece its byte, any other its characters."""
+    found = [p.encode() for p in model.pieces]
+    for byte, number in enumerate(model.byte_ids):
+        found[number] = bytes([byte])
+    return found
+
+
+def decode(pieces: list[bytes], ids: Sequence[int] | None) -> str | None:
+    """The text of piece ids, given ``piece_bytes``: markers become spaces, and the first marker goes."""
     if ids is None:
         return None
-    value = {int(i): bytes([b]) for b, i in enumerate(model.byte_ids)}
-    data = b"".join(value.get(int(i)) or model.pieces[int(i)].encode() for i in ids)
-    return data.decode(errors="replace").replace(MARKER, " ")[1:]
+    return b"".join(map(pieces.__getitem__, ids)).decode(errors="replace").replace(MARKER, " ")[1:]
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, batch_chars: int = 4_000_000) -> DataFrame:
@@ -233,3 +239,22 @@ def _token_batch(ids: pa.Array, texts: list[str | None], tokens: np.ndarray, cou
     ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
     lists = pa.ListArray.from_arrays(ends, pa.array(tokens, pa.int32()), mask=pa.array([t is None for t in texts]))
     return pa.RecordBatch.from_arrays([ids, pa.array(counts, pa.int64()), lists], names=["doc_id", "n_tokens", "tokens"])
+
+
+def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """``doc_id, n_tokens, tokens`` with ``text``, the text that each row's ``tokens`` stand for.
+
+    Null ``tokens`` have a null text, and no tokens an empty one. Bytes that are
+    not UTF-8 come out as replacement characters. Repeated rows stay.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([decode(shared.value, ids.as_py()) for ids in batch["tokens"]],
+                             pa.string())
+            yield batch.append_column("text", texts)
+
+    columns = encoded.select("doc_id", "n_tokens", "tokens")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.schema)
+    return columns.mapInArrow(run, f"{kinds}, text string")

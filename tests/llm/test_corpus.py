@@ -14,12 +14,12 @@ from supportlake.llm import queries
 from supportlake.llm.archives import payload_report, read_captures, write_captures
 from supportlake.llm.fingerprints import band_lexicon, fingerprint_text, likeness, with_fingerprints
 from supportlake.llm.language import identify_languages, keep_known_languages, train_language_model
-from supportlake.llm.language_model import BACKOFF, score_texts, train_counts
+from supportlake.llm.language_model import BACKOFF, score_texts
 from supportlake.llm.main_text import PRIOR, content_side, extract_main_text, main_texts, train_block_weights
 from supportlake.llm.mixing import mix_sources, mixed_documents, word_count
 from supportlake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from supportlake.llm.nearest_vectors import nearest_vectors
-from supportlake.llm.sentencepiece import Encoder, decode, encode_documents, load_piece_model
+from supportlake.llm.sentencepiece import Encoder, decode_documents, encode_documents, load_piece_model
 from supportlake.llm.url_filter import judge_urls, train_url_classifier
 from supportlake.session import new_run_dir
 
@@ -100,7 +100,10 @@ def test_languages(spark):
     common = {"en": "the and of that with this from have which would".split(),
               "de": "der und nicht eine durch werden auch über nach wird".split()}
     draw = random.Random(3)
-    say = lambda lang, n: " ".join(draw.choice(common[lang]) for _ in range(n))
+
+    def say(lang, n):
+        return " ".join(draw.choice(common[lang]) for _ in range(n))
+
     rows = [(i, say(lang, 60), lang) for lang in common for i in range(40)]
     model = train_language_model(spark.createDataFrame(rows + [(1, None, "en"), (2, "the", None)], "id long, text string, lang string"))
     tests = [say("en", 30), say("de", 30), say("en", 60) + " " + say("de", 30), None, "", "12 - 34!", "the " * 50_000]
@@ -124,8 +127,9 @@ def test_tokens_give_the_text_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = load_piece_model(path)
     texts = ["hello world", "", None, "  two  spaces ", "tab\tline\r\n\n", "日本語 😀 naïve", "x" * 3000, " ", "a"]
-    rows = encode_documents(documents(spark, texts), model).orderBy("doc_id").collect()
-    assert [decode(model, r["tokens"]) for r in rows] == texts
+    encoded = encode_documents(documents(spark, texts), model)
+    rows = decode_documents(encoded, model).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == texts
     assert [r["n_tokens"] for r in rows] == [len(r["tokens"] or []) for r in rows]
 
 
@@ -179,16 +183,19 @@ def test_main_text(spark):
     assert [r["text"] for r in found] == [want, "", "", ""] and found[0]["n_chars"] == len(want)
 
 
+def cut_price(side, costs, edges):
+    return (sum(abs(c) for c, s in zip(costs, side, strict=True) if (c > 0) != s)
+            + sum(w for a, b, w in edges if side[a] != side[b]))
+
+
 def test_cut_is_minimal():
     draw = random.Random(2)
     for _ in range(40):
         n = draw.randrange(2, 9)
         costs = [draw.uniform(-2, 2) for _ in range(n)]
         edges = [(i, j, draw.uniform(0, 1)) for i in range(n) for j in range(i) if draw.random() < 0.5]
-        price = lambda side: (sum(abs(c) for c, s in zip(costs, side, strict=True) if (c > 0) != s)  # noqa: B023, E731
-                              + sum(w for a, b, w in edges if side[a] != side[b]))  # noqa: B023
-        best = min(price([bool(m >> i & 1) for i in range(n)]) for m in range(1 << n))
-        assert price(content_side(costs, edges)) == pytest.approx(best)
+        best = min(cut_price([bool(m >> i & 1) for i in range(n)], costs, edges) for m in range(1 << n))
+        assert cut_price(content_side(costs, edges), costs, edges) == pytest.approx(best)
 
 
 def test_archives_round_trip(spark):
@@ -233,15 +240,25 @@ def test_url_verdicts(spark):
     assert (found[4]["host"], found[4]["path"]) == ("", "")
 
 
-def test_language_model_matches_brute_force(spark):
-    texts = ["a b a b c", "A b d", "", None, "x", "b c"]
-    tokens = [(t or "").lower().split() for t in texts]
-    single, pairs = Counter(w for t in tokens for w in t), Counter(p for t in tokens for p in zip([None, *t], t, strict=False))
-    context = Counter(b for t in tokens for b in [None, *t][:1] if t) + single
-    docs = documents(spark, texts)
-    for row in score_texts(docs, *train_counts(docs)).collect():
-        own, total = tokens[row["doc_id"]], sum(single.values())
-        want = [math.log(pairs[p] / context[p[0]] if pairs[p] > 1 else BACKOFF * single[p[1]] / total)
+def brute_scores(texts, corpus):
+    """``n_words, score`` of each text, word by word, from counts over ``corpus``."""
+    counted = [(t or "").lower().split() for t in corpus]
+    single = Counter(w for t in counted for w in t)
+    pairs = Counter(p for t in counted for p in zip([None, *t], t, strict=False))
+    context = single + Counter(None for t in counted if t)
+    for own in ((t or "").lower().split() for t in texts):
+        logs = [math.log(pairs[p] / context[p[0]] if pairs[p] > 1 else BACKOFF * max(single[p[1]], 1) / sum(single.values()))
                 for p in zip([None, *own], own, strict=False)]
-        assert row["n_words"] == len(own)
-        assert row["score"] == (pytest.approx(np.mean(want)) if own else None)
+        yield len(own), pytest.approx(np.mean(logs)) if own else None
+
+
+@pytest.mark.parametrize("block_chars", [8_000_000, 40])
+def test_language_model_matches_brute_force(spark, monkeypatch, block_chars):
+    monkeypatch.setattr("supportlake.llm.language_model.BLOCK_CHARS", block_chars)
+    texts = ["a b a b c", "A b d", "", None, "x", "b c", "b c", " ".join(words(3, 60))]
+    other = ["a b", "c c c a b", None, " ".join(words(3, 40)), "b z"]
+    docs, corpus = documents(spark, texts), documents(spark, other)
+    for found, want in ((score_texts(docs), brute_scores(texts, texts)), (score_texts(docs, corpus), brute_scores(texts, other))):
+        assert [(r["n_words"], r["score"]) for r in sorted(found.collect())] == list(want)
+    assert score_texts(docs.limit(0)).count() == 0
+    assert score_texts(documents(spark, ["a b"]), docs.limit(0)).count() == 1
