@@ -46,12 +46,20 @@ def build_kb_index(chunks: DataFrame) -> DataFrame:
             .select(*KB_INDEX_COLUMNS))
 
 
-# A budget in a search text: "under 60000", "below Rs 1,299", "within ₹45k", "up to 20000".
-BUDGET_PATTERN = "(?i)(?:under|below|less than|up to|upto|within|max)\\s*(?:rs\\.?|inr|₹)?\\s*([0-9][0-9,]*)\\s*(k\\b)?"
+# A budget in a search text: "under 60000", "below Rs 1,299.50", "within ₹45k", "up to 1.5 lakh".
+BUDGET_PATTERN = (r"(?i)\b(?:under|below|less than|up to|upto|within|max)\s*(?:rs\.?|inr|₹)?\s*"
+                  r"([0-9][0-9,]*(?:\.[0-9]+)?)\s*([a-z]*)")
+MULTIPLES = {"k": 1_000, "lakh": 100_000, "lakhs": 100_000, "lac": 100_000}
+# A number before one of these is a size, weight, time or power, not a price.
+MEASURES = ["kg", "g", "gm", "gb", "tb", "mb", "mm", "cm", "m", "inch", "inches", "mah", "w", "watt", "watts", "v", "hz",
+            "ghz", "ml", "l", "mp", "hours", "hour", "days", "day", "weeks", "months", "years", "year", "stars"]
 
 
 def budget_of(text):
-    """The rupee budget a query states, or NULL."""
-    digits = F.regexp_replace(F.regexp_extract(text, BUDGET_PATTERN, 1), ",", "")
-    amount = F.when(digits != "", digits.cast("decimal(18,2)"))
-    return F.when(F.regexp_extract(text, BUDGET_PATTERN, 2) != "", amount * 1000).otherwise(amount)
+    """The rupee budget a query states, or NULL if there is none or it has more than 16 digits."""
+    digits = F.replace(F.regexp_extract(text, BUDGET_PATTERN, 1), F.lit(","), F.lit(""))
+    unit = F.lower(F.regexp_extract(text, BUDGET_PATTERN, 2))
+    times = F.lit(1)
+    for word, multiple in MULTIPLES.items():
+        times = F.when(unit == word, multiple).otherwise(times)
+    return F.when(~unit.isin(MEASURES), (digits.try_cast("decimal(18,2)") * times).try_cast("decimal(18,2)"))

@@ -110,19 +110,21 @@ def newest_orders(orders: DataFrame, wanted: DataFrame) -> DataFrame:
     ``wanted`` has ``email`` and ``n`` (one row per email). Order: order_date
     descending with NULLs last, then order_id descending, then the printed line.
     Ranking runs twice: first within (email, salt) buckets, keeping at most n
-    rows each, then per email over the survivors, so one email holding a large
-    share of all orders is ranked in many tasks instead of one.
+    rows each, then per email over the survivors. The wanted emails are repeated
+    for every salt, so that the join deals out a hot email's orders by both
+    columns too and they are never all in one task.
     """
+    # A salt drawn from the row itself, so a re-run task buckets rows the same way.
+    salt = F.pmod(F.xxhash64("order_id", "order_date", "product_name"), F.lit(RECENT_SALT_BUCKETS)).cast("int")
+    salted = (wanted.where(F.col("n") > 0)
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(RECENT_SALT_BUCKETS - 1)))))
     cand = (orders.select(F.col("customer_email").alias("email"), "order_id", "order_date",
-                          "product_name", "quantity", "status", "total_amount_inr")
-            .join(wanted.where(F.col("n") > 0), "email", "inner")
+                          "product_name", "quantity", "status", "total_amount_inr", salt.alias("_salt"))
+            .join(salted, ["email", "_salt"])
             .withColumn("line", order_line()))
     order = [F.col("order_date").desc_nulls_last(), F.col("order_id").desc_nulls_last(),
              F.col("line").asc_nulls_last()]
-    # Deterministic salt from the row itself, so a re-run task buckets rows the same way.
-    salt = F.pmod(F.xxhash64(*cand.columns), F.lit(RECENT_SALT_BUCKETS))
-    first = (cand.withColumn("_salt", salt)
-             .withColumn("_r1", F.row_number().over(Window.partitionBy("email", "_salt").orderBy(*order)))
+    first = (cand.withColumn("_r1", F.row_number().over(Window.partitionBy("email", "_salt").orderBy(*order)))
              .where(F.col("_r1") <= F.col("n")).drop("_salt", "_r1"))
     return (first.withColumn("rank", F.row_number().over(Window.partitionBy("email").orderBy(*order)))
             .where(F.col("rank") <= F.col("n")))

@@ -100,7 +100,8 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
             .withColumn("raw", F.regexp_replace(F.col("line"), "\r\\z", ""))
             .where(~F.col("raw").rlike("^\\s*$"))
             .join(headers, "file_path", "left")
-            .withColumn("_fields", split_fields(F.col("raw"))))
+            # A generated column: filters on the parsed columns are not pushed below it with a copy of the split each.
+            .withColumn("_fields", F.explode(F.array(split_fields(F.col("raw"))))))
     count_ok = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
     # First pick each declared column's raw text by header position (once per column) ...
     raw_values = []

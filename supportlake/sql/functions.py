@@ -18,7 +18,7 @@ from supportlake.operators.lookups import newest_orders, product_categories
 VIEWS = {"orders": "support_orders", "customers": "support_customers", "products": "support_products",
          "product_index": "support_product_index", "kb_index": "support_kb_index",
          "recent_lines": "support_recent_lines", "order_returns": "support_order_returns"}
-DEFAULT_RECENT_LIMIT = 100
+ALL_ORDERS = 2**31 - 1
 
 
 def _nl(cols: list[str]) -> str:
@@ -103,7 +103,7 @@ RETURN CASE
     ELSE array_join(transform(slice(r, 1, n), x -> x.line), ' || ') END
 """, f"""
 CREATE OR REPLACE TEMPORARY FUNCTION get_recent_orders(email_input STRING, max_orders INT) RETURNS STRING
-COMMENT 'The newest max_orders orders of a customer email (up to {limit}), newest first, joined by double pipes.'
+COMMENT 'The newest max_orders orders of a customer email , newest first, joined by double pipes.'
 RETURN support_recent_message(email_input, greatest(coalesce(max_orders, 0), 0), support_recent_lines(email_input))
 """]
 
@@ -216,12 +216,13 @@ TABLE_FUNCTIONS = [SEARCH_PRODUCTS_FN, SEARCH_KNOWLEDGE_FN]
 
 def register_views(orders: DataFrame, customers: DataFrame, products: DataFrame,
                    product_index: DataFrame, kb_index: DataFrame,
-                   recent_limit: int = DEFAULT_RECENT_LIMIT) -> None:
+                   recent_limit: int = ALL_ORDERS) -> None:
     """Register the views the functions read.
 
-    Recent orders are served from each email's ``recent_limit`` newest order
-    lines, ranked once by the batch operator (so a hot email is ranked in
-    many tasks); asking for more raises instead of answering short.
+    Recent orders are served from each email's order lines, ranked by the batch
+    operator. Where the largest number that calls will ask for is known,
+    ``recent_limit`` keeps only so many lines per email; asking for more then
+    raises instead of answering short.
     """
     emails = orders.select(F.col("customer_email").alias("email")).where(F.col("email").isNotNull()) \
         .distinct().withColumn("n", F.lit(recent_limit))
@@ -234,7 +235,7 @@ def register_views(orders: DataFrame, customers: DataFrame, products: DataFrame,
         df.createOrReplaceTempView(VIEWS[name])
 
 
-def register_functions(spark: SparkSession, recent_limit: int = DEFAULT_RECENT_LIMIT) -> None:
+def register_functions(spark: SparkSession, recent_limit: int = ALL_ORDERS) -> None:
     """Register the five scalar and two table functions (views must be registered first)."""
     statements = (ORDER_STATUS_FNS + CUSTOMER_PROFILE_FNS + recent_orders_fns(recent_limit) + PRODUCT_STOCK_FNS
                   + RETURN_FNS + TABLE_FUNCTIONS)
