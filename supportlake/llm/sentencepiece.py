@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -202,11 +203,11 @@ def piece_bytes(model: PieceModel) -> list[bytes]:
     return found
 
 
-def decode(pieces: list[bytes], ids: Sequence[int] | None) -> str | None:
-    """The text of piece ids, given ``piece_bytes``: markers become spaces, and the first marker goes."""
-    if ids is None:
-        return None
-    return b"".join(map(pieces.__getitem__, ids)).decode(errors="replace").replace(MARKER, " ")[1:]
+def decode(pieces: pa.Array, tokens: pa.ListArray) -> list[str | None]:
+    """The texts of lists of piece ids, given ``piece_bytes``: markers become spaces, and the first marker goes."""
+    spelled = pa.ListArray.from_arrays(tokens.offsets, pieces.take(tokens.values), mask=tokens.is_null())
+    return [None if text is None else text.decode(errors="replace").replace(MARKER, " ")[1:]
+            for text in pc.binary_join(spelled, b"").to_pylist()]
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, batch_chars: int = 4_000_000) -> DataFrame:
@@ -250,10 +251,9 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(shared.value, pa.binary())
         for batch in batches:
-            texts = pa.array([decode(shared.value, ids.as_py()) for ids in batch["tokens"]],
-                             pa.string())
-            yield batch.append_column("text", texts)
+            yield batch.append_column("text", pa.array(decode(pieces, batch["tokens"]), pa.string()))
 
     columns = encoded.select("doc_id", "n_tokens", "tokens")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.schema)
