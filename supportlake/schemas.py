@@ -40,4 +40,3 @@ def struct_of(columns) -> T.StructType:
 ORDER_STATUSES = ["Processing", "Shipped", "In Transit", "Delivered", "Cancelled"]
 TIERS = ["Bronze", "Silver", "Gold", "Platinum"]
 CATEGORIES = ["Laptops", "Tablets", "Audio", "Accessories", "Monitors", "Wearables"]
-DOC_TYPES = ["policy", "faq", "warranty", "shipping"]

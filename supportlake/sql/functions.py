@@ -190,9 +190,10 @@ RETURN
   FROM (SELECT product_id, product_name, price_inr, rating, {_score_sql('q.qv')} AS score
         FROM {VIEWS['product_index']}
         CROSS JOIN (SELECT {_encoder_sql('query')} AS qv) q
-        WHERE exists(vector, x -> x != 0) AND exists(q.qv, x -> x != 0))
-  ORDER BY score DESC, product_id
-  LIMIT 5
+        WHERE exists(vector, x -> x != 0) AND exists(q.qv, x -> x != 0)
+        ORDER BY score DESC, product_id
+        LIMIT 5)
+  ORDER BY rank
 """
 
 SEARCH_KNOWLEDGE_FN = f"""
@@ -206,9 +207,10 @@ RETURN
   FROM (SELECT doc_id, position, doc_title, doc_type, chunk, {_score_sql('q.qv')} AS score
         FROM {VIEWS['kb_index']}
         CROSS JOIN (SELECT {_encoder_sql('query')} AS qv) q
-        WHERE exists(vector, x -> x != 0) AND exists(q.qv, x -> x != 0))
-  ORDER BY score DESC, doc_id, position
-  LIMIT 3
+        WHERE exists(vector, x -> x != 0) AND exists(q.qv, x -> x != 0)
+        ORDER BY score DESC, doc_id, position
+        LIMIT 3)
+  ORDER BY rank
 """
 
 TABLE_FUNCTIONS = [SEARCH_PRODUCTS_FN, SEARCH_KNOWLEDGE_FN]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supportlake.operators.indexes import budget_of
 from supportlake.operators.lookups import newest_orders
+from supportlake.plans import jobs
 from supportlake.sources.landed_csv import load_csv
 
 
@@ -34,6 +35,13 @@ def test_lines_are_split_once(spark):
         assert plan_of(part).count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("function", ["search_products", "search_knowledge_base"])
+def test_sql_search_numbers_only_its_best_rows(spark, data_root, function):
+    jobs.sql_tool_functions_job(spark, f"{data_root}/sf0.001")
+    plan = plan_of(spark.sql(f"SELECT * FROM {function}('wireless headphones')"))
+    assert 0 < plan.index("Window [") < plan.index("TakeOrderedAndProject(")  # the index is cut before it is ranked
+
+
 @pytest.mark.parametrize(("text", "budget"), [
     ("phone under 60000", 60000), ("below Rs 1,299.50 please", "1299.50"), ("within ₹45k", 45000), ("under 2.5k", 2500),
     ("laptop under 1.5 lakh", 150000), ("bag under 2 kg", None), ("Pro Max 256 GB", None), ("climax 300", None),
