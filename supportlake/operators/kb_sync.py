@@ -35,9 +35,10 @@ def sync_kb_index(prev_index: DataFrame, prev_docs: DataFrame, docs: DataFrame)
     known = prev_index.select("text_sha256", "vector", "norm").dropDuplicates(["text_sha256"])
     reused = chunks.join(known, "text_sha256", "inner")
     fresh = with_vectors(chunks.join(known.select("text_sha256"), "text_sha256", "left_anti"), "chunk")
-    new_index = (kept.select(*KB_INDEX_COLUMNS)
+    # A union takes the column metadata of its first part, and that of new vectors names the encoder.
+    new_index = (fresh.select(*KB_INDEX_COLUMNS)
                  .unionByName(reused.select(*KB_INDEX_COLUMNS))
-                 .unionByName(fresh.select(*KB_INDEX_COLUMNS)))
+                 .unionByName(kept.select(*KB_INDEX_COLUMNS)))
     return new_index, cur.select("doc_id", "signature")
 
 

@@ -388,40 +388,42 @@ def train_intent_classifier_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- streams and incremental upkeep ----------------------------------------------------------
+# Each job goes on from what it finds in ``state``, a folder of its own on shared storage; without one it starts anew.
 
-def ingest_new_csv_files_job(spark: SparkSession, base: str) -> DataFrame:
-    run = new_run_dir(spark, "ingest_new_csv_files")
+def ingest_new_csv_files_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    run = state or new_run_dir(spark, "ingest_new_csv_files")
     stream = ingest.line_table_stream(spark, stream_glob(base, "landed_csv"))
     return ingest.run_ingest(stream, f"{run}/tables", f"{run}/checkpoint")
 
 
-def answer_calls_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    run = new_run_dir(spark, "answer_calls_stream")
-    pidx = save_table(product_index(spark, base), f"{run}/product_index")
-    kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
+def answer_calls_stream_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    run = state or new_run_dir(spark, "answer_calls_stream")
+    built = new_run_dir(spark, "answer_calls_stream")
+    pidx = save_table(product_index(spark, base), f"{built}/product_index")
+    kidx = save_table(kb_index(spark, base), f"{built}/kb_index")
     return call_streams.run_answers(spark, stream_glob(base, "tool_calls"), f"{run}/answers", f"{run}/checkpoint",
                                     _t(spark, base, "shop_orders"), _t(spark, base, "shop_customers"),
                                     _t(spark, base, "shop_products"), pidx, kidx)
 
 
-def ticket_outbox_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    run = new_run_dir(spark, "ticket_outbox_stream")
-    kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
+def ticket_outbox_stream_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    run = state or new_run_dir(spark, "ticket_outbox_stream")
+    kidx = save_table(kb_index(spark, base), f"{new_run_dir(spark, 'ticket_outbox_stream')}/kb_index")
     return call_streams.run_outbox(spark, stream_glob(base, "tool_calls"), f"{run}/outbox", f"{run}/checkpoint",
                                    _t(spark, base, "shop_customers"), _t(spark, base, "shop_orders"), kidx)
 
 
-def sync_product_index_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    run = new_run_dir(spark, "sync_product_index_stream")
+def sync_product_index_stream_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    run = state or new_run_dir(spark, "sync_product_index_stream")
     root = f"{run}/product_index"
     start = indexes.build_product_index(changes.starting_products(_t(spark, base, "shop_products")))
     index_sync.ensure_initial(spark, root, start)
     return index_sync.run_sync(spark, stream_glob(base, "product_changes"), root, f"{run}/checkpoint")
 
 
-def sync_kb_index_job(spark: SparkSession, base: str) -> DataFrame:
-    """Sync the knowledge index below a fresh root from its newest version (none yet: empty)."""
-    root = f"{new_run_dir(spark, 'sync_kb_index')}/kb_index"
+def sync_kb_index_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Write the next version of the knowledge index, made from its newest one (none yet: empty)."""
+    root = f"{state or new_run_dir(spark, 'sync_kb_index')}/kb_index"
     latest = read_latest(spark, root, ["index", "docs"])
     if latest is None:
         prev_index, prev_docs = kb_sync.empty_index(spark)
