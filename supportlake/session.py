@@ -17,13 +17,14 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # of a repeated JSON key the last value counts
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "supportlake",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on (UTC, AQE)."""
+    """Create or reuse a session with the settings the jobs rely on (UTC, AQE, repeated JSON keys)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from supportlake.functions.json_args import is_object, parsed
+from supportlake.functions.json_args import is_object, parsed, string_arg
 from supportlake.operators import routing
 from supportlake.sources import landed_csv
 from supportlake.streaming import ingest
@@ -44,6 +44,11 @@ def test_arguments_must_be_one_json_object(spark):
     assert [r[0] for r in rows.orderBy("i").select(is_object(parsed(F.col("args")))).collect()] == [True] + [False] * 5
 
 
+def test_of_repeated_argument_names_the_last_counts(spark):
+    args = spark.createDataFrame([('{"a": "x", "a": "y"}',)], "args string")
+    assert args.select(string_arg(parsed(F.col("args")), "a")).first()[0] == "y"
+
+
 def test_routing_of_profiles_double_questions_and_frustration(spark):
     texts = ["What is my loyalty tier?", "Where is ORD-1 and can I return it?",
              "I've been waiting 3 weeks and my order is still not here, this is RIDICULOUS",
