@@ -1,9 +1,11 @@
-"""Subword encoding and decoding: the best segmentation by piece scores, over a double-array trie."""
+"""Subword encoding and decoding: neighbouring pieces are merged in the order in which the model learnt them."""
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -13,67 +15,39 @@ import regex
 from pyspark.sql import DataFrame
 
 MARKER = "▁"
-UNKNOWN_PENALTY = 10.0
+LONG = 100
 _CHUNK = regex.compile(f"{MARKER}*[^{MARKER}\n]+|{MARKER}+|\n")
 _CACHE = 1_000_000
+_CODES = 0x110000
+_NEVER = np.int64(1) << 62
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Pieces with log scores, and their trie over UTF-8 bytes as three arrays.
+    """Pieces, and which neighbours merge into one.
 
-    From node ``n`` byte ``b`` leads to ``base[n] + b`` if ``check`` there is
-    ``n``; ``piece`` holds the id of the piece that ends in a node, or -1.
+    A symbol is the id of a piece, or for a character that is no piece the number
+    of pieces plus its code point. ``characters`` has the symbol of each code
+    point. ``pairs`` are all pairs of symbols that make up a piece, as sorted keys;
+    ``ranks`` say how early each is merged, and ``merged`` what it becomes.
     ``byte_ids`` are the 256 pieces that stand for single bytes.
     """
 
     pieces: tuple[str, ...]
-    scores: np.ndarray
     byte_ids: np.ndarray
-    base: np.ndarray
-    check: np.ndarray
-    piece: np.ndarray
-    longest: int
-
-
-def build_trie(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Double-array trie of ``words``: a node's children go to a free place that fits them all."""
-    children: list[dict[int, int]] = [{}]
-    ends = [-1]
-    for word, number in words.items():
-        node = 0
-        for byte in word:
-            if byte not in children[node]:
-                children[node][byte] = len(children)
-                children.append({})
-                ends.append(-1)
-            node = children[node][byte]
-        ends[node] = number
-    size = 8 * len(children) + 512
-    base, check, piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    used = bytearray(size)
-    used[0] = 1
-    places, begin = {0: 0}, [1] * 257  # where to look next, by the number of children
-    for node, below in enumerate(children):
-        place = places.pop(node)
-        piece[place] = ends[node]
-        if not below:
-            continue
-        keys = sorted(below)
-        at = begin[len(keys)]
-        while any(used[at + k] for k in keys):
-            at += 1
-        begin[len(keys)] = at
-        base[place] = at
-        for key in keys:
-            used[at + key] = 1
-            check[at + key] = place
-            places[below[key]] = at + key
-    return base, check, piece
+    characters: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+    merged: np.ndarray
+
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and result by the key of the pair."""
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
 
 
 def load_piece_model(path: str) -> PieceModel:
-    """Read the pieces and scores of a SentencePiece model file with byte fallback (on the driver)."""
+    """Read the pieces and merge order of a SentencePiece BPE model file with byte fallback (on the driver)."""
     import sentencepiece
 
     source = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -85,80 +59,126 @@ def load_piece_model(path: str) -> PieceModel:
 
 
 def piece_model(pieces: Sequence[str], scores: np.ndarray, byte_ids: np.ndarray, special: Sequence[int]) -> PieceModel:
-    """A model of ``pieces``; those in ``special`` (bytes, control, unknown) never match text."""
+    """A model of ``pieces``, the highest score merged first; those in ``special`` (bytes, control, unknown) never match text."""
     skipped = set(special)
-    words = {p.encode(): i for i, p in enumerate(pieces) if i not in skipped}
-    for piece in (p for i, p in enumerate(pieces) if i not in skipped):
+    known = {p: i for i, p in enumerate(pieces) if i not in skipped}
+    characters = np.arange(len(pieces), len(pieces) + _CODES, dtype=np.int32)
+    ranks, found = np.unique(-np.asarray(scores, np.float64), return_inverse=True)[1], []
+    for piece, number in known.items():
         if regex.search(f"[^{MARKER}]{MARKER}|.\n|\n.", piece, regex.DOTALL):
             raise ValueError(f"piece {piece!r} runs on into another word")
-    return PieceModel(tuple(pieces), np.asarray(scores, np.float64), byte_ids, *build_trie(words),
-                      longest=max(map(len, words), default=0))
-
-
-def _matches(model: PieceModel, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length and id of every piece found in ``data``, walking the trie from all places at once."""
-    starts, node, found = np.arange(len(data)), np.zeros(len(data), np.int32), []
-    for length in range(1, model.longest + 1):
-        inside = starts + length <= len(data)
-        starts, node = starts[inside], node[inside]
-        after = model.base[node] + data[starts + length - 1]
-        valid = (model.check[after] == node) & (model.base[node] > 0)
-        starts, node = starts[valid], after[valid]
-        if not len(starts):
+        if len(piece) == 1:
+            characters[ord(piece)] = number
+        for cut in range(1, len(piece)):
+            left, right = (known.get(p, len(pieces) + ord(p) if len(p) == 1 else -1) for p in (piece[:cut], piece[cut:]))
+            if left >= 0 and right >= 0:
+                found.append((_key(len(pieces), left, right), ranks[number], number))
+    table = np.array(sorted(found), np.int64).reshape(-1, 3)
+    return PieceModel(tuple(pieces), byte_ids, characters, *np.ascontiguousarray(table.T))
+
+
+def _key(n_pieces: int, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
+    return left * (n_pieces + _CODES) + right
+
+
+def _orders(model: PieceModel, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank (``_NEVER`` for pairs that do not merge) and result of each pair."""
+    keys = _key(len(model.pieces), left, right)
+    at = np.minimum(np.searchsorted(model.pairs, keys), len(model.pairs) - 1)
+    return np.where(model.pairs[at] == keys, model.ranks[at] << 32, _NEVER), model.merged[at]
+
+
+def _merge_short(model: PieceModel, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge all words at once, one pair of each word in every step; the symbols left, and how many each word has."""
+    words, done, sizes = np.arange(len(lengths)), [], np.zeros(len(lengths), np.int64)
+    order, result = _orders(model, symbols, np.append(symbols[1:], 0))
+    order[np.cumsum(lengths) - 1] = _NEVER
+    while len(words):
+        begins = np.cumsum(lengths) - lengths
+        best = np.minimum.reduceat(order + np.arange(len(order)), begins)
+        going = best < _NEVER
+        if not going.all():
+            stay = np.repeat(going, lengths)
+            done.append((words[~going], lengths[~going], symbols[~stay]))
+            moved = np.cumsum(stay) - 1
+            best, words, lengths = best[going], words[going], lengths[going]
+            symbols, order, result = symbols[stay], order[stay], result[stay]
+            at = moved[best & 0xFFFFFFFF]
+            begins = np.cumsum(lengths) - lengths
+        else:
+            at = best & 0xFFFFFFFF
+        if not len(words):
             break
-        ends = model.piece[node] >= 0
-        found.append((starts[ends], np.full(int(ends.sum()), length), model.piece[node[ends]]))
-    if not found:
-        return (np.empty(0, np.int64),) * 3
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
-
-
-def segment(model: PieceModel, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Highest-scoring segmentation of each word (Viterbi): all piece ids in a row, and how many each word has.
-
-    All words are searched together: the lattice is laid over their joined
-    bytes, and the best score of every place in a word is settled place by
-    place for all words at once. A character that no piece covers costs more
-    than any piece and comes out as its bytes. Of equal scores the longer last
-    piece wins.
+        symbols[at] = result[at]
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        last = at + 2 == begins + lengths
+        at = at - np.arange(len(at))  # each word before has lost one symbol
+        symbols, order, result, lengths = symbols[kept], order[kept], result[kept], lengths - 1
+        order[at], result[at] = _orders(model, symbols[at], symbols[np.minimum(at + 1, len(symbols) - 1)])
+        order[at[last]] = _NEVER
+        before = at[at > np.cumsum(lengths) - lengths] - 1
+        order[before], result[before] = _orders(model, symbols[before], symbols[before + 1])
+    for number, size, _ in done:
+        sizes[number] = size
+    out, begins = np.empty(sizes.sum(), np.int64), np.cumsum(sizes) - sizes
+    for number, size, left in done:
+        out[np.repeat(begins[number] - np.cumsum(size) + size, size) + np.arange(len(left))] = left
+    return out, sizes
+
+
+def _merge_long(model: PieceModel, symbols: list[int]) -> list[int]:
+    """Merge one word with a queue of its pairs, so that the work hardly grows faster than the word."""
+    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+    queue: list[tuple[int, int, int, int]] = []
+
+    def offer(left: int) -> None:
+        if left >= 0 and after[left] < len(symbols):
+            key = _key(len(model.pieces), symbols[left], symbols[after[left]])
+            if key in model.merges:
+                rank, result = model.merges[key]
+                heapq.heappush(queue, (rank, left, key, result))
+
+    for place in range(len(symbols) - 1):
+        offer(place)
+    while queue:
+        _, left, key, result = heapq.heappop(queue)
+        right = after[left]
+        if symbols[left] < 0 or right == len(symbols) or _key(len(model.pieces), symbols[left], symbols[right]) != key:
+            continue  # one of the two has been merged since
+        symbols[left], symbols[right], after[left] = result, -1, after[right]
+        if after[left] < len(symbols):
+            before[after[left]] = left
+        offer(before[left])
+        offer(left)
+    return [s for s in symbols if s >= 0]
+
+
+def segment(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The model's pieces of each word: all piece ids in a row, and how many each word has.
+
+    A word starts as its characters. Of all neighbours that make up a piece, those
+    of the earliest learnt piece are merged first, from the left, until none are
+    left. A character that is no piece comes out as its bytes.
     """
-    data = np.frombuffer(b"\xff".join(words) + b"\xff", np.uint8)
     lengths = np.array([len(w) for w in words])
-    begins = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]])
-    start, length, piece = _matches(model, data)
-    # Characters that are no piece are allowed too, at a price.
-    heads = np.flatnonzero((data & 0xC0) != 0x80)
-    heads = heads[data[heads] != 0xFF]
-    wide = 1 + (data[heads] >= 0xC0) + (data[heads] >= 0xE0).astype(np.int64) + (data[heads] >= 0xF0)
-    bare = ~np.isin(heads * 8 + wide, (start * 8 + length)[length < 8])
-    heads, wide = heads[bare], wide[bare]
-    price = model.scores[model.piece[model.piece >= 0]].min(initial=0.0) - UNKNOWN_PENALTY
-    start, length = np.concatenate([start, heads]), np.concatenate([length, wide])
-    piece = np.concatenate([piece, np.full(len(heads), -1)])
-    score = np.where(piece >= 0, model.scores[piece], price)
-    place = start + length - np.repeat(begins, lengths + 1)[start]
-    order = np.lexsort((length, place))
-    start, length, piece, score, place = start[order], length[order], piece[order], score[order], place[order]
-    best, back, last = np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int64), np.full(len(data) + 1, -1)
-    best[begins] = 0
-    steps = np.concatenate([[0], np.flatnonzero(np.diff(place * 256 + length)) + 1, [len(place)]])
-    for lo, hi in zip(steps[:-1], steps[1:], strict=True):  # one place and one length: every end occurs once
-        end = start[lo:hi] + length[lo:hi]
-        total = best[start[lo:hi]] + score[lo:hi]
-        better = total >= best[end]
-        end = end[better]
-        best[end], back[end], last[end] = total[better], start[lo:hi][better], piece[lo:hi][better]
-    at, path = (begins + lengths)[lengths > 0], []
-    while len(at):  # from the words' ends back to their begins, one piece at a time
-        path.append(at)
-        at = back[at]
-        at = at[~np.isin(at, begins, assume_unique=True)]
-    ends = np.sort(np.concatenate(path)) if path else np.empty(0, np.int64)
-    ids, size = last[ends], np.where(last[ends] >= 0, 1, ends - back[ends])
-    places = np.repeat(back[ends] - np.cumsum(size) + size, size) + np.arange(size.sum())
-    ids = np.repeat(ids, size)
-    ids = np.where(ids >= 0, ids, model.byte_ids[data[places]]).astype(np.int32)
-    return ids, np.bincount(np.repeat(np.searchsorted(begins, ends) - 1, size), minlength=len(words))
+    long = np.flatnonzero(lengths > LONG)
+    codes = np.frombuffer("".join(words).encode("utf-32-le", errors="replace"), np.uint32)
+    symbols = model.characters[codes].astype(np.int64)
+    short = np.repeat(lengths <= LONG, lengths)
+    found, sizes = np.empty(0, np.int64), np.zeros(len(words), np.int64)
+    if short.any():
+        found, sizes[lengths <= LONG] = _merge_short(model, symbols[short], lengths[lengths <= LONG])
+    if len(long):
+        ends, begins = np.cumsum(lengths), np.cumsum(sizes)[long]
+        merged = [_merge_long(model, symbols[ends[i] - lengths[i]:ends[i]].tolist()) for i in long]
+        sizes[long] = [len(m) for m in merged]
+        found = np.insert(found, np.repeat(begins, sizes[long]), list(chain.from_iterable(merged)))
+    bare = found - len(model.pieces)
+    width = np.where(bare < 0, 1, 1 + (bare >= 0x80) + (bare >= 0x800) + (bare >= 0x10000))
+    ids, spelled = np.repeat(found, width).astype(np.int32), "".join(map(chr, bare[bare >= 0])).encode()
+    ids[np.repeat(bare >= 0, width)] = model.byte_ids[np.frombuffer(spelled, np.uint8)]
+    return ids, np.bincount(np.repeat(np.repeat(np.arange(len(words)), sizes), width), minlength=len(words))
 
 
 def _marked(text: str) -> str:
@@ -184,7 +204,7 @@ class Encoder:
         new = list({c for found in chunks for c in found}.difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            ids, sizes = segment(self.model, [c.encode(errors="replace") for c in new])
+            ids, sizes = segment(self.model, new)
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
         words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), np.int64)
         sizes = self.sizes[words]
@@ -218,7 +238,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, batch_chars: int = 4_00
     text itself comes back as a space. Other columns are ignored and repeated
     rows stay.
     """
-    fields = (model.pieces, model.scores, model.byte_ids, model.base, model.check, model.piece, model.longest)
+    fields = (model.pieces, model.byte_ids, model.characters, model.pairs, model.ranks, model.merged)
     shared = docs.sparkSession.sparkContext.broadcast(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

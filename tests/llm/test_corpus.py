@@ -133,15 +133,19 @@ def test_tokens_give_the_text_back(spark):
     assert [r["n_tokens"] for r in rows] == [len(r["tokens"] or []) for r in rows]
 
 
-def test_segmentation_has_the_best_score():
-    model = load_piece_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    score = {p: s for p, s in zip(model.pieces, model.scores, strict=True) if not p.startswith("<")}
-    for word in ("therhean", "information", "questions", "unbelievably"):
-        marked, best = "▁" + word, [0.0]
-        for end in range(1, len(marked) + 1):
-            best.append(max(best[i] + score.get(marked[i:end], -math.inf) for i in range(end)))
-        tokens, _ = Encoder(model).encode([word])
-        assert sum(model.scores[tokens]) == pytest.approx(best[-1])
+def test_tokens_are_those_of_the_model():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, source = load_piece_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    tokens, _ = Encoder(model).encode(["the information"])
+    assert [model.pieces[t] for t in tokens] == ["▁the", "▁information"]
+    draw = random.Random(4)
+    letters = "etaoinshrdlu" * 3 + "ßéжд日本語的😀Ⅷ-.1" + " " * 8 + "\n\t"
+    texts = ["therhean questions unbelievably", "  two   spaces ", "x" * 3000, "日本語の文章" * 90, "", " ", "\n\n a",
+             *("".join(draw.choices(letters, k=draw.randrange(1, 400))) for _ in range(300)),
+             *("".join(draw.choices(letters[:36], k=draw.randrange(90, 400))) for _ in range(50))]
+    tokens, counts = Encoder(model).encode(texts)
+    assert [t.tolist() for t in np.split(tokens, np.cumsum(counts)[:-1])] == source.encode(texts)
 
 
 def test_nearest_vectors_recall_and_order(spark):
