@@ -144,12 +144,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``text`` has a language: all but those that are ``und``."""
+    """The rows of ``docs``, unchanged, whose ``text`` has a language: all but those that are ``und``.
+
+    A model that learned nothing cannot tell languages apart; then every text with a letter stays.
+    """
     shared, place = docs.sparkSession.sparkContext.broadcast((model.languages, model.likelihoods)), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(*shared.value)
         for batch in batches:
-            yield batch.filter(pa.array([known.predict(t.as_py())[0] != UNKNOWN for t in batch.column(place)], pa.bool_()))
+            texts = batch.column(place).to_pylist()
+            kept = [known.predict(t)[0] != UNKNOWN if known.languages else bool(t and _LETTER.search(t)) for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -116,6 +116,12 @@ def test_languages(spark):
     assert identify_languages(docs.limit(1), nothing).first()["lang_pred"] == "und"
 
 
+def test_unlabelled_documents_are_kept(spark):
+    docs = documents(spark, ["some text", None, "", "12 - 34!", "ein Text"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(docs, train_language_model(docs))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4]
+
+
 def test_language_accuracy_on_documents_not_learnt_from(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = queries.document_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
