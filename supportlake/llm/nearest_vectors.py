@@ -33,6 +33,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def vector_classes(rows: DataFrame, most: int) -> DataFrame:
+    """``vec_id, vector, ids`` once per different vector: its smallest id, and its ``most`` smallest ids in order."""
+    same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
+    return (rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= most)
+            .groupBy(F.xxhash64("vector"), "vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+            .select(F.col("ids")[0].alias("vec_id"), "vector", "ids"))
+
+
 def _matrix(table: pa.Table) -> np.ndarray:
     column = table.column("vector").combine_chunks()
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -43,18 +51,21 @@ def _ranked(closeness: np.ndarray) -> np.ndarray:
     return np.argsort(-closeness, axis=1, kind="stable")[:, :PREFIX]
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, members: list[np.ndarray],
                  pivots: np.ndarray, length: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best of one block of vectors for every query: query ids, vector ids and scores.
 
+    The vectors are all different; ``members`` are the ids that have each, in order.
+
     Each vector is posted, with its rank, in the inverted files of its nearest
     pivots. The files of a query's own nearest pivots then give Spearman's
     footrule between both orders: a pivot ranked ``a`` and ``b`` takes
     ``2 * (PREFIX - max(a, b))`` off the largest distance. The nearest share by
     footrule is scored exactly.
     """
+    ids = np.array([m[0] for m in members])
     order = np.argsort(ids)
-    vectors, ids = vectors[order], ids[order]
+    vectors, ids, members = vectors[order], ids[order], [members[i] for i in order]
     # One more coordinate gives all vectors the same length, so that the nearest have the largest products.
     lifts = [np.sqrt(np.maximum(length**2 - (v**2).sum(axis=1), 0)) for v in (vectors, pivots)]
     nearest = _ranked(vectors @ pivots.T + np.outer(*lifts))
@@ -74,10 +85,13 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         if len(chosen) > k + 1:  # the query itself may be among them
             margin = 1e-5 * length * np.linalg.norm(query)
             chosen = chosen[rough >= np.partition(rough, -k - 1)[-k - 1] - margin]
-        chosen = chosen[ids[chosen] != query_id]
         scores = (vectors[chosen] * query).sum(axis=1)
-        best = np.lexsort((ids[chosen], -scores))[:k]
-        out.append((np.full(len(best), query_id), ids[chosen][best], scores[best]))
+        best = np.lexsort((ids[chosen], -scores))[:k + 1]
+        found = [members[i] for i in chosen[best]]
+        scores, found = np.repeat(scores[best], [len(m) for m in found]), np.concatenate(found)
+        scores, found = scores[found != query_id], found[found != query_id]
+        best = np.lexsort((found, -scores))[:k]
+        out.append((np.full(len(best), query_id), found[best], scores[best]))
     return tuple(np.concatenate(c) for c in zip(*out, strict=True))
 
 
@@ -89,11 +103,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     the smaller ``vec_id``; a query gets fewer than ``k`` only if there are fewer
     other vectors. Without usable rows the result is empty.
 
-    The pivots are ``PIVOTS`` vectors drawn by a hash of their ids; every vector
-    is indexed. Vectors and queries meet in blocks, so no task holds more than
+    Equal vectors are searched as one, and stand in the result with their smallest
+    ids. The pivots are ``PIVOTS`` different vectors drawn by a hash of their ids;
+    every vector is indexed. Vectors and queries meet in blocks, so no task holds more than
     one block of each, and each block passes on its ``k`` best.
     """
-    spark, rows, asked = vectors.sparkSession, usable_vectors(vectors), usable_vectors(queries)
+    spark, asked = vectors.sparkSession, usable_vectors(queries)
+    rows = vector_classes(usable_vectors(vectors), k + 1)  # a query's own row may be among them
     facts = rows.agg(F.count("*").alias("n"), F.max(F.aggregate(
         "vector", F.lit(0.0), lambda total, x: total + x * x)).alias("longest")).first()
     result = "query_id long, rank int, vec_id long, score double"
@@ -108,7 +124,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         found = ([], [], [])
         if len(asked) and len(block):
             found = search_block(_matrix(asked), asked.column("vec_id").to_numpy(), _matrix(block),
-                                 block.column("vec_id").to_numpy(), pivots, length, k)
+                                 [m.values.to_numpy() for m in block.column("ids")], pivots, length, k)
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2], pa.float64())})
 

@@ -175,6 +175,22 @@ def test_nearest_vectors_recall_and_order(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_among_many_copies(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(9000, 16))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = [i for i in range(9000) if i % 3 and i % 50 == 0] + [0, 3, 6000]
+    found = nearest_vectors(table, table.where(F.col("vec_id").isin(asked)), k=20).toPandas()
+    hits = {}
+    for query, best in found.groupby("query_id"):
+        scores = np.round(vectors @ vectors[query], 9)
+        scores[query] = -math.inf
+        hits[query] = len(set(np.lexsort((np.arange(9000), -scores))[:20]) & set(best["vec_id"])) / 20
+    assert sorted(hits) == sorted(asked) and np.mean(list(hits.values())) >= 0.9
+    assert hits[0] == hits[3] == hits[6000] == 1
+
+
 # A made-up page with the kinds of boilerplate that surround an article.
 PAGE = """<html><head><title>T</title><script>x("<p>no</p>")</script></head><body><header><h1>Site</h1></header>
 <nav><a href=/a>Home</a> <a href=/b>News</a></nav><div id="cookie-notice">We use cookies.</div>
