@@ -32,6 +32,17 @@ def test_embed_all_covers_products_passages_and_queries(spark):
     assert vectors.where(F.size("vector") != semantic.VECTOR_SIZE).count() == 0
 
 
+def test_rare_words_of_a_large_vocabulary_have_vectors(spark, monkeypatch):
+    monkeypatch.setattr(semantic, "MAX_VOCABULARY", 3)
+    monkeypatch.setattr(semantic, "BUCKETS", 4)
+    corpus = ["wireless earbuds sale"] * 6 + [f"rare{i} odd{i}" for i in range(20)] * 2
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(corpus)], "id int, text string")
+    model = semantic.train(texts, "text", vector_size=8)
+    assert model.getVectors().count() <= 3 + 4
+    vectors = semantic.embed(spark.createDataFrame([("rare3 odd7",), ("wireless",), ("",)], "text string"), "text", model)
+    assert [r["norm"] > 0 for r in vectors.collect()] == [True, True, False]
+
+
 def test_vocabulary_floor_bounds_the_vocabulary(spark):
     words = spark.createDataFrame([(["a", "a", "a", "b", "b", "c", "c", "d"],)], "_words array<string>")
     assert semantic.vocabulary_floor(words, 1, limit=10) == 1
