@@ -29,6 +29,7 @@ BOILERPLATE_WORDS = frozenset(
     "cookie cookies copyright disclaimer discussion footer gdpr header legal login masthead menu modal nav navbar "
     "navigation newsletter notice notices overlay pagination popup promo promoted promotion recommended related replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
+COMMENT_WORDS = frozenset("comment comments discussion replies respond".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 #: Starting weights: a constant; in a content container; in a boilerplate container; share of link text;
 #: words up to 40, as a share of 40; heading; ends like a sentence.
@@ -37,7 +38,7 @@ ADJACENT, SIBLING = 0.5, 0.5
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
@@ -52,15 +53,23 @@ class Block:
 
 
 def _kind(tag: str, attributes: str, around: int) -> int:
-    """1 in a content container, -1 in a boilerplate one, 0 in neither. Boilerplate lasts until ``main`` opens."""
+    """1 in a content container, below 0 in a boilerplate one, 0 in neither.
+
+    Boilerplate lasts until ``main`` opens (-2). If only a class or id names it,
+    an ``article`` ends it too (-1), for layout wrappers have names like
+    ``has-sidebar``; comments stay boilerplate, as each may be an ``article``.
+    """
     if tag == "main":
         return 1
-    if around < 0 or (tag in BOILERPLATE_TAGS and not (tag == "header" and around > 0)):
-        return -1
-    words = {w.lower() for found in _NAMES.findall(attributes) for w in _WORD.findall("".join(found))} if attributes else ()
-    if words and tag not in ("html", "body") and not BOILERPLATE_WORDS.isdisjoint(words):
-        return -1
-    return 1 if tag == "article" or (words and not CONTENT_WORDS.isdisjoint(words)) else around
+    if around < -1 or (tag in BOILERPLATE_TAGS and not (tag == "header" and around > 0)):
+        return -2
+    names = [(name.lower(), w.lower()) for name, *found in _NAMES.findall(attributes) for w in _WORD.findall("".join(found))] if attributes else ()
+    named = [(name, w) for name, w in names if w in BOILERPLATE_WORDS]
+    if named and tag not in ("html", "body"):
+        return -2 if any(name == "role" or w in COMMENT_WORDS for name, w in named) else -1
+    if tag == "article":
+        return 1
+    return 1 if around == 0 and any(w in CONTENT_WORDS for _, w in names) else around
 
 
 def blocks_of(page: str) -> list[Block]:

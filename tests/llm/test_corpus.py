@@ -209,6 +209,14 @@ def test_main_text(spark):
     assert [r["text"] for r in found] == [want, "", "", ""] and found[0]["n_chars"] == len(want)
 
 
+def test_article_in_a_wrapper_named_like_boilerplate():
+    # A made-up page whose layout wrapper is named after its sidebar.
+    page = """<body><div class="layout has-sidebar"><article><p>The first paragraph tells the story.</p><p>The second one ends it.</p></article>
+    <div class="sidebar"><p>Read these other stories as well.</p></div>
+    <div id="comments"><article><p>Nice article, thanks a lot for it!</p></article></div></div></body>"""
+    assert extract_main_text(page, PRIOR) == "The first paragraph tells the story.\nThe second one ends it."
+
+
 def cut_price(side, costs, edges):
     return (sum(abs(c) for c, s in zip(costs, side, strict=True) if (c > 0) != s)
             + sum(w for a, b, w in edges if side[a] != side[b]))
