@@ -14,6 +14,9 @@ from supportlake.llm.main_text import main_texts, train_block_weights
 from supportlake.llm.mixing import mix_sources, word_count
 from supportlake.llm.near_duplicates import near_duplicates
 from supportlake.llm.nearest_vectors import nearest_vectors
+from supportlake.llm.ranked_search import build_text_index, search_text_index
+from supportlake.llm.repeated_passages import repeated_passages
+from supportlake.llm.resampling import resample
 from supportlake.llm.sentencepiece import decode_documents, encode_documents, load_piece_model
 from supportlake.session import new_run_dir
 from supportlake.storage import save_table
@@ -68,3 +71,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable each document is to a language model of all documents."""
     return score_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, from a full-text index of all documents."""
+    index = save_table(build_text_index(spark.read.parquet(f"{tables_dir}/documents.parquet")), new_run_dir(spark, "text_index"))
+    return search_text_index(index, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), k=10)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of the documents that looks most like the benchmark texts, by word frequencies."""
+    return resample(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur anywhere else."""
+    found = repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
