@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 
 VERSION = "WARC/1.0\r\n"
 LEAST_BYTES = 100
+_MARK = "WARC/1."
 _RECORDS = ("record_id string, type string, concurrent_to string, refers_to string, uri string, digest string, "
-            "page_id long, payload binary")
+            "page_id long, bytes long, sha256 string, payload binary")
 
 
 def _urn(*parts: Column) -> Column:
@@ -35,15 +38,22 @@ def write_captures(pages: DataFrame, folder: str) -> None:
     metadata with its ``page_id``; the latter two name the first as concurrent.
     Of pages with equal payloads of at least ``LEAST_BYTES`` bytes the one with
     the smallest ``page_id`` is stored and the others revisit it. A null ``html``
-    is an empty payload. Rows that are equal throughout are one capture.
+    is an empty payload. Rows that are equal throughout are a capture each.
+
+    Pages meet only their own row in a table of revisits, so a page that is found
+    under many addresses is never in one place.
     """
     rows = pages.select("page_id", F.regexp_replace("url", r"\s", "%20").alias("url"),
                         F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256)).withColumn("id", _urn(F.col("page_id"), F.col("url"), F.col("digest")))
-    long = rows.where(F.octet_length("html") >= LEAST_BYTES)
-    first = long.groupBy("digest").agg(F.min(F.struct(F.coalesce("page_id", F.lit(2**63 - 1)), "id")).alias("first"),
-                                       F.count("*").alias("n")).where("n > 1").select("digest", F.col("first.id").alias("first"))
-    rows = rows.join(first, "digest", "left").withColumn("first", F.when(F.col("first") != F.col("id"), F.col("first")))
+    keys = rows.where(F.octet_length("html") >= LEAST_BYTES).select("digest", "id", F.coalesce("page_id", F.lit(2**63 - 1)).alias("page"))
+    first = (keys.groupBy("digest").agg(F.min(F.struct("page", "id")).alias("first"), F.count("*").alias("n")).where("n > 1")
+             .select("digest", F.col("first.id").alias("first")))
+    revisits = keys.select("digest", "id").distinct().join(first, "digest").select("id", "first")
+    rows = (rows.groupBy("id").agg(*[F.first(c).alias(c) for c in ("page_id", "url", "html", "digest")], F.count("*").alias("n"))
+            .join(revisits, "id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+            .withColumn("id", F.when(F.col("copy") == 1, F.col("id")).otherwise(_urn(F.col("id"), F.col("copy"))))
+            .withColumn("first", F.when(F.col("first") != F.col("id"), F.col("first"))))
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"),
                     F.when(F.col("first").isNull(), F.col("html")).otherwise(""))
     place = F.regexp_extract("url", r"^[^:]*://([^/?#]*)([^#]*)", 1), F.regexp_extract("url", r"^[^:]*://([^/?#]*)([^#]*)", 2)
@@ -69,44 +79,49 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes] | None:
     return (fields, block[:size]) if blank and len(block) >= size else None
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces between version lines become records. A payload may hold such a line itself: then pieces are joined."""
-    rest = b""
-    for batch in batches:
-        rows = []
-        for piece in batch.column(0):
-            rest = rest + VERSION.encode() + piece.as_py() if rest else piece.as_py()
-            if not rest:
-                continue
-            parsed = _parse(rest)
-            if parsed is None:
-                continue
-            (fields, block), rest = parsed, b""
-            kind = fields.get("warc-type")
-            payload = block.partition(b"\r\n\r\n")[2] if kind in ("response", "revisit") else block
-            about = block.partition(b"page-id:")[2].strip() if kind == "metadata" else b""
-            rows.append((fields.get("warc-record-id"), kind, fields.get("warc-concurrent-to"), fields.get("warc-refers-to"),
-                         fields.get("warc-target-uri"), fields.get("warc-payload-digest"),
-                         int(about) if about else None, payload))
-        columns = zip(*rows, strict=True) if rows else [()] * 8
-        kinds = [pa.string()] * 6 + [pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                         names=["record_id", "type", "concurrent_to", "refers_to", "uri", "digest",
-                                                "page_id", "payload"])
-
-
-def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested row per capture of the gzipped WARC files in ``folder``.
+def _parse_batches(payloads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pieces between version marks become records. A payload may hold such a mark itself: then pieces are joined."""
+    schema = pa.schema([*[(name, pa.string()) for name in ("record_id", "type", "concurrent_to", "refers_to", "uri", "digest")],
+                        ("page_id", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string()), ("payload", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = b""
+        for batch in batches:
+            rows = []
+            for piece in batch.column(0):
+                if not rest and not re.match(rb"\d+\r\n", piece.as_py()):
+                    continue
+                rest = rest + _MARK.encode() + piece.as_py() if rest else piece.as_py()
+                parsed = _parse(rest)
+                if parsed is None:
+                    continue
+                (fields, block), rest = parsed, b""
+                kind = fields.get("warc-type")
+                answer = kind in ("response", "revisit")
+                payload = block.partition(b"\r\n\r\n")[2] if answer else block
+                about = block.partition(b"page-id:")[2].strip() if kind == "metadata" else b""
+                rows.append((fields.get("warc-record-id"), kind, fields.get("warc-concurrent-to"), fields.get("warc-refers-to"),
+                             fields.get("warc-target-uri"), fields.get("warc-payload-digest"), int(about) if about else None,
+                             len(payload), hashlib.sha256(payload).hexdigest(), payload if payloads or not answer else None))
+            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    return run
+
+
+def read_captures(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """One nested row per capture of the gzipped WARC files (version 1.0 or 1.1) in ``folder``.
 
     Returns ``record_id, page_id, uri, response, request, metadata``. Records are
     brought together by the id that they name as concurrent; a record that names
     none starts a capture. ``response`` is a struct of ``type`` (response or
     revisit), ``refers_to``, ``payload_digest``, ``payload_bytes`` and
     ``payload``; a capture may lack any of its records. Files are read as a
-    stream of records, so memory is bounded by the longest record.
+    stream of records, so memory is bounded by the longest record. Payloads are
+    measured as they are read; without ``payloads`` they go no further and are null.
     """
-    records = (spark.read.option("lineSep", VERSION).text(folder).select(F.col("value").cast("binary"))
-               .mapInArrow(_parse_batches, _RECORDS))
+    records = (spark.read.option("lineSep", _MARK).text(folder).select(F.col("value").cast("binary"))
+               .mapInArrow(_parse_batches(payloads), _RECORDS))
     answer = F.col("type").isin("response", "revisit")
 
     def of(kind: Column, value: Column) -> Column:
@@ -114,7 +129,6 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
     captures = (records.where(answer | F.col("type").isin("request", "metadata"))
                 .withColumn("capture", F.coalesce("concurrent_to", "record_id"))
-                .withColumn("sha256", F.sha2("payload", 256)).withColumn("bytes", F.octet_length("payload").cast("long"))
                 .groupBy("capture").agg(
         F.max("page_id").alias("page_id"), F.max("uri").alias("uri"), of(answer, F.col("type")).alias("type"),
         F.max("refers_to").alias("refers_to"), of(answer, F.regexp_replace("digest", "^sha256:", "")).alias("named"),

@@ -64,8 +64,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every web page, read the archives back and report each page's payload."""
     folder = new_run_dir(spark, "archived_pages")
     write_captures(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
-    return payload_report(save_table(read_captures(spark, folder).select(
-        "record_id", "page_id", F.col("response").dropFields("payload").alias("response")), f"{folder}-captures"))
+    return payload_report(save_table(read_captures(spark, folder, payloads=False), f"{folder}-captures"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

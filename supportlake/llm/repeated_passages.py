@@ -16,14 +16,24 @@ from supportlake.session import new_run_dir
 from supportlake.storage import save_table
 
 SLICE = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
+_BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _TOP = np.uint64(2**64 - 1)
 _SUFFIXES = "text_id binary, begin int, end int, prefix long, whole long, places int"
 _RANGE = "array<struct<begin: int, end: int>>"
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.append(np.uint64(1), np.full(n, base, np.uint64)))
+class Fingerprints:
+    """Fingerprints of any pieces of one text, from sums over its beginnings."""
+
+    def __init__(self, base: int, longest: int):
+        self.up, self.down = (np.multiply.accumulate(np.append(np.uint64(1), np.full(longest, b, np.uint64)))
+                              for b in (base, pow(base, -1, 2**64)))
+
+    def read(self, text: np.ndarray) -> None:
+        self.sums = np.append(np.uint64(0), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * self.up[:len(text)]))
+
+    def of(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[begin]) * self.down[begin] + (end - begin).astype(np.uint64))
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -35,27 +45,28 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def sparse_suffixes(text: np.ndarray, length: int, prefix: int, up: np.ndarray, down: np.ndarray) -> list[np.ndarray]:
+def sparse_suffixes(text: np.ndarray, length: int, prefix: int, prints: list[Fingerprints]) -> list[np.ndarray]:
     """Runs of starts of ``length``-byte strings that share their sampled suffix.
 
     Each such string is represented by the suffix in it whose first ``prefix``
     bytes have the least fingerprint. Equal strings so have equal suffixes,
     wherever they stand, though only a small share of all suffixes is taken.
     Returns for each run ``begin, end`` (of the starts), the fingerprint of the
-    suffix's first bytes, that of all bytes the run covers, and how many places
-    in ``text`` have these first bytes.
+    suffix's first bytes, a second one of all bytes the run covers, and how many
+    places in ``text`` have these first bytes. If ``prefix`` is the whole
+    ``length``, each string is a run of its own and 32 bits do for the second.
     """
-    n = len(text)
-    sums = np.append(np.uint64(0), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:n]))
-    first = mix((sums[prefix:] - sums[:-prefix]) * down[:n - prefix + 1])
+    for p in prints:
+        p.read(text)
+    places = np.arange(len(text) - prefix + 1)
+    first = prints[0].of(places, places + prefix)
     if prefix == length:
-        begin = np.arange(n - length + 1)
-        return [begin, begin + 1, first, first, np.ones(len(begin), np.int64)]
+        return [places, places + 1, first, prints[1].of(places, places + length) >> np.uint64(32), np.ones(len(places), np.int64)]
     width = length - prefix + 1
     least = _least(first, width)
     begin = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
     end = np.append(begin[1:], len(least))
-    whole = mix((sums[end - 1 + length] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+    whole = prints[1].of(begin, end - 1 + length)
     edge = np.full(width - 1, _TOP)
     taken = first[first == ~_least(np.concatenate([edge, ~least, edge]), width)]
     values, places = np.unique(taken, return_counts=True)
@@ -65,7 +76,7 @@ def sparse_suffixes(text: np.ndarray, length: int, prefix: int, up: np.ndarray,
 def _suffix_batches(length: int, prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Sparse suffixes of ``text_id, text, ranges``; a null ``ranges`` means the whole text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        up, down = _powers(_BASE, SLICE + length), _powers(pow(_BASE, -1, 2**64), SLICE + length)
+        prints = [Fingerprints(base, SLICE + length) for base in _BASES]
         for batch in batches:
             found, owner, size = [], [], 0
             for i, (text, ranges) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
@@ -73,7 +84,7 @@ def _suffix_batches(length: int, prefix: int) -> Callable[[Iterator[pa.RecordBat
                 todo = _joined(ranges) if ranges.is_valid else [(0, len(data) - length + 1)]
                 for begin, end in todo:
                     for at in range(begin, end, SLICE):
-                        part = sparse_suffixes(data[at:min(end, at + SLICE) + length - 1], length, prefix, up, down)
+                        part = sparse_suffixes(data[at:min(end, at + SLICE) + length - 1], length, prefix, prints)
                         found.append([part[0] + at, part[1] + at, *part[2:]])
                         owner.append(np.full(len(part[0]), i))
                         size += len(part[0])
@@ -191,16 +202,16 @@ def repeated_passages(docs: DataFrame, length: int = 400, batches: int = 3) -> D
     The texts are dealt into ``batches``, whose suffix arrays are compared as
     they join the family (``add_batch``). As suffixes are sampled, this settles
     all but the edges of a repeated passage; those are sampled again more
-    densely, and in the end string by string. Fingerprints have 64 bits, and two
-    strings count as equal only if both that of their suffix and their own agree.
+    densely, and in the end string by string. Two strings count as equal if both of their
+    fingerprints are, 96 bits or more.
     """
     folder = new_run_dir(docs.sparkSession, "repeated_passages")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("sha256", F.sha2("text", 256))
     key: Column = F.substring(F.unhex("sha256"), 1, 16)
     every = texts.where(F.octet_length("text") >= length).select(key.alias("text_id"), "text")
-    fine = max(1, length - length // 25)
+    fine = length - max(1, length // 40)
 
-    first = _suffix_batches(length, max(1, length // 3))
+    first = _suffix_batches(length, max(1, length // 2))
     suffixes = save_table(every.withColumn("ranges", F.lit(None).cast(_RANGE)).mapInArrow(first, _SUFFIXES)
                           .withColumn("batch", F.pmod(F.xxhash64("text_id"), F.lit(batches))), f"{folder}/suffixes")
     levels, shared = [], []
@@ -212,17 +223,21 @@ def repeated_passages(docs: DataFrame, length: int = 400, batches: int = 3) -> D
 
     asked = again.union(unsure).select("text_id").distinct()
     likely = save_table(every.groupBy("text_id").agg(F.first("text").alias("text")).join(asked, "text_id"), f"{folder}/texts")
-    for step, prefix in enumerate((fine, length)):
-        closer = save_table(likely.join(_ranges(unsure), "text_id").select("text_id", "text", "ranges")
-                            .mapInArrow(_suffix_batches(length, prefix), _SUFFIXES), f"{folder}/suffixes-{step}")
-        array = _array(closer.withColumn("n", F.lit(1)))
+
+    def closer(prefix: int) -> tuple[DataFrame, DataFrame]:
+        """Denser suffixes of the unsure runs, and which of them occur again."""
+        found = save_table(likely.join(_ranges(unsure), "text_id").select("text_id", "text", "ranges")
+                           .mapInArrow(_suffix_batches(length, prefix), _SUFFIXES), f"{folder}/suffixes-{prefix}")
+        array = _array(found.withColumn("n", F.lit(1)))
         twice = array.groupBy("prefix").agg(F.sum("places").alias("places")).where("places > 1").select("prefix")
-        more, unsure = _resolve(closer, array.join(twice, "prefix").select("prefix", "whole", (F.col("n") > 1).alias("often")),
-                                f"{folder}/runs-{step}")
-        again = again.union(more)
-    cut = save_table(likely.join(_ranges(again), "text_id").select("text_id", "text", "ranges")
-                     .mapInArrow(_cut_batches(length), "text_id binary, spans array<struct<begin: int, end: int>>, kept binary")
-                     .withColumn("kept_sha256", F.sha2("kept", 256)), f"{folder}/cut")
+        return found, array.join(twice, "prefix").select("prefix", "whole", (F.col("n") > 1).alias("often"))
+
+    more, unsure = _resolve(*closer(fine), f"{folder}/runs-{fine}")
+    strings, known = closer(length)
+    again = again.union(more).union(strings.join(known.where("often"), ["prefix", "whole"]).select("text_id", "begin", "end"))
+    cut = (likely.join(_ranges(again), "text_id").select("text_id", "text", "ranges")
+           .mapInArrow(_cut_batches(length), "text_id binary, spans array<struct<begin: int, end: int>>, kept binary")
+           .withColumn("kept_sha256", F.sha2("kept", 256)))
     return (texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "sha256", key.alias("text_id"))
             .join(cut, "text_id", "left")
             .select("doc_id", "n_bytes", F.coalesce("spans", F.array().cast(_RANGE)).alias("spans"), "kept",

@@ -1,5 +1,6 @@
 """Corpus operators on small rows made up for the tests, against brute force, round trips and held-out accuracy."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -248,6 +249,32 @@ def test_archives_round_trip(spark):
     assert found[8]["record_type"] == "revisit" and found[5]["record_type"] == "response"
 
 
+def test_archives_of_repeated_rows_and_none(spark):
+    rows = [(1, "u", "<p>twice</p>" * 20)] * 2 + [(2, "u", "short")] * 2 + [(3, "v", "<p>twice</p>" * 20), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = new_run_dir(spark, "test-archives")
+    write_captures(pages, folder)
+    found = payload_report(read_captures(spark, folder, payloads=False)).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found) == [
+        (0, 0, "response", None), (1, 240, "response", None), (1, 240, "revisit", 1), (2, 5, "response", None),
+        (2, 5, "response", None), (3, 240, "revisit", 1)]
+    write_captures(pages.limit(0), f"{folder}-none")
+    assert read_captures(spark, f"{folder}-none").count() == 0
+
+
+def test_archives_of_the_newer_version(spark, scratch):
+    # A made-up archive whose records state version 1.1; one payload quotes such a line.
+    def record(kind, name, block):
+        return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n")
+
+    blocks = ["one", "the line WARC/1.1\r\nWARC-Type: response", "three"]
+    data = "".join([record("warcinfo", "i", "made up"), *(record("response", i, "HTTP/1.1 200 OK\r\n\r\n" + b) for i, b in enumerate(blocks))])
+    with gzip.open(f"{scratch}/a.warc.gz", "wb") as f:
+        f.write(data.encode())
+    found = read_captures(spark, scratch).collect()
+    assert sorted(r["response"]["payload"].decode() for r in found) == sorted(blocks)
+
+
 def test_fingerprints(spark):
     texts = [" ".join(words(i, 150)) for i in range(60)]
     edited = [t[:len(t) * 4 // 5] + " " + " ".join(words(i + 100, 30)) for i, t in enumerate(texts)]
