@@ -17,7 +17,7 @@ from supportlake.functions.encoder import is_nonzero
 
 from supportlake.operators import (ann, changes, chunking, escalation, indexes, intent, kb_sync, lookups, messages, neighbours, quality,
                                    routing,
-                                   search, summaries, tools)
+                                   search, summaries, tool_choice, tools)
 from supportlake.session import new_run_dir
 from supportlake.sources import knowledge_base, landed_csv
 from supportlake.storage import read_latest, save_table, write_version
@@ -289,7 +289,25 @@ def extract_message_ids_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_messages_job(spark: SparkSession, base: str) -> DataFrame:
-    return routing.route_messages(_t(spark, base, "support_messages"))
+    """Choose each message's tool calls as people did for the labelled messages.
+
+    The model and its share of right choices on held-out messages are saved beside the calls.
+    """
+    run, labelled = new_run_dir(spark, "route_messages"), _t(spark, base, "labelled_messages")
+    examples = save_table(tool_choice.labelled_sets(labelled), f"{run}/examples")
+    model = tool_choice.train_tool_model(examples.where(~tool_choice.held_out()))
+    model.scorer.write().save(f"{run}/model")
+    save_table(tool_choice.exact_choices(model, examples.where(tool_choice.held_out()), labelled), f"{run}/held_out_choices")
+    return save_table(tool_choice.route_with_model(model, _t(spark, base, "support_messages")), f"{run}/calls")
+
+
+def answer_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    """Answer every customer message: choose its calls, make them as of the message's time, and write its tickets."""
+    run, messages = new_run_dir(spark, "answer_messages"), _t(spark, base, "support_messages")
+    calls = route_messages_job(spark, base)
+    dated = save_table(calls.join(messages.groupBy("request_id").agg(F.min("ts").alias("called_at")), "request_id"), f"{run}/calls")
+    save_table(escalation.create_tickets(dated), f"{run}/tickets")
+    return tools.answer_messages(messages, calls, _answers(spark, base, dated, run))
 
 
 def tool_call_errors_job(spark: SparkSession, base: str) -> DataFrame:
@@ -297,10 +315,13 @@ def tool_call_errors_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def answer_calls_job(spark: SparkSession, base: str) -> DataFrame:
-    run = new_run_dir(spark, "answer_calls")
+    return _answers(spark, base, _t(spark, base, "tool_calls"), new_run_dir(spark, "answer_calls"))
+
+
+def _answers(spark: SparkSession, base: str, calls: DataFrame, run: str) -> DataFrame:
     pidx = save_table(product_index(spark, base), f"{run}/product_index")
     kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
-    return tools.answer_calls(_t(spark, base, "tool_calls"), _t(spark, base, "shop_orders"),
+    return tools.answer_calls(calls, _t(spark, base, "shop_orders"),
                               _t(spark, base, "shop_customers"), _t(spark, base, "shop_products"), pidx, kidx)
 
 
