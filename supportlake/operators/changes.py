@@ -11,7 +11,7 @@ the shuffle) plus joins on ``product_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake.functions.rows import least_row_per_key
@@ -49,6 +49,52 @@ def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserted)
 
 
+def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of each product with the time span in which it held.
+
+    Returns ``product_id, valid_from, valid_to, version, change_type`` and the
+    product's other columns. The starting state has neither a version nor a
+    ``valid_from``; the state that still holds has no ``valid_to``. A change that
+    is committed after one of a higher version never held, nor did one replaced
+    in the same instant.
+    """
+    seen = Window.partitionBy("product_id").orderBy("committed_at", F.desc("version"))
+    before, following = seen.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("product_id").orderBy(F.col("valid_from").asc_nulls_first())
+    held = (changes.select("product_id", *PRODUCT_FIELDS, "change_type", "version", "committed_at")
+            .dropDuplicates(["product_id", "version"])
+            .withColumn("highest", F.max("version").over(before))
+            .where("highest is null or version > highest")
+            .select("product_id", F.col("committed_at").alias("valid_from"), "version", "change_type", *PRODUCT_FIELDS))
+    start = starting_products(products).select(
+        "product_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("bigint").alias("version"),
+        F.lit(None).cast("string").alias("change_type"), *PRODUCT_FIELDS)
+    return start.unionByName(held).select(
+        "product_id", "valid_from", F.lead("valid_from").over(following).alias("valid_to"), "version", "change_type", *PRODUCT_FIELDS)
+
+
+def products_as_ordered(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order with its product as it was at the end of the order date (UTC).
+
+    Returns ``order_id, product_id, order_date, state, version, product_name,
+    category, price_inr`` for each distinct order, product and date. ``state`` is
+    listed, deleted or, without a product, a date or any state by then, unknown.
+    The history is searched once per product and date, so a best-seller's orders
+    only meet one row per day.
+    """
+    keys = ["product_id", "order_date"]
+    rows = orders.select("order_id", *keys).distinct()
+    days = rows.select(*keys).distinct().where("product_id is not null and order_date is not null")
+    midnight = F.date_add("order_date", 1).cast("timestamp")
+    then = (days.join(history, "product_id")
+            .where((F.col("valid_from").isNull() | (F.col("valid_from") < midnight))
+                   & (F.col("valid_to").isNull() | (F.col("valid_to") >= midnight))))
+    listed = ~F.col("change_type").eqNullSafe("delete")
+    states = then.select(*keys, F.when(listed, "listed").otherwise("deleted").alias("state"), "version",
+                         *[F.when(listed, F.col(c)).alias(c) for c in ("product_name", "category", "price_inr")])
+    return rows.join(states, keys, "left").select(
+        "order_id", *keys, F.coalesce("state", F.lit("unknown")).alias("state"), "version", "product_name", "category", "price_inr")
+
+
 def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 

@@ -57,13 +57,17 @@ def chunk_documents(docs: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
     """One row per chunk: ``chunk_id, doc_id, position, doc_title, doc_type, chunk``.
 
     ``chunk_id`` is the doc_id, ``_`` and 16 hex digits of SHA-256 over the
-    doc_id, position and text, so it is stable across runs and unchanged
-    passages keep their id.
+    doc_id, the text and how many equal passages the document has before it. So a
+    passage keeps its id across runs, also when others come or go around it.
     """
-    exploded = docs.select("doc_id", "doc_title", "doc_type",
-                           F.posexplode(F.expr(chunk_expression("content", max_chars))).alias("position", "chunk"))
+    cut = docs.select("doc_id", "doc_title", "doc_type", F.expr(chunk_expression("content", max_chars)).alias("chunks"))
+    before = F.when(F.size(F.array_distinct("chunks")) == F.size("chunks"), F.array_repeat(F.lit(0), F.size("chunks"))).otherwise(
+        F.transform("chunks", lambda c, i: F.size(F.filter(F.slice("chunks", 1, i), lambda other: other == c))))
+    exploded = (cut.select("doc_id", "doc_title", "doc_type", F.posexplode(F.arrays_zip(F.col("chunks"), before.alias("before")))
+                           .alias("position", "c"))
+                .select("doc_id", "doc_title", "doc_type", "position", F.col("c.chunks").alias("chunk"), F.col("c.before").alias("before")))
     chunk_id = F.concat(F.col("doc_id"), F.lit("_"),
-                        F.substring(F.sha2(F.concat_ws("\u0001", F.col("doc_id"), F.col("position").cast("string"),
+                        F.substring(F.sha2(F.concat_ws("\u0001", F.col("doc_id"), F.col("before").cast("string"),
                                                        F.col("chunk")), 256), 1, 16))
     return exploded.select(chunk_id.alias("chunk_id"), "doc_id", F.col("position").cast("int").alias("position"),
                            "doc_title", "doc_type", "chunk")

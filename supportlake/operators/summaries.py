@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supportlake.operators.escalation import flag_escalations
+from supportlake.operators.routing import extract_ids
 from supportlake.functions.rows import least_row_per_key
 from supportlake.functions.text import strict_date
 from supportlake.operators.lookups import (RETURN_ORDER, STOCK_ORDER, product_categories,
@@ -142,3 +144,17 @@ def recent_orders_table(orders: DataFrame, per_email: int = RECENT_ROWS_SHOWN) -
               .distinct())
     return ranked.select("customer_email", F.col("rank").cast("int").alias("rank"), "order_id",
                          "order_date", "product_name", "status", "total_amount_inr")
+
+
+def complaints_by_product(messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product with complaints: its orders, how many of them frustrated customers name, and their share.
+
+    Returns ``product_id, orders, complained, urgent, complaint_rate``; each order counts once.
+    """
+    named = (flag_escalations(messages).join(extract_ids(messages), "request_id")
+             .select(F.explode("order_ids").alias("order_id"), (F.col("urgency") == "urgent").alias("urgent"))
+             .groupBy("order_id").agg(F.bool_or("urgent").alias("urgent")))
+    sold = orders.where("product_id is not null").select("product_id", "order_id").distinct()
+    return (sold.join(named, "order_id", "left").groupBy("product_id")
+            .agg(F.count("*").alias("orders"), F.count("urgent").alias("complained"), F.count_if("urgent").alias("urgent"))
+            .where("complained > 0").withColumn("complaint_rate", F.col("complained") / F.col("orders")))

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.encoder import is_nonzero
 
-from supportlake.operators import (ann, changes, chunking, escalation, indexes, intent, kb_sync, lookups, messages, neighbours, quality,
-                                   routing,
-                                   search, summaries, tool_choice, tools)
+from supportlake.operators import (ann, changes, chunking, escalation, evaluation, indexes, intent, kb_sync, lookups, messages,
+                                   neighbours, privacy, quality, routing, search, summaries, tool_choice, tools)
 from supportlake.session import new_run_dir
-from supportlake.sources import knowledge_base, landed_csv
+from supportlake.sources import catalog, knowledge_base, landed_csv
 from supportlake.storage import read_latest, save_table, write_version
 from supportlake.sql import functions as sql_functions
 from supportlake.streaming import index_sync, ingest
@@ -181,6 +180,30 @@ def upsert_customers_from_csv_job(spark: SparkSession, base: str) -> DataFrame:
     return save_table(merged, f"{new_run_dir(spark, 'upsert_customers_from_csv')}/shop_customers")
 
 
+def merge_csv_schemas_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the landed files into tables that also have the columns only some files brought."""
+    run, lines = new_run_dir(spark, "merge_csv_schemas"), _t(spark, base, "landed_csv")
+    reports = []
+    for kind in landed_csv.KINDS:
+        rows, names = landed_csv.merge_schemas(lines, kind)
+        rows = save_table(rows, f"{run}/rows/{kind}")
+        save_table(landed_csv.with_added_columns(rows, names), f"{run}/{kind}")
+        added = F.array(*[F.struct(F.lit(n).alias("name"), F.try_element_at("added", F.lit(n)).alias("value")) for n in names])
+        reports.append(rows.select(F.lit(kind).alias("table_name"), "file_path", "line_no",
+                                   added.cast("array<struct<name:string,value:string>>").alias("added")))
+    return reports[0].union(reports[1]).union(reports[2])
+
+
+def set_up_shop_tables_job(spark: SparkSession, base: str, database: str = "shop") -> DataFrame:
+    """Fill the shop's database from the landed files, replacing what it held, and report its five tables."""
+    run, lines = new_run_dir(spark, "set_up_shop_tables"), _t(spark, base, "landed_csv")
+    tables = {kind: landed_csv.load_csv(lines, kind)[0].drop("file_path", "line_no") for kind in ("customers", "orders", "products")}
+    tables["knowledge_base"] = save_table(documents(spark, base), f"{run}/knowledge_base")
+    tables["knowledge_base_chunks"] = chunking.chunk_documents(tables["knowledge_base"]).select(
+        "chunk_id", "doc_id", "doc_title", "doc_type", "chunk")
+    return catalog.describe_tables(catalog.publish_tables(spark, database, tables))
+
+
 # ---- knowledge base, chunking, indexes and search ----------------------------------------------
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -238,6 +261,15 @@ def search_knowledge_job(spark: SparkSession, base: str) -> DataFrame:
                          ["doc_id", "position"], ["doc_title", "doc_type", "chunk"])
 
 
+def search_recall_eval_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the products judged relevant the product search finds; the means are saved beside it."""
+    run, queries = new_run_dir(spark, "search_recall_eval"), evaluation.judged_products(_t(spark, base, "judged_searches"))
+    found = search.search(queries, build_product_index_job(spark, base), PRODUCT_RESULTS, "query_id", "query_text", ["product_id"], [])
+    recall = save_table(evaluation.product_recall(queries, found), f"{run}/recall")
+    save_table(evaluation.mean_recall(recall), f"{run}/mean_recall")
+    return recall
+
+
 def knn_embeddings_job(spark: SparkSession, base: str) -> DataFrame:
     return neighbours.knn(_t(spark, base, "embeddings"))
 
@@ -266,6 +298,13 @@ def sync_product_index_job(spark: SparkSession, base: str) -> DataFrame:
     return write_version(spark, root, 1, {"index": new_index, "state": new_state})["index"]
 
 
+def product_as_ordered_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every order with its product as the catalogue showed it that day; the product history is saved."""
+    history = save_table(changes.product_history(_t(spark, base, "shop_products"), _t(spark, base, "product_changes")),
+                         f"{new_run_dir(spark, 'product_as_ordered')}/product_history")
+    return changes.products_as_ordered(_t(spark, base, "shop_orders"), history)
+
+
 # ---- escalation, routing and tool calls ------------------------------------------------------
 
 def create_tickets_job(spark: SparkSession, base: str) -> DataFrame:
@@ -280,7 +319,7 @@ def flag_escalations_job(spark: SparkSession, base: str) -> DataFrame:
 def enrich_tickets_job(spark: SparkSession, base: str) -> DataFrame:
     tickets = escalation.create_tickets(_t(spark, base, "tool_calls"))
     enriched = escalation.enrich_tickets(tickets, _t(spark, base, "shop_customers"), _t(spark, base, "shop_orders"),
-                                         kb_index(spark, base))
+                                         build_kb_index_job(spark, base))
     return save_table(enriched, f"{new_run_dir(spark, 'enrich_tickets')}/outbox")
 
 
@@ -325,6 +364,12 @@ def _answers(spark: SparkSession, base: str, calls: DataFrame, run: str) -> Data
                               _t(spark, base, "shop_customers"), _t(spark, base, "shop_products"), pidx, kidx)
 
 
+def request_log_job(spark: SparkSession, base: str) -> DataFrame:
+    calls = _t(spark, base, "tool_calls")
+    log = tools.request_log(_t(spark, base, "support_messages"), calls, answer_calls_job(spark, base))
+    return save_table(log, f"{new_run_dir(spark, 'request_log')}/requests")
+
+
 # ---- customer messages -----------------------------------------------------------------------
 
 def _deduped_messages(spark: SparkSession, base: str, job: str) -> DataFrame:
@@ -355,6 +400,14 @@ def message_language_mix_job(spark: SparkSession, base: str) -> DataFrame:
     return messages.language_mix(_t(spark, base, "support_messages"))
 
 
+def mask_personal_data_job(spark: SparkSession, base: str) -> DataFrame:
+    return privacy.mask_messages(_t(spark, base, "support_messages"))
+
+
+def complaints_by_product_job(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.complaints_by_product(_t(spark, base, "support_messages"), _t(spark, base, "shop_orders"))
+
+
 # ---- approximate search ----------------------------------------------------------------------
 
 
@@ -462,14 +515,10 @@ def sql_tool_functions_job(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "sql_tool_functions")
     pidx = save_table(product_index(spark, base), f"{run}/product_index")
     kidx = save_table(kb_index(spark, base), f"{run}/kb_index")
-    requests = _t(spark, base, "lookup_requests")
-    # serve recent orders up to the largest N any request asks for, so every answer is exact
-    largest = requests.agg(F.max("max_orders")).first()[0]
-    limit = max(int(largest or 0), 1)
     sql_functions.register_views(_t(spark, base, "shop_orders"), _t(spark, base, "shop_customers"),
-                                 _t(spark, base, "shop_products"), pidx, kidx, recent_limit=limit)
-    sql_functions.register_functions(spark, recent_limit=limit)
-    return sql_functions.answer_with_functions(spark, requests)
+                                 _t(spark, base, "shop_products"), pidx, kidx)
+    sql_functions.register_functions(spark)
+    return sql_functions.answer_with_functions(spark, _t(spark, base, "lookup_requests"))
 
 
 def tool_call_summary_job(spark: SparkSession, base: str) -> DataFrame:

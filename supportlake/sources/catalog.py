@@ -2,7 +2,7 @@
 
 Tables are external Parquet tables whose files live below the shared work
 folder (or a given location), so any session on the cluster can read them
-with ``spark.table``. Each publish writes a new folder and repoints the
+with ``spark.table``. Each publish writes a new folder, then repoints the
 table, so earlier files are left in place and a table can be republished
 from a plan that reads it.
 """
@@ -10,6 +10,7 @@ from a plan that reads it.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ def _with_column_comments(df: DataFrame) -> DataFrame:
                        else F.col(c) for c in df.columns])
 
 
+def _same_columns(a: DataFrame, b: DataFrame) -> bool:
+    return a.dtypes == b.dtypes
+
+
 def _sql_text(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -52,10 +57,14 @@ def publish_tables(spark: SparkSession, database: str, tables: dict[str, DataFra
               f"LOCATION '{_sql_text(root)}'")
     out = {}
     for name, df in tables.items():
-        full = f"`{database}`.`{name}`"
-        # each publish gets its own folder; replacing the table entry never deletes earlier files
-        (_with_column_comments(df).write.mode("overwrite").format("parquet")
-         .option("path", f"{root}/{name}/{uuid.uuid4().hex}").saveAsTable(f"{database}.{name}"))
+        full, path, df = f"`{database}`.`{name}`", f"{root}/{name}/{uuid.uuid4().hex}", _with_column_comments(df)
+        if spark.catalog.tableExists(f"{database}.{name}") and _same_columns(spark.table(f"{database}.{name}"), df):
+            # The new files are complete before the table points to them, so readers never miss it.
+            df.write.parquet(path)
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{_sql_text(path)}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+        else:
+            df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
         note, key = TABLE_NOTES.get(name, ("", None))
         if note:
             spark.sql(f"COMMENT ON TABLE {full} IS '{_sql_text(note)}'")
@@ -63,3 +72,11 @@ def publish_tables(spark: SparkSession, database: str, tables: dict[str, DataFra
             spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('supportlake.key' = '{_sql_text(key)}')")
         out[name] = spark.table(f"{database}.{name}")
     return out
+
+
+def describe_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, row_count, columns``: one row per table, also if it is empty."""
+    rows = [df.agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count", F.array(*[F.lit(c) for c in df.columns]).alias("columns"))
+        for name, df in tables.items()]
+    return reduce(DataFrame.union, rows)

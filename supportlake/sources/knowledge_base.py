@@ -31,7 +31,7 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
 
 
 def load_documents(manifest: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(documents, manifest entries whose file is missing).
+    """(documents, all manifest entries whose file is missing).
 
     A document is a manifest entry whose path equals a landed file's path
     exactly; its content has normalised line endings and is otherwise untouched.
@@ -40,7 +40,8 @@ def load_documents(manifest: DataFrame, files: DataFrame) -> tuple[DataFrame, Da
     f = files.select("path", "content")
     docs = (entries.join(f, "path", "inner")
             .select("doc_id", "doc_title", "doc_type", normalise_newlines(F.col("content")).alias("content")))
-    missing = entries.join(f.select("path"), "path", "left_anti").select("doc_id", "doc_title", "doc_type", "path")
+    missing = (manifest.select("doc_id", "doc_title", "doc_type", "path").distinct()
+               .join(f.select("path"), "path", "left_anti").select("doc_id", "doc_title", "doc_type", "path"))
     return docs, missing
 
 

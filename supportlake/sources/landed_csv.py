@@ -32,8 +32,8 @@ DOUBLE_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
 
 
 def kind_of(path: Column) -> Column:
-    """Table kind: the first folder named orders, customers or products, however deep the file lies below it."""
-    return F.regexp_extract(path, f"/({'|'.join(KINDS)})/", 1)
+    """Table kind: the folder orders, customers or products below ``landing``, however deep the file lies in it."""
+    return F.regexp_extract(path, f"/landing/({'|'.join(KINDS)})/", 1)
 
 
 def lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,9 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
 
     Returns one row per non-blank data line with the typed columns,
     ``file_path``, ``line_no``, ``landed_at``, ``raw`` (the line without its
-    trailing CR) and ``reasons`` (sorted distinct; empty when accepted).
+    trailing CR), ``reasons`` (sorted distinct; empty when accepted) and
+    ``added``, a map of the fields whose names are not declared (of a repeated
+    name, the first).
     """
     mine = lines.where(kind_of(F.col("file_path")) == kind)
     headers = (mine.where(F.col("line_no") == 1)
@@ -108,7 +110,11 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     for name, _ in TABLE_COLUMNS[kind]:
         pos = F.coalesce(F.array_position(F.col("_header"), F.lit(name)), F.lit(0)).cast("int")
         raw_values.append(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)).alias(f"_v_{name}"))
-    data = data.select("file_path", "line_no", "landed_at", "raw", count_ok.alias("_count_ok"), *raw_values)
+    declared = F.array(F.lit(""), *[F.lit(name) for name, _ in TABLE_COLUMNS[kind]])
+    extra = F.array_except("_header", declared)
+    added = F.map_from_arrays(extra, F.transform(extra, lambda n: F.try_element_at(
+        F.col("_fields"), F.array_position(F.col("_header"), n).cast("int"))))
+    data = data.select("file_path", "line_no", "landed_at", "raw", count_ok.alias("_count_ok"), added.alias("added"), *raw_values)
     # ... then type it and collect the reasons from those columns.
     typed, problems = [], []
     for name, dtype in TABLE_COLUMNS[kind]:
@@ -121,7 +127,7 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
             problems.append(F.when(value.isNotNull() & converted.isNull(), F.lit(reason)))
     reasons = F.when(~F.col("_count_ok"), F.array(F.lit("field_count"))).otherwise(
         F.array_sort(F.array_distinct(F.filter(F.array(*problems), lambda r: r.isNotNull()))))
-    return data.select(*typed, "file_path", "line_no", "landed_at", "raw", reasons.alias("reasons"))
+    return data.select(*typed, "file_path", "line_no", "landed_at", "raw", reasons.alias("reasons"), "added")
 
 
 def load_csv(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -162,6 +168,37 @@ def header_drift(lines: DataFrame) -> DataFrame:
         (F.array_distinct(present_in_header_order) != present_in_declared_order).alias("reordered"))
 
 
+def merge_schemas(lines: DataFrame, kind: str) -> tuple[DataFrame, list[str]]:
+    """Accepted rows of ``kind`` with the columns that only some of its files have, and the names of these.
+
+    The rows have the declared columns, ``file_path``, ``line_no`` and ``added``,
+    a map by name. A name counts if any file of the kind has it, wherever the
+    file comes in the order of arrival; rows of files without it lack the entry.
+    """
+    extra = header_drift(lines).where(F.col("kind") == kind).select(F.explode("extra_columns").alias("name"))
+    names = sorted(r["name"] for r in extra.where("name <> ''").distinct().collect())
+    declared = [n for n, _ in TABLE_COLUMNS[kind]]
+    accepted = parse_lines(lines, kind).where(F.size("reasons") == 0)
+    return accepted.select(*declared, "file_path", "line_no", "added"), names
+
+
+def with_added_columns(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of ``merge_schemas`` with each added column as one of its own.
+
+    Tables don't tell upper from lower case in names: a name that differs from an
+    earlier one only in case gets a number.
+    """
+    taken, columns = {c.lower() for c in rows.columns}, []
+    for name in names:
+        own, n = name, 1
+        while own.lower() in taken:
+            n += 1
+            own = f"{name}_{n}"
+        taken.add(own.lower())
+        columns.append(F.try_element_at("added", F.lit(name)).alias(own))
+    return rows.select("*", *columns).drop("added")
+
+
 def upsert(current: DataFrame, lines: DataFrame, kind: str, key: str) -> DataFrame:
     """Merge the accepted lines of ``kind`` into ``current`` by ``key``.
 

@@ -89,16 +89,13 @@ RETURN support_customer_message(email_input, support_customer_row(email_input))
 """]
 
 
-def recent_orders_fns(limit: int) -> list[str]:
-    return [f"""
+RECENT_ORDERS_FNS = [f"""
 CREATE OR REPLACE TEMPORARY FUNCTION support_recent_lines(email_input STRING) RETURNS {LINES}
 RETURN (SELECT array_sort(collect_list(named_struct('rank', rank, 'line', line)))
         FROM {VIEWS['recent_lines']} r WHERE r.email = email_input)
 """, f"""
 CREATE OR REPLACE TEMPORARY FUNCTION support_recent_message(email_input STRING, n INT, r {LINES}) RETURNS STRING
 RETURN CASE
-    WHEN n > {limit} THEN raise_error(concat('max_orders ', cast(n AS STRING),
-                                             ' is above the registered limit of {limit}'))
     WHEN size(slice(coalesce(r, array()), 1, n)) = 0 THEN concat('No orders found for ', email_input)
     ELSE array_join(transform(slice(r, 1, n), x -> x.line), ' || ') END
 """, f"""
@@ -217,17 +214,14 @@ TABLE_FUNCTIONS = [SEARCH_PRODUCTS_FN, SEARCH_KNOWLEDGE_FN]
 
 
 def register_views(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                   product_index: DataFrame, kb_index: DataFrame,
-                   recent_limit: int = ALL_ORDERS) -> None:
+                   product_index: DataFrame, kb_index: DataFrame) -> None:
     """Register the views the functions read.
 
-    Recent orders are served from each email's order lines, ranked by the batch
-    operator. Where the largest number that calls will ask for is known,
-    ``recent_limit`` keeps only so many lines per email; asking for more then
-    raises instead of answering short.
+    Recent orders are served from each email's order lines, all of them, ranked
+    by the batch operator.
     """
     emails = orders.select(F.col("customer_email").alias("email")).where(F.col("email").isNotNull()) \
-        .distinct().withColumn("n", F.lit(recent_limit))
+        .distinct().withColumn("n", F.lit(ALL_ORDERS))
     recent = newest_orders(orders, emails).select("email", F.col("rank").cast("int").alias("rank"), "line")
     returns = orders.select("order_id", "product_id", "status", "expected_delivery").join(
         product_categories(products), "product_id", "left")
@@ -237,9 +231,9 @@ def register_views(orders: DataFrame, customers: DataFrame, products: DataFrame,
         df.createOrReplaceTempView(VIEWS[name])
 
 
-def register_functions(spark: SparkSession, recent_limit: int = ALL_ORDERS) -> None:
+def register_functions(spark: SparkSession) -> None:
     """Register the five scalar and two table functions (views must be registered first)."""
-    statements = (ORDER_STATUS_FNS + CUSTOMER_PROFILE_FNS + recent_orders_fns(recent_limit) + PRODUCT_STOCK_FNS
+    statements = (ORDER_STATUS_FNS + CUSTOMER_PROFILE_FNS + RECENT_ORDERS_FNS + PRODUCT_STOCK_FNS
                   + RETURN_FNS + TABLE_FUNCTIONS)
     for statement in statements:
         spark.sql(statement)

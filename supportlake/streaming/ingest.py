@@ -5,7 +5,7 @@ files read whole (:func:`file_lines_stream`). Each micro-batch skips lines
 that earlier batches took, parses the rest by their files' headers, and writes
 the accepted rows of each table, the rejected lines and an outcome per file to
 its own folder. A file may arrive in parts: its header is kept for the batches
-that bring the rest. A rerun with no new lines adds nothing; a replayed batch
+that bring the rest, and lines that come before their header wait for it. A rerun with no new lines adds nothing; a replayed batch
 writes nothing new.
 """
 
@@ -47,10 +47,18 @@ def table_schema(kind: str) -> str:
 
 
 def ingest_batch(lines: DataFrame, out: str, stream: str, batch_id: int) -> None:
-    """Load the lines of one batch that no earlier batch took."""
+    """Load the lines of one batch, and those that waited for a header in it, unless an earlier batch took them."""
     spark = lines.sparkSession
     taken = earlier(spark, f"{out}/lines", stream, batch_id, TAKEN_SCHEMA)
-    fresh = lines.join(taken, ["file_path", "line_no"], "left_anti").persist()
+    waiting = earlier(spark, f"{out}/waiting", stream, batch_id, LINE_SCHEMA)
+    new = lines.select(*waiting.columns).join(taken, ["file_path", "line_no"], "left_anti").persist()
+    headed_files = new.unionByName(taken.select("file_path", "line_no", F.col("header").alias("line"), F.lit(None).cast(
+        "timestamp").alias("landed_at"))).where("line_no = 1").select("file_path").distinct()
+    back = (waiting.join(headed_files, "file_path", "left_semi").join(taken, ["file_path", "line_no"], "left_anti")
+            .join(new, ["file_path", "line_no"], "left_anti"))
+    fresh = (new.join(headed_files, "file_path", "left_semi")
+             .unionByName(back.dropDuplicates(["file_path", "line_no"]))).persist()
+    write_batch(new.join(headed_files, "file_path", "left_anti"), f"{out}/waiting", stream, batch_id)
     headers = (taken.where("line_no = 1").join(fresh.select("file_path").distinct(), "file_path", "left_semi")
                .select("file_path", "line_no", F.col("header").alias("line"), F.lit(None).cast("timestamp").alias("landed_at")))
     headed = fresh.select("file_path", "line_no", "line", "landed_at").unionByName(headers)
@@ -80,7 +88,7 @@ def ingest_batch(lines: DataFrame, out: str, stream: str, batch_id: int) -> None
     # The taken lines are written last: they count as loaded only once everything else is there.
     write_batch(fresh.select("file_path", "line_no", F.when(F.col("line_no") == 1, F.col("line")).alias("header")),
                 f"{out}/lines", stream, batch_id)
-    for df in cached + [fresh]:
+    for df in [*cached, fresh, new]:
         df.unpersist()
 
 

@@ -199,15 +199,16 @@ def test_answer_calls_agree_with_the_lookup_jobs(spark, data_root):
     assert j.where(~F.col("answer").eqNullSafe(F.col("message"))).count() == 0
 
 
-def test_sql_recent_orders_refuses_more_than_its_limit(spark, data_root):
+def test_sql_recent_orders_answers_for_any_number(spark, data_root):
     folder = f"{data_root}/sf0.01"
     jobs.sql_tool_functions_job(spark, folder)
-    limit = spark.read.parquet(f"{folder}/lookup_requests.parquet").agg(F.max("max_orders")).first()[0]
-    email = spark.read.parquet(f"{folder}/shop_orders.parquet").first().customer_email
-    ok = spark.sql(f"SELECT get_recent_orders('{email}', 1) AS m").first().m
-    assert ok and " || " not in ok
-    with pytest.raises(Exception):
-        spark.sql(f"SELECT get_recent_orders('{email}', {limit + 1}) AS m").collect()
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
+    most = orders.groupBy("customer_email").count().orderBy(F.desc("count")).first()
+    requests = spark.createDataFrame([("one", most[0], 1), ("all", most[0], 2**31 - 1)], "request_id string, email string, max_orders int")
+    want = {r.request_id: r.message for r in lookups.recent_orders(requests, orders).collect()}
+    for name, email, n in requests.collect():
+        assert spark.sql(f"SELECT get_recent_orders('{email}', {n}) AS m").first().m == want[name]
+    assert want["all"].count(" || ") > 100 and " || " not in want["one"]
 
 
 def test_plans_push_filters_and_prune_columns(spark, data_root):
