@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from supportlake.functions.encoder import is_nonzero
 
 from supportlake.operators import (ann, changes, chunking, escalation, evaluation, indexes, intent, kb_sync, lookups, messages,
-                                   neighbours, privacy, quality, routing, search, summaries, tool_choice, tools)
+                                   neighbours, privacy, quality, routing, search, semantic, summaries, tool_choice, tools)
 from supportlake.session import new_run_dir
 from supportlake.sources import catalog, knowledge_base, landed_csv
 from supportlake.storage import read_latest, save_table, write_version
@@ -537,30 +537,43 @@ def search_products_in_budget_job(spark: SparkSession, base: str) -> DataFrame:
         .select("query_id", "budget_inr", "rank", "product_id", *indexes.PRODUCT_PAYLOAD, "score")
 
 
+def _semantic_vectors(spark: SparkSession, base: str, judged: DataFrame, queries: DataFrame, run: str) -> DataFrame:
+    """Vectors of all descriptions, passages and ``queries`` (``item_id, text``), learnt from ``judged`` searches."""
+    products = save_table(indexes.product_rows(_t(spark, base, "shop_products")), f"{run}/products")
+    passages = save_table(chunking.chunk_documents(documents(spark, base)), f"{run}/passages")
+    texts = products.select(F.lit("product").alias("kind"), F.col("product_id").alias("item_id"), F.col("description").alias("text")).union(
+        passages.select(F.lit("passage"), F.concat("doc_id", F.lit("#"), "position"), "chunk"))
+    model = semantic.learn_translations(semantic.relevant_pairs(judged, products, passages), texts, f"{run}/model")
+    return save_table(semantic.embed_all(texts, queries.select(F.lit("query").alias("kind"), "item_id", "text"), model), f"{run}/vectors")
+
+
+def _closest_products(vectors: DataFrame) -> DataFrame:
+    known = vectors.where("norm > 0")
+    return search.top_k(known.where("kind = 'query'").select(F.col("item_id").alias("query_id"), "vector", "norm"),
+                        known.where("kind = 'product'").select(F.col("item_id").alias("product_id"), "vector", "norm"),
+                        PRODUCT_RESULTS, "query_id", ["product_id"])
+
+
 def semantic_embed_text_job(spark: SparkSession, base: str) -> DataFrame:
-    """Word2Vec vectors for product descriptions, passages and queries; the model is saved with them."""
-    from supportlake.operators import semantic
-    products = indexes.product_rows(_t(spark, base, "shop_products"))
-    passages = chunking.chunk_documents(documents(spark, base))
-    vectors, model = semantic.embed_all(products, passages, _t(spark, base, "search_queries"))
-    run = new_run_dir(spark, "semantic_embed_text")
-    model.write().save(f"{run}/word2vec")
-    return save_table(vectors, f"{run}/vectors")
+    """Vectors by meaning for products, passages and searches; the model is saved with them."""
+    queries = _t(spark, base, "search_queries").select(F.col("query_id").alias("item_id"), F.col("query_text").alias("text"))
+    return _semantic_vectors(spark, base, _t(spark, base, "judged_searches"), queries, new_run_dir(spark, "semantic_embed_text"))
 
 
 def semantic_search_products_job(spark: SparkSession, base: str) -> DataFrame:
-    """Top five products per product search by Word2Vec cosine: matches meaning, not only shared words."""
-    from supportlake.operators import semantic
-    run = new_run_dir(spark, "semantic_search_products")
-    vectors = save_table(semantic_embed_text_job(spark, base), f"{run}/vectors")
-    product_vectors = spark.read.parquet(f"{run}/vectors")   # a second, independent reader of the same table
-    q = _t(spark, base, "search_queries")
-    wanted = q.where(q.target == "products").select(F.col("query_id").alias("item_id"))
-    queries = (vectors.where((F.col("kind") == "query") & (F.col("norm") > 0)).join(wanted, "item_id", "left_semi")
-               .select(F.col("item_id").alias("query_id"), "vector", "norm"))
-    cands = (product_vectors.where((F.col("kind") == "product") & (F.col("norm") > 0))
-             .select(F.col("item_id").alias("product_id"), "vector", "norm"))
-    best = search.top_k(queries, cands, PRODUCT_RESULTS, "query_id", ["product_id"])
+    """The five products closest in meaning to each product search, also where they share no word."""
+    queries = _t(spark, base, "search_queries").where("target = 'products'").select(
+        F.col("query_id").alias("item_id"), F.col("query_text").alias("text"))
+    vectors = _semantic_vectors(spark, base, _t(spark, base, "judged_searches"), queries, new_run_dir(spark, "semantic_search_products"))
     rows = indexes.product_rows(_t(spark, base, "shop_products")).select("product_id", *indexes.PRODUCT_PAYLOAD)
-    return best.join(rows, "product_id", "left").select("query_id", "rank", "product_id", *indexes.PRODUCT_PAYLOAD,
-                                                        "score")
+    return (_closest_products(vectors).join(rows, "product_id", "left")
+            .select("query_id", "rank", "product_id", *indexes.PRODUCT_PAYLOAD, "score"))
+
+
+def semantic_recall_eval_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many relevant products the search by meaning finds for judged searches that it has not learnt from."""
+    judged, held_out = _t(spark, base, "judged_searches"), F.substring(F.sha2("query_id", 256), 1, 1).isin("0", "1", "2")
+    asked = evaluation.judged_products(judged.where(held_out))
+    vectors = _semantic_vectors(spark, base, judged.where(~held_out), asked.select(
+        F.col("query_id").alias("item_id"), F.col("query_text").alias("text")), new_run_dir(spark, "semantic_recall_eval"))
+    return evaluation.product_recall(asked, _closest_products(vectors))

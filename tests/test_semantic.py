@@ -1,50 +1,41 @@
-"""Word2Vec text vectors: shape, mean-of-words rule and empty texts. Texts are made up for the test."""
+"""Search by meaning: learnt from judged searches, better than matching words. Small texts are made up for the test."""
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from supportlake.operators import semantic
-
-
-def test_vectors_are_mean_word_vectors(spark):
-    corpus = ["red wireless earbuds", "blue wireless headphones", "wireless earbuds for running",
-              "return window for laptops", "refund after return"] * 5
-    texts = spark.createDataFrame([(i, t) for i, t in enumerate(corpus)], "id int, text string")
-    model = semantic.train(texts, "text", vector_size=8, min_count=1)
-    words = {r.word: np.asarray(r.vector.toArray()) for r in model.getVectors().collect()}
-    probe = spark.createDataFrame([(1, "Wireless EARBUDS"), (2, None), (3, "zzz unknown")], "id int, text string")
-    out = {r.id: r for r in semantic.embed(probe, "text", model).collect()}
-    expected = (words["wireless"] + words["earbuds"]) / 2
-    assert np.allclose(np.asarray(out[1].vector), expected, atol=1e-6)
-    assert out[2].norm == 0 and out[3].norm == 0
-    meta = semantic.embed(probe, "text", model).schema["vector"].metadata
-    assert meta == {"encoder": "word2vec-8", "dimension": 8}
-
-
-def test_embed_all_covers_products_passages_and_queries(spark):
-    products = spark.createDataFrame([("P1", "wireless earbuds"), ("P2", None)], "product_id string, description string")
-    passages = spark.createDataFrame([("D1", 0, "return window for earbuds")], "doc_id string, position int, chunk string")
-    queries = spark.createDataFrame([("Q1", "earbuds")], "query_id string, query_text string")
-    vectors, _ = semantic.embed_all(products, passages, queries)
-    got = {(r.kind, r.item_id): r.norm for r in vectors.collect()}
-    assert set(got) == {("product", "P1"), ("product", "P2"), ("passage", "D1#0"), ("query", "Q1")}
-    assert got[("product", "P2")] == 0 and got[("query", "Q1")] > 0
-    assert vectors.where(F.size("vector") != semantic.VECTOR_SIZE).count() == 0
-
-
-def test_rare_words_of_a_large_vocabulary_have_vectors(spark, monkeypatch):
-    monkeypatch.setattr(semantic, "MAX_VOCABULARY", 3)
-    monkeypatch.setattr(semantic, "BUCKETS", 4)
-    corpus = ["wireless earbuds sale"] * 6 + [f"rare{i} odd{i}" for i in range(20)] * 2
-    texts = spark.createDataFrame([(i, t) for i, t in enumerate(corpus)], "id int, text string")
-    model = semantic.train(texts, "text", vector_size=8)
-    assert model.getVectors().count() <= 3 + 4
-    vectors = semantic.embed(spark.createDataFrame([("rare3 odd7",), ("wireless",), ("",)], "text string"), "text", model)
-    assert [r["norm"] > 0 for r in vectors.collect()] == [True, True, False]
-
-
-def test_vocabulary_floor_bounds_the_vocabulary(spark):
-    words = spark.createDataFrame([(["a", "a", "a", "b", "b", "c", "c", "d"],)], "_words array<string>")
-    assert semantic.vocabulary_floor(words, 1, limit=10) == 1
-    assert semantic.vocabulary_floor(words, 1, limit=2) == 3      # keeps a (3); b and c tie at 2
-    assert semantic.vocabulary_floor(words, 2, limit=3) == 2
+from supportlake.plans import jobs
+from supportlake.session import new_run_dir
+
+
+def test_words_are_translated(spark):
+    texts = spark.createDataFrame(
+        [("product", "P1", "earbuds with an adjustable stand"), ("product", "P2", "headphones with a backlit panel"),
+         ("product", "P3", "Tavix charger 20"), ("product", "P4", None), ("product", "P5", "12 34")], "kind string, item_id string, text string")
+    pairs = spark.createDataFrame(
+        [("tilts nicely", "earbuds with an adjustable stand", 1.0), ("tilts", "charger with an adjustable stand", 1.0),
+         ("glowing keys", "headphones with a backlit panel", 1.0), ("glowing", "charger with a backlit panel", 1.0)],
+        "query_text string, text string, weight double")
+    model = semantic.learn_translations(pairs, texts, new_run_dir(spark, "test-model"))
+    best = {(r["term"], r["word"]): r["p"] for r in model.likely.collect()}
+    assert best["adjustable", "tilts"] > 0.5 and ("adjustable", "glowing") not in best and best["tavix", "tavix"] == 1
+    queries = spark.createDataFrame([("query", "tilt", "it TILTS"), ("query", "brand", "a tavix"), ("query", "glow", "glowing"),
+                                     ("query", "none", None), ("query", "other", "zzz")], "kind string, item_id string, text string")
+    vectors = semantic.embed_all(texts, queries, model).cache()
+    norms = {r["item_id"]: r["norm"] for r in vectors.collect()}
+    assert len(norms) == 10 and {k for k, n in norms.items() if n == 0} == {"P4", "P5", "none", "other"}
+    found = jobs._closest_products(vectors).where("rank = 1")
+    assert {r["query_id"]: r["product_id"] for r in found.collect()} == {"tilt": "P1", "brand": "P3", "glow": "P2"}
+
+
+def test_held_out_searches_find_more_than_by_word(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    by_meaning = jobs.semantic_recall_eval_job(spark, folder).where("k = 5").cache()
+    by_word = jobs.search_recall_eval_job(spark, folder).join(by_meaning.select("query_id", "k"), ["query_id", "k"])
+    meaning, word = (r.agg(F.avg("recall")).first()[0] for r in (by_meaning, by_word))
+    assert by_meaning.count() == by_word.count() > 100 and meaning > 0.8 > 2 * word
+
+
+def test_vectors_have_one_length(spark, data_root):
+    vectors = jobs.semantic_embed_text_job(spark, f"{data_root}/sf0.001")
+    assert {r["kind"] for r in vectors.select("kind").distinct().collect()} == {"product", "passage", "query"}
+    assert [r[0] for r in vectors.select(F.size("vector")).distinct().collect()] == [semantic.DIMENSION + 1]
