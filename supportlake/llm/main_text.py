@@ -13,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|textarea|select|svg|math|iframe|object|canvas|audio|video"
+#: Elements whose content is never text of the page: those that last until their end tag, if need be to the page's end,
+#: and those that may also be empty (``<svg/>``) or lack an end tag, which then hides nothing.
+HIDDEN = "script|style|noscript|title|textarea|iframe"
+EMBEDDED = "template|select|svg|math|object|canvas|audio|video"
 #: Elements that do not break a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
-                   "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby s samp small span strike strong sub sup time tt u var wbr picture source track param embed map area "
+                   "template select svg math object canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the first kind ends where one of the second begins.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -36,7 +39,9 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 PRIOR = np.array([-1.0, 4.0, -5.0, -3.0, 2.0, 0.5, 1.0])
 ADJACENT, SIBLING = 0.5, 0.5
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?P<embedded>{EMBEDDED})(?=[\s/>])[^>]*(?:(?<=/)>|(?<!/)>.*?</(?P=embedded)\s*>)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -58,6 +63,8 @@ def _kind(tag: str, attributes: str, around: int) -> int:
     Boilerplate lasts until ``main`` opens (-2). If only a class or id names it,
     an ``article`` ends it too (-1), for layout wrappers have names like
     ``has-sidebar``; comments stay boilerplate, as each may be an ``article``.
+    An article's own classes often name its topic (``category-social``): they
+    count only if one is such a word as a whole, and none names content.
     """
     if tag == "main":
         return 1
@@ -65,6 +72,10 @@ def _kind(tag: str, attributes: str, around: int) -> int:
         return -2
     names = [(name.lower(), w.lower()) for name, *found in _NAMES.findall(attributes) for w in _WORD.findall("".join(found))] if attributes else ()
     named = [(name, w) for name, w in names if w in BOILERPLATE_WORDS]
+    if tag == "article" and named and not any(name == "role" or w in COMMENT_WORDS for name, w in named):
+        classes = {c.lower() for _, *found in _NAMES.findall(attributes) for c in "".join(found).split()}
+        if not classes & BOILERPLATE_WORDS or any(w in CONTENT_WORDS for _, w in names):
+            return 1
     if named and tag not in ("html", "body"):
         return -2 if any(name == "role" or w in COMMENT_WORDS for name, w in named) else -1
     if tag == "article":
@@ -95,17 +106,17 @@ def blocks_of(page: str) -> list[Block]:
             parts.append(page[at:token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
-        tag = token[3].lower() if token[3] else ""
+        tag = token["tag"].lower() if token["tag"] else ""
         if not tag:
             continue
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
             elif tag == "a":
-                in_link = not token[2]
+                in_link = not token["end"]
             continue
         flush()
-        if token[2]:
+        if token["end"]:
             if any(s[0] == tag for s in stack):
                 while stack.pop()[0] != tag:
                     pass
@@ -115,9 +126,9 @@ def blocks_of(page: str) -> list[Block]:
                 stack.pop()
             number += 1
             _, _, around, in_article = stack[-1]
-            kind = _kind(tag, token[4], around)
+            kind = _kind(tag, token["attributes"], around)
             stack.append((tag, number, kind, kind > 0 and (in_article or tag in ("article", "main"))))
-        heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit() and not token[2]
+        heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit() and not token["end"]
     parts.append(page[at:])
     flush()
     return blocks

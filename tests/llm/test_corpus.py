@@ -218,6 +218,31 @@ def test_article_in_a_wrapper_named_like_boilerplate():
     assert extract_main_text(page, PRIOR) == "The first paragraph tells the story.\nThe second one ends it."
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post category-social"><p>{}</p><p>{}</p></article>',
+    '<article><p>{}</p><svg width="1"/><p>{}</p></article>',
+    '<article><p>{}</p><video-player></video-player><p>{}</p></article>',
+    '<article><p>{}</p><object data="a.pdf"><p>{}</p></article>',
+    '<article><p><picture><source srcset="a"><img src="b"></picture>{}</p><p>{}</p></article>',
+    '<article><p>{}</p><svg><text>Drawn words stay out of it.</text></svg><p>{}</p></article>',
+    '<article class="ad"><p>Buy this now, it is cheap.</p></article><main><p>{}</p><p>{}</p></main>',
+])
+def test_articles_keep_their_text(page):
+    # Made-up pages with mark-up that is easily taken for the start of something hidden.
+    first, second = "The story begins with a long walk.", "It ends with a cup of tea."
+    around = "<body><nav><a href=/>Home</a></nav>{}<aside class=related><p>Read these other stories as well.</p></aside></body>"
+    assert extract_main_text(around.format(page.format(first, second)), PRIOR) == f"{first}\n{second}"
+
+
+def test_pictures_do_not_part_a_paragraph(spark):
+    page = "<article><p>Before <picture><source srcset=a><img src=b></picture>and after it.</p></article>"
+    assert extract_main_text(page, PRIOR) == "Before and after it."
+    long = "<article>" + "<p>A sentence of a very long page.</p>" * 20_000 + "</article>"
+    pages = spark.createDataFrame([(1, "u", long)], "page_id long, url string, html string")
+    assert main_texts(pages, PRIOR).first()["text"].count("\n") == 19_999
+    assert main_texts(pages.limit(0), train_block_weights(pages.limit(0))).count() == 0
+
+
 def cut_price(side, costs, edges):
     return (sum(abs(c) for c, s in zip(costs, side, strict=True) if (c > 0) != s)
             + sum(w for a, b, w in edges if side[a] != side[b]))
