@@ -15,7 +15,6 @@ GRAM = 4
 SLOTS = 1 << 16
 SMOOTHING = 0.1
 STEPS = 30
-LEAST_SHARE = 0.02
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 
@@ -52,28 +51,22 @@ class LanguageModel:
         """Main language, its share, and all languages found with their shares.
 
         Expectation-maximisation estimates the shares of the languages in the
-        text's n-grams. Languages with a negligible share go at once. Of the rest,
-        the one with the least share is dropped for as long as that costs less
-        likelihood than the penalty on one more free parameter (half the logarithm
-        of the number of n-grams).
+        text's n-grams. The one with the least share is dropped for as long as that
+        costs less likelihood than the penalty on one more free parameter (half the
+        logarithm of the number of n-grams).
         """
         if not self.languages or text is None or not _LETTER.search(text):
             return UNKNOWN, 0.0, [], []
         likely = self.likelihoods[gram_slots(text)]
-        shares = _shares(likely)
-        chosen = np.flatnonzero(shares >= min(LEAST_SHARE, shares.max()))
-        if len(chosen) > 1:
-            shares = _shares(likely[:, chosen])
-            fit, penalty = _fit(likely[:, chosen], shares), 0.5 * np.log(len(likely))
-            while len(chosen) > 1:
-                rest = np.delete(chosen, int(np.argmin(shares)))
-                fewer = _shares(likely[:, rest])
-                lower = _fit(likely[:, rest], fewer)
-                if fit - lower > penalty:
-                    break
-                chosen, shares, fit = rest, fewer, lower
-        else:
-            shares = np.ones(1)
+        chosen, shares = np.arange(len(self.languages)), _shares(likely)
+        fit, penalty = _fit(likely, shares), 0.5 * np.log(len(likely))
+        while len(chosen) > 1:
+            rest = np.delete(chosen, int(np.argmin(shares)))
+            fewer = _shares(likely[:, rest])
+            lower = _fit(likely[:, rest], fewer)
+            if fit - lower > penalty:
+                break
+            chosen, shares, fit = rest, fewer, lower
         order = sorted(range(len(chosen)), key=lambda i: (-shares[i], self.languages[chosen[i]]))
         names, found = [self.languages[chosen[i]] for i in order], [min(1.0, float(shares[i])) for i in order]
         return names[0], found[0], names, found
@@ -97,18 +90,19 @@ def _fit(likely: np.ndarray, shares: np.ndarray) -> float:
 def train_language_model(labelled: DataFrame, per_language: int = 5_000) -> LanguageModel:
     """Learn a model from ``lang, text``; rows without either are left out.
 
-    At most about ``per_language`` texts of each language are read, chosen by a
-    hash of the text: enough for stable n-gram counts, and a bound on the work.
+    At most about ``per_language`` different texts of each language count, chosen by
+    a hash of the text: enough for stable n-gram counts, and a bound on the work.
+    Copies count once, so a language with few different texts keeps them all.
     The model has a row per slot and language, so its size is fixed.
     """
     rows = labelled.select("lang", "text").where("lang is not null and text is not null")
-    known = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    known = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not known:
         return LanguageModel((), np.zeros((SLOTS, 0), np.float32))
     share = F.lit(0.0)
     for lang, n in known.items():
         share = F.when(F.col("lang") == lang, min(1.0, per_language / n)).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     counts = (chosen.mapInArrow(_count_batches, "lang string, slot int, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
     languages = tuple(sorted(set(counts["lang"])))

@@ -68,14 +68,18 @@ def _answer(part: pa.Table) -> pa.Table:
         pc.is_valid(part["block"]))
 
 
-def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _scorer(least_seen: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda block, answers: _score(block, answers, least_seen)
+
+
+def _score(block: pa.Table, answers: pa.Table, least_seen: int) -> pa.Table:
     """Score the texts of a block, whose distinct n-grams in ascending order have the counts in ``answers``."""
     words, before, pairs, sizes = _word_pairs(block["text"])
     keys = np.unique(np.concatenate([words, before, pairs, [_ALL_WORDS]]))
     totals = pc.list_flatten(answers.sort_by("part")["totals"]).to_numpy()
     seen, known, context, everything = (
         totals[np.searchsorted(keys, k)] for k in (pairs, words, before, np.array([_ALL_WORDS])))
-    share = np.where(seen >= LEAST_SEEN, seen / np.maximum(context, 1),
+    share = np.where(seen >= least_seen, seen / np.maximum(context, 1),
                      BACKOFF * np.maximum(known, 1) / np.maximum(everything, 1))
     sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), np.log(share), len(sizes))
     score = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
@@ -87,7 +91,8 @@ def score_texts(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
 
     The model is counted over all of ``corpus`` (by default ``docs`` itself). A
     word scores the share of its predecessor's followers that it makes up. A
-    pair seen fewer than ``LEAST_SEEN`` times says nothing about other texts:
+    pair that is not in ``corpus`` backs off, and so does one seen fewer than
+    ``LEAST_SEEN`` times if ``corpus`` is ``docs`` itself, as it may be the text's own:
     its word scores ``BACKOFF`` times its own share of all words, an unknown word
     as if seen once. A null text, or one without words, has 0 words and a null
     score. Repeated rows are scored (and counted) each; other columns are ignored.
@@ -117,4 +122,4 @@ def score_texts(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals array<long>")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (texts.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(_score, f"doc_id {kind}, n_words long, score double"))
+            .applyInArrow(_scorer(LEAST_SEEN if own else 1), f"doc_id {kind}, n_words long, score double"))

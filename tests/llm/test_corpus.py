@@ -117,6 +117,27 @@ def test_languages(spark):
     assert identify_languages(docs.limit(1), nothing).first()["lang_pred"] == "und"
 
 
+def test_a_short_passage_in_another_language_counts(spark):
+    # Made-up sentences from a few frequent words of each language.
+    draw = random.Random(5)
+    common = {"en": "the and of that with this from have which would".split(),
+              "de": "der und nicht eine durch werden auch über nach wird".split()}
+
+    def say(lang, n):
+        return " ".join(draw.choice(common[lang]) for _ in range(n))
+
+    rows = [(say(lang, 60), lang) for lang in common for _ in range(300)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify_languages(documents(spark, [say("en", 2000) + " " + say("de", 20)]), model).first()
+    assert found["lang_pred"] == "en" and found["langs"] == ["en", "de"] and 0 < found["shares"][1] < 0.02
+
+
+def test_a_language_with_few_different_texts_is_learnt(spark):
+    rows = [(f"text number {i}", "en") for i in range(300)] + [("immer der gleiche Text", "de")] * 300
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert model.languages == ("de", "en")
+
+
 def test_unlabelled_documents_are_kept(spark):
     docs = documents(spark, ["some text", None, "", "12 - 34!", "ein Text"]).withColumn("lang", F.lit(None).cast("string"))
     kept = keep_known_languages(docs, train_language_model(docs))
@@ -326,14 +347,14 @@ def test_url_verdicts(spark):
     assert (found[4]["host"], found[4]["path"]) == ("", "")
 
 
-def brute_scores(texts, corpus):
+def brute_scores(texts, corpus, least_seen):
     """``n_words, score`` of each text, word by word, from counts over ``corpus``."""
     counted = [(t or "").lower().split() for t in corpus]
     single = Counter(w for t in counted for w in t)
     pairs = Counter(p for t in counted for p in zip([None, *t], t, strict=False))
     context = single + Counter(None for t in counted if t)
     for own in ((t or "").lower().split() for t in texts):
-        logs = [math.log(pairs[p] / context[p[0]] if pairs[p] > 1 else BACKOFF * max(single[p[1]], 1) / sum(single.values()))
+        logs = [math.log(pairs[p] / context[p[0]] if pairs[p] >= least_seen else BACKOFF * max(single[p[1]], 1) / sum(single.values()))
                 for p in zip([None, *own], own, strict=False)]
         yield len(own), pytest.approx(np.mean(logs)) if own else None
 
@@ -344,7 +365,7 @@ def test_language_model_matches_brute_force(spark, monkeypatch, block_chars):
     texts = ["a b a b c", "A b d", "", None, "x", "b c", "b c", " ".join(words(3, 60))]
     other = ["a b", "c c c a b", None, " ".join(words(3, 40)), "b z"]
     docs, corpus = documents(spark, texts), documents(spark, other)
-    for found, want in ((score_texts(docs), brute_scores(texts, texts)), (score_texts(docs, corpus), brute_scores(texts, other))):
+    for found, want in ((score_texts(docs), brute_scores(texts, texts, 2)), (score_texts(docs, corpus), brute_scores(texts, other, 1))):
         assert [(r["n_words"], r["score"]) for r in sorted(found.collect())] == list(want)
     assert score_texts(docs.limit(0)).count() == 0
     assert score_texts(documents(spark, ["a b"]), docs.limit(0)).count() == 1
