@@ -11,7 +11,7 @@ number of lines; the only shuffle joins each line to its file's header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,14 +39,20 @@ def kind_of(path: Column) -> Column:
 def lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Physical lines of the CSV files below ``folder`` as ``(file_path, line_no, line, landed_at)``.
 
-    Each file is read whole (one row per file), so line numbers are exact;
+    Large files are read in several pieces, each by a task of its own. A line's
+    number is its place in the piece plus the lines of all pieces before it.
     ``landed_at`` is the file's modification time.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"), "value"))
-    return explode_lines(files)
+    rows = (spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("piece"),
+                    F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("line")))
+    before = Window.partitionBy("file_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("file_path", "piece").agg(F.count("*").alias("n"))
+              .select("file_path", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    in_piece = F.row_number().over(Window.partitionBy("file_path", "piece").orderBy("read"))
+    return (rows.withColumn("read", F.monotonically_increasing_id()).withColumn("place", in_piece)
+            .join(starts, ["file_path", "piece"])
+            .select("file_path", (F.col("start") + F.col("place")).cast("int").alias("line_no"), "line", "landed_at"))
 
 
 def explode_lines(files: DataFrame) -> DataFrame:

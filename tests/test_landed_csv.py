@@ -142,3 +142,18 @@ def test_lines_and_documents_from_real_files(spark, scratch):
     assert docs.first().content == "# FAQ\n\nReturns take 10 days.\n"
     assert [r.doc_id for r in missing.collect()] == ["KB-2"]
     assert files.first().size_bytes == len("# FAQ\r\n\r\nReturns take 10 days.\r".encode("utf-8"))
+
+
+def test_lines_of_a_file_read_in_pieces(spark, scratch):
+    want = [f"{i},{'x' * (i % 50)}" + "\r" * (i % 2) for i in range(4000)]
+    _write_csv(f"{scratch}/landing/orders", "large.csv", want)
+    _write_csv(f"{scratch}/landing/orders", "small.csv", ["a", "", "b"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = landed_csv.lines_from_files(spark, f"{scratch}/landing").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    large = sorted((r.line_no, r.line) for r in lines if r.file_path.endswith("large.csv"))
+    assert large == list(enumerate(want, 1))
+    assert sorted((r.line_no, r.line) for r in lines if r.file_path.endswith("small.csv")) == [(1, "a"), (2, ""), (3, "b")]
