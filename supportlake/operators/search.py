@@ -25,10 +25,6 @@ from pyspark.sql import types as T
 
 from supportlake.functions.encoder import HASHED_ENCODER, TextEncoder, is_nonzero, norm_of
 
-# Queries are broadcast (candidates scored where they lie, no candidate shuffle) when at
-# most this many rows and bytes of query vectors; otherwise both sides are blocked.
-BROADCAST_QUERY_ROWS = 4096
-BROADCAST_QUERY_BYTES = 64 << 20
 MAX_QUERY_BLOCK = 2048
 MAX_CAND_BLOCK = 4096
 MIN_BLOCK = 256
@@ -69,10 +65,6 @@ def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_key
                               + [T.StructField("score", T.DoubleType())])
         return spark.createDataFrame([], schema)
     out_schema = block_schema(queries, cands, query_key, cand_keys)
-    if nq <= BROADCAST_QUERY_ROWS:
-        small = _broadcast_top_k(queries, cands, k, query_key, cand_keys, out_schema, exclude_self, cap)
-        if small is not None:
-            return small
     n_qb = _block_count(nq, parallelism, MAX_QUERY_BLOCK)
     n_cb = _block_count(nc, parallelism, MAX_CAND_BLOCK)
     qcols = [query_key, "vector", "norm"] + ([cap[0]] if cap else [])
@@ -89,47 +81,6 @@ def top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_key
     return merge_top_k(partial, k, query_key, cand_keys)
 
 
-def _broadcast_top_k(queries: DataFrame, cands: DataFrame, k: int, query_key: str, cand_keys: list[str],
-                     out_schema: T.StructType, exclude_self: bool, cap) -> DataFrame | None:
-    """Top-k with the (size-checked) query side broadcast; None if it is too large after all."""
-    qcols = [query_key, "vector", "norm"] + ([cap[0]] if cap else [])
-    qpdf = queries.select(*qcols).limit(BROADCAST_QUERY_ROWS + 1).toPandas()
-    if len(qpdf) > BROADCAST_QUERY_ROWS:
-        return None
-    width = len(qpdf["vector"].iloc[0]) if len(qpdf) else 0
-    if len(qpdf) * max(width, 1) * 8 > BROADCAST_QUERY_BYTES:
-        return None
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(qpdf)
-    score_block = block_scorer(k, query_key, cand_keys, out_schema, exclude_self, cap)
-    ccols = [*cand_keys, "vector", "norm"] + ([cap[1]] if cap else [])
-    order_cols = [query_key, "score"] + cand_keys
-    ascending = [True, False] + [True] * len(cand_keys)
-
-    def keep_best(frames: list) -> pd.DataFrame:
-        merged = pd.concat(frames, ignore_index=True)
-        merged = merged.sort_values(order_cols, ascending=ascending, kind="mergesort")
-        return merged.groupby(query_key, sort=False).head(k)
-
-    def per_partition(batches):
-        qdf = shared.value
-        best = []
-        held = 0
-        for cdf in batches:
-            if qdf.empty or cdf.empty:
-                continue
-            part = score_block(qdf, cdf.reset_index(drop=True))
-            best.append(part)
-            held += len(part)
-            if held > 4 * k * len(qdf):
-                best = [keep_best(best)]
-                held = len(best[0])
-        yield keep_best(best) if best else empty_frame(out_schema)
-
-    partial = cands.select(*ccols).mapInPandas(per_partition, schema=out_schema)
-    return merge_top_k(partial, k, query_key, cand_keys)
-
-
 def merge_top_k(partial: DataFrame, k: int, query_key: str, cand_keys: list[str]) -> DataFrame:
     """Rank per-block candidates per query (score descending, ties by key) and keep k."""
     order = [F.col("score").desc()] + [F.col(ck).asc() for ck in cand_keys]

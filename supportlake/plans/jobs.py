@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.encoder import is_nonzero
 
-from supportlake.operators import (ann, changes, chunking, escalation, evaluation, indexes, intent, kb_sync, lookups, messages,
+from supportlake.operators import (ann, changes, chunking, escalation, evaluation, identities, indexes, intent, kb_sync, lookups, messages,
                                    neighbours, privacy, quality, routing, search, semantic, summaries, tool_choice, tools)
 from supportlake.session import new_run_dir
 from supportlake.sources import catalog, knowledge_base, landed_csv
@@ -404,6 +404,15 @@ def mask_personal_data_job(spark: SparkSession, base: str) -> DataFrame:
     return privacy.mask_messages(_t(spark, base, "support_messages"))
 
 
+def common_questions_job(spark: SparkSession, base: str) -> DataFrame:
+    return messages.common_questions(_t(spark, base, "support_messages"), build_kb_index_job(spark, base))
+
+
+def unify_customers_job(spark: SparkSession, base: str) -> DataFrame:
+    return identities.unify_customers(_t(spark, base, "shop_customers"), _t(spark, base, "shop_orders"),
+                                      new_run_dir(spark, "unify_customers"))
+
+
 def complaints_by_product_job(spark: SparkSession, base: str) -> DataFrame:
     return summaries.complaints_by_product(_t(spark, base, "support_messages"), _t(spark, base, "shop_orders"))
 

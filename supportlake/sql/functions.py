@@ -62,7 +62,7 @@ RETURN CASE WHEN r IS NULL OR r.status IS NULL
                 ' | Ship to: ', coalesce(r.shipping_address_city, 'N/A'),
                 ' | Amount: INR ', cast(r.total_amount_inr AS STRING)) END
 """, """
-CREATE OR REPLACE TEMPORARY FUNCTION get_order_status(order_id_input STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION get_order_status(order_id_input STRING COMMENT 'The order ID, exactly as stored, such as ORD-1000150') RETURNS STRING
 COMMENT 'Status of one order: product, status, expected delivery, tracking, city and amount.'
 RETURN support_order_message(order_id_input, support_order_row(order_id_input))
 """]
@@ -83,7 +83,7 @@ RETURN CASE WHEN r IS NULL OR r.full_name IS NULL THEN concat('No customer found
                 ' | Lifetime value: INR ', cast(r.lifetime_value_inr AS STRING),
                 ' | Member since: ', cast(r.signup_date AS STRING)) END
 """, """
-CREATE OR REPLACE TEMPORARY FUNCTION get_customer_profile(email_input STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION get_customer_profile(email_input STRING COMMENT 'The customer email, exactly as stored') RETURNS STRING
 COMMENT 'Profile of the customer with this exact email: name, tier, city, stored order count, value, signup.'
 RETURN support_customer_message(email_input, support_customer_row(email_input))
 """]
@@ -99,7 +99,7 @@ RETURN CASE
     WHEN size(slice(coalesce(r, array()), 1, n)) = 0 THEN concat('No orders found for ', email_input)
     ELSE array_join(transform(slice(r, 1, n), x -> x.line), ' || ') END
 """, f"""
-CREATE OR REPLACE TEMPORARY FUNCTION get_recent_orders(email_input STRING, max_orders INT) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION get_recent_orders(email_input STRING COMMENT 'The customer email, exactly as stored', max_orders INT COMMENT 'How many of the newest orders to list') RETURNS STRING
 COMMENT 'The newest max_orders orders of a customer email , newest first, joined by double pipes.'
 RETURN support_recent_message(email_input, greatest(coalesce(max_orders, 0), 0), support_recent_lines(email_input))
 """]
@@ -124,7 +124,7 @@ RETURN CASE
     ELSE concat(r.product_name, ' is IN STOCK (', cast(r.stock_qty AS STRING), ' units available). Price: INR ',
                 cast(r.price_inr AS STRING), '. Rating: ', cast(r.rating AS STRING), '/5') END
 """, """
-CREATE OR REPLACE TEMPORARY FUNCTION check_product_stock(product_id_input STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION check_product_stock(product_id_input STRING COMMENT 'The product ID, exactly as stored, such as PROD-1001') RETURNS STRING
 COMMENT 'Stock level of one product (out of stock, low, in stock) with price and rating.'
 RETURN support_stock_message(product_id_input, support_product_row(product_id_input))
 """]
@@ -155,7 +155,7 @@ RETURN CASE
     ELSE concat('NOT ELIGIBLE for return. Order delivered on ', r.expected_delivery,
                 '. Return window has expired.') END
 """, """
-CREATE OR REPLACE TEMPORARY FUNCTION check_return_eligibility(order_id_input STRING, as_of DATE) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION check_return_eligibility(order_id_input STRING COMMENT 'The order ID, exactly as stored, such as ORD-1000150', as_of DATE COMMENT 'The day on which the return is asked for') RETURNS STRING
 COMMENT 'Whether a delivered order can still be returned on as_of: 15 days for laptops and tablets, else 10.'
 RETURN support_return_message(order_id_input, as_of, support_return_row(order_id_input))
 """]
@@ -177,7 +177,7 @@ def _score_sql(qv: str) -> str:
 
 
 SEARCH_PRODUCTS_FN = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION search_products(query STRING)
+CREATE OR REPLACE TEMPORARY FUNCTION search_products(query STRING COMMENT 'What to look for, in plain words')
 RETURNS TABLE (rank INT, product_id STRING, product_name STRING, price_inr DECIMAL(12,2), rating DOUBLE,
                score DOUBLE)
 COMMENT 'The five products whose descriptions are most similar to the query text.'
@@ -194,7 +194,7 @@ RETURN
 """
 
 SEARCH_KNOWLEDGE_FN = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION search_knowledge_base(query STRING)
+CREATE OR REPLACE TEMPORARY FUNCTION search_knowledge_base(query STRING COMMENT 'What to look for, in plain words')
 RETURNS TABLE (rank INT, doc_id STRING, position INT, doc_title STRING, doc_type STRING, chunk STRING,
                score DOUBLE)
 COMMENT 'The three knowledge-base passages most similar to the query text.'

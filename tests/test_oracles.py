@@ -19,11 +19,3 @@ def test_matches_reference_sql(spark, data_root, name, tables):
     folder = f"{data_root}/{tables}"
     result = JOBS[name](spark, folder)
     assert_same(result, folder, oracles.load(name))
-
-
-@pytest.mark.parametrize("name", ["search_products", "search_products_in_budget", "knn_embeddings"])
-def test_blocked_search_matches_reference_sql(spark, data_root, monkeypatch, name):
-    from supportlake.operators import search
-    monkeypatch.setattr(search, "BROADCAST_QUERY_ROWS", 0)   # force the blocked (both sides shuffled) path
-    folder = f"{data_root}/sf0.01"
-    assert_same(JOBS[name](spark, folder), folder, oracles.load(name))

@@ -6,11 +6,15 @@ All rows, names and messages are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from supportlake.operators import ann, changes, evaluation, privacy, tools
+from supportlake.operators import ann, changes, evaluation, identities, indexes, messages, privacy, tools
 from supportlake.operators.chunking import chunk_documents
+from supportlake.functions.encoder import encode_text
 from supportlake.plans import jobs
+from supportlake.session import new_run_dir
 from supportlake.schemas import PRODUCT_COLUMNS, struct_of
 from supportlake.sources import knowledge_base, landed_csv
 from supportlake.streaming import ingest
@@ -152,3 +156,60 @@ def test_recall_counts_relevant_products(spark):
         ("none", 1, 1, 0), ("none", 3, 1, 0), ("none", 5, 1, 0), ("q", 1, 2, 0), ("q", 3, 2, 1), ("q", 5, 2, 2)]
     means = {r["k"]: r["recall"] for r in evaluation.mean_recall(recall).collect()}
     assert means == {1: 0, 3: 0.25, 5: 0.5}
+
+
+def test_common_questions(spark):
+    docs = spark.createDataFrame([("KB-1", "Returns", "faq", "## Returns\nhow to return an order"), ("KB-2", "Warranty", None, "water damage")],
+                                 "doc_id string, doc_title string, doc_type string, content string")
+    rows = [("a", "Return order ORD-12!", "x@y.in"), ("a", "Return order ORD-12!", "x@y.in"), ("b", "return  ORDER ord 7, I am q@r.in", "x@y.in"),
+            ("c", "return order", None), ("d", "PROD-123 ?", "z@y.in"), ("e", None, None), ("f", "return order i am", "z@y.in")]
+    sent = spark.createDataFrame(rows, "request_id string, text string, customer_email string")
+    found = {r["question"]: r for r in messages.common_questions(sent, indexes.build_kb_index(chunk_documents(docs))).collect()}
+    assert {q: (r["messages"], r["customers"], r["doc_id"]) for q, r in found.items()} == {
+        "return order": (2, 1, "KB-1"), "return order i am": (2, 2, "KB-1")}
+
+
+def test_accounts_linked_by_any_chain_are_one_customer(spark):
+    chain = [(f"C{i:02}", f" M{i // 2}@x.in ") for i in range(1, 41)] + [(f"C{i:02}", f"m{(i + 1) // 2}@X.IN") for i in range(1, 41)]
+    customers = spark.createDataFrame([*chain, ("D1", "  "), ("D2", ""), ("E1", "e@x.in"), ("E1", "f@x.in")], "customer_id string, email string")
+    orders = spark.createDataFrame([("O1", "M7@x.in"), ("O1", "m8@x.in"), ("O2", "e@x.in "), ("O3", "nobody@x.in"), ("O4", " ")],
+                                   "order_id string, customer_email string")
+    found = {r["customer_key"]: r for r in identities.unify_customers(customers, orders, new_run_dir(spark, "test-accounts")).collect()}
+    assert {k: (len(r["customer_ids"]), len(r["emails"]), r["orders"]) for k, r in found.items()} == {
+        "C01": (40, 21, 1), "D1": (1, 0, 0), "D2": (1, 0, 0), "E1": (1, 2, 1)}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_every_account_and_email_has_one_customer(spark, data_root, tables):
+    found = jobs.unify_customers_job(spark, f"{data_root}/{tables}").collect()
+    stored = spark.read.parquet(f"{data_root}/{tables}/shop_customers.parquet").select("customer_id", "email").collect()
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for customer_id, email in stored:
+        if email.strip():
+            parent[root(("email", email.strip().lower()))] = root(("id", customer_id))
+    groups = {}
+    for customer_id, email in stored:
+        groups.setdefault(root(("id", customer_id)), set()).add(customer_id)
+    assert sorted(r["customer_ids"] for r in found) == sorted(map(sorted, groups.values()))
+    emails = [e for r in found for e in r["emails"]]
+    assert len(emails) == len(set(emails)) == len({r["email"].strip().lower() for r in stored} - {""})
+
+
+def test_knowledge_search_matches_brute_force(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    passages = [(r["doc_id"], r["position"], encode_text(r["chunk"]).astype(float)) for r in jobs.chunk_kb_documents_job(spark, base).collect()]
+    queries = spark.read.parquet(f"{base}/search_queries.parquet").where("target = 'knowledge'").collect()
+    want = set()
+    for q in queries:
+        v = encode_text(q["query_text"]).astype(float)
+        if v.any():
+            scored = sorted((-round(v @ p / np.linalg.norm(v) / np.linalg.norm(p), 6), d, n) for d, n, p in passages if p.any())
+            want |= {(q["query_id"], rank, d, n) for rank, (_, d, n) in enumerate(scored[:3], 1)}
+    found = {(r["query_id"], r["rank"], r["doc_id"], r["position"]) for r in jobs.search_knowledge_job(spark, base).collect()}
+    assert found == want and found
