@@ -1,7 +1,9 @@
 """Landed files and replayed streams: every line is loaded once, rejected or blank. All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from supportlake import storage
 from supportlake.functions.json_args import is_object, parsed, string_arg
 from supportlake.operators import routing
 from supportlake.sources import landed_csv
@@ -60,3 +62,15 @@ def test_routing_of_profiles_double_questions_and_frustration(spark):
         tools.setdefault(r.request_id, []).append(r.tool)
     assert tools == {"0": ["get_customer_profile"], "1": ["get_order_status", "check_return_eligibility"],
                      "2": ["escalate_to_human"], "3": ["escalate_to_human"]}
+
+
+def test_a_batch_that_stopped_before_its_commit_loads_nothing(spark, scratch, monkeypatch):
+    rows = [("/landing/customers/c.csv", 1, "customer_id,email", None), ("/landing/customers/c.csv", 2, "C1,a@x.in", None)]
+    spark.createDataFrame(rows, ingest.LINE_SCHEMA).write.parquet(f"{scratch}/lines")
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "write_marker", None)             # stops after every table is written
+        with pytest.raises(Exception):
+            ingest.run_ingest(ingest.line_table_stream(spark, f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/one")
+    assert ingest.loaded_table(spark, f"{scratch}/out", "customers").isEmpty()
+    ingest.run_ingest(ingest.line_table_stream(spark, f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/two")
+    assert [r.customer_id for r in ingest.loaded_table(spark, f"{scratch}/out", "customers").collect()] == ["C1"]

@@ -85,7 +85,7 @@ def test_tool_call_answers(spark):
     assert out[("r8", 0)].error == "null_args" and out[("r8", 0)].answer is None
 
 
-def test_answer_stream_equals_batch_across_runs_and_replays(spark, scratch):
+def test_answer_stream_equals_batch_across_runs_and_replays(spark, scratch, monkeypatch):
     orders, customers, products = _shop(spark)
     rows = _calls()
     pidx = indexes.build_product_index(products)
@@ -94,10 +94,15 @@ def test_answer_stream_equals_batch_across_runs_and_replays(spark, scratch):
     _write_parts(spark, rows, call_streams.CALL_SCHEMA, src, [[0, 1, 2], [3, 4]])
     call_streams.run_answers(spark, f"{src}/*/*.parquet", out, ck, orders, customers, products, pidx, kidx, 1)
     _write_parts(spark, rows, call_streams.CALL_SCHEMA, src, [[5, 6, 7, 8, 9, 0]], first=100)
-    streamed = call_streams.run_answers(spark, f"{src}/*/*.parquet", out, ck, orders, customers, products, pidx, kidx, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(call_streams, "read_batches", None)        # a batch does not read earlier answers
+        streamed = call_streams.run_answers(spark, f"{src}/*/*.parquet", out, ck, orders, customers, products, pidx, kidx, 1)
     batch = tools.answer_calls(spark.createDataFrame(rows, call_streams.CALL_SCHEMA), orders, customers, products,
                                pidx, kidx)
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    want = sorted(map(tuple, batch.collect()))
+    assert sorted(map(tuple, streamed.collect())) == want
+    anew = call_streams.run_answers(spark, f"{src}/*/*.parquet", out, f"{scratch}/ck2", orders, customers, products, pidx, kidx)
+    assert sorted(map(tuple, anew.collect())) == want            # a lost checkpoint answers nothing twice
 
 
 def test_ticket_outbox_once_per_escalation(spark, scratch):
