@@ -13,6 +13,8 @@ hash-partitioned on the same key, so Spark shuffles each side once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,15 @@ def _matched(table: DataFrame, reqs: DataFrame, key: str, order: list[str],
     return least_row_per_key(cand, [key], order).withColumn("_hit", F.lit(True))
 
 
+def rows_asked_for(table: DataFrame, key: str, *wanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is in one of ``wanted``, each of one column.
+
+    They are checkpointed, so that several questions about the same key read the table once.
+    """
+    keys = reduce(DataFrame.union, wanted).toDF(key).distinct()
+    return table.join(keys, key, "left_semi").checkpoint()
+
+
 def order_status(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Order status answers: product, status, delivery date, tracking, city and amount."""
     reqs = _requests(requests, "order_id")
@@ -231,28 +242,28 @@ LOOKUP_QUESTIONS = ["order_status", "customer_profile", "recent_orders", "produc
 
 def answer_lookup_requests(requests: DataFrame, orders: DataFrame, customers: DataFrame,
                            products: DataFrame) -> DataFrame:
-    """Answer a mixed table of keyed questions: one row per request, whatever the question."""
-    reqs = requests.dropDuplicates(["request_id"])
+    """Answer a mixed table of keyed questions: one row per request, whatever the question.
+
+    Repeated requests are copies. Orders are read once by their ids and once by
+    email, products once.
+    """
     q = F.col("question")
 
+    def of(name: str) -> DataFrame:
+        return requests.where(q == name)
+
     def tagged(df: DataFrame, name: str, found: Column) -> DataFrame:
         return df.select("request_id", F.lit(name).alias("question"), found.alias("found"), "message")
 
-    parts = [
-        tagged(order_status(reqs.where(q == "order_status"), orders), "order_status", F.col("found")),
-        tagged(customer_profile(reqs.where(q == "customer_profile"), customers), "customer_profile",
-               F.col("found")),
-        tagged(recent_orders(reqs.where(q == "recent_orders"), orders), "recent_orders",
-               F.col("n_orders") > 0),
-        tagged(product_stock(reqs.where(q == "product_stock"), products), "product_stock",
-               F.col("found")),
-        tagged(return_eligibility(reqs.where(q == "return_eligibility"), orders, products),
-               "return_eligibility", F.col("verdict") != "not_found"),
-        reqs.where(q.isNull() | ~q.isin(*LOOKUP_QUESTIONS))
-        .select("request_id", "question", F.lit(False).alias("found"),
-                F.lit(None).cast("string").alias("message")),
-    ]
-    answers = parts[0]
-    for p in parts[1:]:
-        answers = answers.unionByName(p)
-    return answers
+    known = rows_asked_for(orders, "order_id", requests.where(q.isin("order_status", "return_eligibility")).select("order_id"))
+    stock = rows_asked_for(products, "product_id", of("product_stock").select("product_id"), known.select("product_id"))
+    return reduce(DataFrame.unionByName, [
+        tagged(order_status(of("order_status"), known), "order_status", F.col("found")),
+        tagged(customer_profile(of("customer_profile"), customers), "customer_profile", F.col("found")),
+        tagged(recent_orders(of("recent_orders"), orders), "recent_orders", F.col("n_orders") > 0),
+        tagged(product_stock(of("product_stock"), stock), "product_stock", F.col("found")),
+        tagged(return_eligibility(of("return_eligibility"), known, stock), "return_eligibility",
+               F.col("verdict") != "not_found"),
+        requests.where(q.isNull() | ~q.isin(*LOOKUP_QUESTIONS)).dropDuplicates(["request_id"])
+        .select("request_id", "question", F.lit(False).alias("found"), F.lit(None).cast("string").alias("message")),
+    ])
