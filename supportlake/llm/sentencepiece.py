@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 MARKER = "▁"
 LONG = 100
 _CHUNK = regex.compile(f"{MARKER}*[^{MARKER}\n]+|{MARKER}+|\n")
-_CACHE = 1_000_000
+# Words are kept up to this many characters, each word counting for some more than it has.
+_CACHE, _WORD = 60_000_000, 50
 _CODES = 0x110000
 _NEVER = np.int64(1) << 62
 
@@ -186,7 +187,7 @@ def _marked(text: str) -> str:
 
 
 class Encoder:
-    """Encodes texts, keeping the segmentation of words it has met (up to a fixed number)."""
+    """Encodes texts, keeping the segmentation of words it has met (up to a fixed size)."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
@@ -194,16 +195,18 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.size = 0
         self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids of the whole texts in a row, and how many each text has (null and empty texts: 0)."""
         chunks = [_CHUNK.findall(_marked(t)) if t else [] for t in texts]
-        if len(self.known) > _CACHE:
+        if self.size > _CACHE:
             self._forget()
         new = list({c for found in chunks for c in found}.difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.size += sum(map(len, new)) + _WORD * len(new)
             ids, sizes = segment(self.model, new)
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
         words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), np.int64)

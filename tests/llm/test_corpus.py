@@ -20,6 +20,7 @@ from supportlake.llm.main_text import PRIOR, content_side, extract_main_text, ma
 from supportlake.llm.mixing import mix_sources, mixed_documents, word_count
 from supportlake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from supportlake.llm.nearest_vectors import nearest_vectors
+from supportlake.llm import sentencepiece as subwords
 from supportlake.llm.sentencepiece import Encoder, decode_documents, encode_documents, load_piece_model
 from supportlake.llm.url_filter import judge_urls, train_url_classifier
 from supportlake.session import new_run_dir
@@ -176,6 +177,15 @@ def test_tokens_are_those_of_the_model():
     assert [t.tolist() for t in np.split(tokens, np.cumsum(counts)[:-1])] == source.encode(texts)
 
 
+def test_long_words_do_not_fill_the_memory(monkeypatch):
+    model = load_piece_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    monkeypatch.setattr(subwords, "_CACHE", 5000)
+    encoder, texts = Encoder(model), ["".join(random.Random(n).choices("日本語の文章", k=900)) for n in range(40)]
+    for text in texts:                                   # each is one word
+        tokens, _ = encoder.encode([text])
+        assert tokens.tolist() == Encoder(model).encode([text])[0].tolist() and len(encoder.known) <= 6
+
+
 def test_nearest_vectors_recall_and_order(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(3000, 16)) * draw.uniform(0.5, 2, size=(3000, 1))
