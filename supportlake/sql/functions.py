@@ -90,18 +90,18 @@ RETURN support_customer_message(email_input, support_customer_row(email_input))
 
 
 RECENT_ORDERS_FNS = [f"""
-CREATE OR REPLACE TEMPORARY FUNCTION support_recent_lines(email_input STRING) RETURNS {LINES}
+CREATE OR REPLACE TEMPORARY FUNCTION support_recent_lines(email_input STRING, n INT) RETURNS {LINES}
 RETURN (SELECT array_sort(collect_list(named_struct('rank', rank, 'line', line)))
-        FROM {VIEWS['recent_lines']} r WHERE r.email = email_input)
+        FROM {VIEWS['recent_lines']} r WHERE r.email = email_input AND r.rank <= n)
 """, f"""
-CREATE OR REPLACE TEMPORARY FUNCTION support_recent_message(email_input STRING, n INT, r {LINES}) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION support_recent_message(email_input STRING, r {LINES}) RETURNS STRING
 RETURN CASE
-    WHEN size(slice(coalesce(r, array()), 1, n)) = 0 THEN concat('No orders found for ', email_input)
-    ELSE array_join(transform(slice(r, 1, n), x -> x.line), ' || ') END
+    WHEN size(coalesce(r, array())) = 0 THEN concat('No orders found for ', email_input)
+    ELSE array_join(transform(r, x -> x.line), ' || ') END
 """, f"""
 CREATE OR REPLACE TEMPORARY FUNCTION get_recent_orders(email_input STRING COMMENT 'The customer email, exactly as stored', max_orders INT COMMENT 'How many of the newest orders to list') RETURNS STRING
 COMMENT 'The newest max_orders orders of a customer email , newest first, joined by double pipes.'
-RETURN support_recent_message(email_input, greatest(coalesce(max_orders, 0), 0), support_recent_lines(email_input))
+RETURN support_recent_message(email_input, support_recent_lines(email_input, greatest(coalesce(max_orders, 0), 0)))
 """]
 
 

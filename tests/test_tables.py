@@ -209,6 +209,9 @@ def test_sql_recent_orders_answers_for_any_number(spark, data_root):
     want = {r.request_id: r.message for r in lookups.recent_orders(requests, orders).collect()}
     for name, email, n in requests.collect():
         assert spark.sql(f"SELECT get_recent_orders('{email}', {n}) AS m").first().m == want[name]
+        # only the lines asked for meet the request
+        lines = spark.sql(f"SELECT size(coalesce(support_recent_lines('{email}', 1), array())) AS n").first().n
+        assert lines <= 1
     assert want["all"].count(" || ") > 100 and " || " not in want["one"]
 
 
