@@ -1,9 +1,11 @@
 """Search, neighbours, cells and index upkeep against brute force and rebuilds."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from supportlake.functions import encoder
 from supportlake.functions.encoder import encode_text
 from supportlake.operators import ann, changes, indexes, kb_sync, neighbours, search
 from supportlake.operators.chunking import chunk_documents
@@ -45,6 +47,31 @@ def test_knn_equals_brute_force_with_ties(spark, monkeypatch, n, dim):
     assert actual == expected
 
 
+@pytest.mark.parametrize("sparse", [False, True])
+def test_search_of_counts_equals_brute_force(spark, monkeypatch, sparse):
+    rng = np.random.default_rng(5)
+    counts = {i: [float(x) for x in rng.integers(-1, 3, 40) * (rng.random(40) < 0.2)] for i in range(900)}
+    counts = {i: v for i, v in counts.items() if any(v)}
+    monkeypatch.setattr(search, "SPREAD", 4)
+    df = spark.createDataFrame([(i, v, float(np.linalg.norm(v))) for i, v in counts.items()], "id bigint, vector array<float>, norm double")
+    found = search.top_k(df, df.withColumnRenamed("id", "other"), 3, "id", ["other"], exclude_self=True, sparse=sparse)
+    actual = {}
+    for r in found.orderBy("id", "rank").collect():
+        actual.setdefault(r.id, []).append(r.other)
+    assert actual == _brute(counts, 3, True)
+
+
+def test_word_counts_travel_without_their_zeros(spark):
+    df = spark.createDataFrame([(1, [0.0, 2.0, 0.0, -1.0], 5.0 ** 0.5)], "id bigint, vector array<float>, norm double")
+    assert search.packed(df, ["id"], True).drop("norm").first().asDict() == {"id": 1, "slots": [1, 3], "values": [2.0, -1.0]}
+
+
+def test_vectors_leave_the_encoder_in_small_pieces():
+    texts = pd.Series(["one word", None] * 3000)
+    pieces = list(encoder._encode_udf.func(iter([texts])))
+    assert max(map(len, pieces)) <= encoder.PIECE and sum(map(len, pieces)) == len(texts)
+
+
 def test_mismatched_lengths_fail(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0], 0)], "vec_id bigint, embedding array<float>, label int")
     with pytest.raises(neighbours.VectorLengthError):
