@@ -215,3 +215,20 @@ def test_strict_csv_load_fails_on_rejects(spark, data_root):
     from supportlake.plans import jobs
     with pytest.raises(RejectedRowsError):
         jobs.load_orders_csv_job(spark, f"{data_root}/sf0.01", strict=True)
+
+
+def test_cells_may_take_hundreds_of_steps(spark, monkeypatch):
+    add_up, steps = ann._cell_sums, []
+
+    def slowly(vectors, centroids):  # in every one of the first steps, vectors still change their cells
+        steps.append(1)
+        if len(steps) <= 250:
+            return {c: (row.astype(float), 1, len(steps)) for c, row in enumerate(centroids)}
+        return add_up(vectors, centroids)
+
+    monkeypatch.setattr(ann, "_cell_sums", slowly)
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=4)]) for i in range(200)], "vec_id bigint, embedding array<double>")
+    cells, assignment = ann.train_cells(neighbours.kept_vectors(df), cells=4)
+    assert len(steps) > 250
+    assert {r["cell_id"]: r["members"] for r in cells.collect()} == {r["cell_id"]: r["count"] for r in assignment.groupBy("cell_id").count().collect()}
