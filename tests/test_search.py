@@ -232,3 +232,10 @@ def test_cells_may_take_hundreds_of_steps(spark, monkeypatch):
     cells, assignment = ann.train_cells(neighbours.kept_vectors(df), cells=4)
     assert len(steps) > 250
     assert {r["cell_id"]: r["members"] for r in cells.collect()} == {r["cell_id"]: r["count"] for r in assignment.groupBy("cell_id").count().collect()}
+
+
+def test_searches_probe_cells_without_their_zeros(spark):
+    queries = spark.createDataFrame([(1, [0.0, 2.0, 0.0], 2.0)], "id long, vector array<float>, norm double")
+    cells = spark.createDataFrame([(0, [0.0, 1.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [0.0, 0.6, 0.8])], "cell_id int, centroid array<float>")
+    found = ann.probe_cells(search.packed(queries, ["id"], True), cells, 2).collect()
+    assert [(r["id"], r["slots"], r["values"], r["cell_id"]) for r in found] == [(1, [1], [2.0], 0), (1, [1], [2.0], 2)]
