@@ -239,3 +239,17 @@ def test_searches_probe_cells_without_their_zeros(spark):
     cells = spark.createDataFrame([(0, [0.0, 1.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [0.0, 0.6, 0.8])], "cell_id int, centroid array<float>")
     found = ann.probe_cells(search.packed(queries, ["id"], True), cells, 2).collect()
     assert [(r["id"], r["slots"], r["values"], r["cell_id"]) for r in found] == [(1, [1], [2.0], 0), (1, [1], [2.0], 2)]
+
+
+def test_large_sparse_blocks_are_scored_in_pieces(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in rng.integers(-1, 3, 12) * (rng.random(12) < 0.4)]) for i in range(700)]
+    rows = [(i, v, float(np.linalg.norm(v))) for i, v in rows if any(v)]
+    df = spark.createDataFrame(rows, "id bigint, vector array<float>, norm double")
+    monkeypatch.setattr(search, "CELLS", 12 * 128)  # candidates are laid out 128 at a time
+    monkeypatch.setattr(search, "SPREAD", 4)
+    table = search.packed(df, ["id"], True).toArrow()
+    cands = table.rename_columns(["other", *table.column_names[1:]])
+    found = search.block_scorer(3, "id", ["other"], exclude_self=True, sparse=True)(table, cands).to_pandas()
+    actual = found.sort_values(["id", "score", "other"], ascending=[True, False, True]).groupby("id")["other"].apply(list).to_dict()
+    assert actual == _brute({i: v for i, v, _ in rows}, 3, True)
