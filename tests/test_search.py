@@ -234,6 +234,18 @@ def test_cells_may_take_hundreds_of_steps(spark, monkeypatch):
     assert {r["cell_id"]: r["members"] for r in cells.collect()} == {r["cell_id"]: r["count"] for r in assignment.groupBy("cell_id").count().collect()}
 
 
+def test_each_text_is_searched_once(spark, monkeypatch):
+    index = search.with_vectors(spark.createDataFrame([("P1", "red lamp", 5), ("P2", "blue lamp", 9)], "product_id string, text string, price int"), "text")
+    queries = spark.createDataFrame([("a", "lamp", None), ("b", "lamp", None), ("c", "lamp", 6), ("d", "red", None), ("e", None, None)],
+                                    "query_id string, words string, most int")
+    top_k, searched = search.top_k, []
+    monkeypatch.setattr(search, "top_k", lambda q, *args, **kwargs: searched.append(q.count()) or top_k(q, *args, **kwargs))
+    found = search.search(queries, index, 2, "query_id", "words", ["product_id"], [], cap=("most", "price"))
+    assert searched == [3]
+    assert [(r["query_id"], r["product_id"]) for r in found.orderBy("query_id", "rank").collect()] == [
+        ("a", "P1"), ("a", "P2"), ("b", "P1"), ("b", "P2"), ("c", "P1"), ("d", "P1"), ("d", "P2")]
+
+
 def test_searches_probe_cells_without_their_zeros(spark):
     queries = spark.createDataFrame([(1, [0.0, 2.0, 0.0], 2.0)], "id long, vector array<float>, norm double")
     cells = spark.createDataFrame([(0, [0.0, 1.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [0.0, 0.6, 0.8])], "cell_id int, centroid array<float>")
