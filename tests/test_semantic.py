@@ -27,6 +27,38 @@ def test_words_are_translated(spark):
     assert {r["query_id"]: r["product_id"] for r in found.collect()} == {"tilt": "P1", "brand": "P3", "glow": "P2"}
 
 
+def test_searches_for_one_text_are_kept_together(spark):
+    judged = spark.createDataFrame([(f"q{i}", "glowing keys", ["P1", "P2"], None) for i in range(6)] + [("q6", "glowing", ["P1"], ["Care"])],
+                                   "query_id string, query_text string, product_ids array<string>, quotes array<string>")
+    products = spark.createDataFrame([("P1", "backlit panel"), ("P2", "backlit stand"), ("P3", "cable")], "product_id string, description string")
+    passages = spark.createDataFrame([("Care\nwipe the panel",)], "chunk string")
+    pairs = semantic.relevant_pairs(judged, products, passages)
+    found = {(r["query_text"], r["text"]): r["weight"] for r in pairs.collect()}
+    assert found == {("glowing", "backlit panel"): 3.5, ("glowing", "backlit stand"): 3, ("keys", "backlit panel"): 3,
+                     ("keys", "backlit stand"): 3, ("glowing", "Care\nwipe the panel"): 0.5}
+    folder = new_run_dir(spark, "test-links")
+    model = semantic.learn_translations(pairs, products.select(F.col("description").alias("text")), folder)
+    assert spark.read.parquet(f"{folder}/links").count() == 3
+    assert all(abs(r[0] - 1) < 1e-3 for r in model.likely.where("term <> word").groupBy("term").agg(F.sum("p")).select("sum(p)").collect())
+
+
+def test_a_model_in_several_shares_gives_the_same_vectors(spark, monkeypatch):
+    texts = spark.createDataFrame([("product", "P1", "adjustable stand"), ("product", "P2", "backlit panel"), ("product", "P3", None)],
+                                  "kind string, item_id string, text string")
+    pairs = spark.createDataFrame([("tilts nicely", "adjustable stand", 1.0), ("glowing", "backlit panel", 2.0), ("tilts", "backlit stand", 1.0)],
+                                  "query_text string, text string, weight double")
+
+    def vectors():
+        model = semantic.learn_translations(pairs, texts, new_run_dir(spark, "test-shares"))
+        return {r["item_id"]: [round(x, 4) for x in [*r["vector"], r["norm"]]] for r in semantic.embed_all(texts, texts.limit(0), model).collect()}
+
+    whole = vectors()
+    monkeypatch.setattr(semantic, "MODEL_ROWS", 2)
+    monkeypatch.setattr(semantic, "TEXTS", 1)
+    monkeypatch.setattr(semantic, "PAIRS", 1)
+    assert vectors() == whole and len(whole) == 3
+
+
 def test_held_out_searches_find_more_than_by_word(spark, data_root):
     folder = f"{data_root}/sf0.01"
     by_meaning = jobs.semantic_recall_eval_job(spark, folder).where("k = 5").cache()
