@@ -61,6 +61,16 @@ def test_search_of_counts_equals_brute_force(spark, monkeypatch, sparse):
     assert actual == _brute(counts, 3, True)
 
 
+def test_blocks_of_full_candidates_give_the_same_result(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = {i: [float(x) for x in rng.integers(1, 9, 6)] for i in range(600)}
+    df = spark.createDataFrame([(i, v, float(np.linalg.norm(v))) for i, v in vectors.items()], "id bigint, vector array<float>, norm double")
+    monkeypatch.setattr(search, "MAX_FULL_BLOCK", 100)
+    whole, dealt = (search.top_k(df, df.withColumnRenamed("id", "other"), 2, "id", ["other"], sparse=True, full_cands=full)
+                    .orderBy("id", "rank").collect() for full in (False, True))
+    assert dealt == whole and len(whole) == 1200
+
+
 def test_word_counts_travel_without_their_zeros(spark):
     df = spark.createDataFrame([(1, [0.0, 2.0, 0.0, -1.0], 5.0 ** 0.5)], "id bigint, vector array<float>, norm double")
     assert search.packed(df, ["id"], True).drop("norm").first().asDict() == {"id": 1, "slots": [1, 3], "values": [2.0, -1.0]}
