@@ -1,7 +1,10 @@
 """Search, neighbours, cells and index upkeep against brute force and rebuilds."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,3 +278,25 @@ def test_large_sparse_blocks_are_scored_in_pieces(spark, monkeypatch):
     found = search.block_scorer(3, "id", ["other"], exclude_self=True, sparse=True)(table, cands).to_pandas()
     actual = found.sort_values(["id", "score", "other"], ascending=[True, False, True]).groupby("id")["other"].apply(list).to_dict()
     assert actual == _brute({i: v for i, v, _ in rows}, 3, True)
+
+
+def test_limits_hold_while_few_candidates_are_unpacked_at_once(monkeypatch):
+    monkeypatch.setattr(search, "CELLS", 2**18)
+    rng, n = np.random.default_rng(3), 20_000
+    counts = rng.integers(1, 4, (n, 20)).astype(np.float32)
+    price = np.where(rng.random(n) < 0.2, np.nan, rng.integers(1, 100, n))
+    slots = np.sort(rng.permuted(np.tile(np.arange(64, dtype=np.int32), (n, 1)), axis=1)[:, :20], axis=1)
+    cands = pa.table({"item": pa.array(range(n)), "price": pa.array(price, from_pandas=True), "norm": np.sqrt((counts.astype(float)**2).sum(axis=1)),
+                      "slots": pa.array(list(slots)), "values": pa.array(list(counts))})
+    queries = pa.table({"id": [0, 1], "budget": pa.array([30.0, None]), "norm": [2**0.5] * 2, "slots": pa.array([[3, 9]] * 2, pa.list_(pa.int32())),
+                        "values": pa.array([[1, 1]] * 2, pa.list_(pa.float32()))})
+    tracemalloc.start()
+    found = search.block_scorer(3, "id", ["item"], cap=("budget", "price"), sparse=True)(queries, cands).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6e6
+    products = np.where((slots == 3) | (slots == 9), counts, 0).sum(axis=1)
+    score = np.rint(products / (cands["norm"].to_numpy() * 2**0.5) * 1e6)
+    for query, allowed in ((0, price <= 30), (1, np.full(n, True))):
+        best = np.lexsort((np.arange(n), -np.where(allowed, score, -np.inf)))[:3]
+        assert found.loc[found["id"] == query, "item"].tolist() == best.tolist()
