@@ -300,3 +300,9 @@ def test_limits_hold_while_few_candidates_are_unpacked_at_once(monkeypatch):
     for query, allowed in ((0, price <= 30), (1, np.full(n, True))):
         best = np.lexsort((np.arange(n), -np.where(allowed, score, -np.inf)))[:3]
         assert found.loc[found["id"] == query, "item"].tolist() == best.tolist()
+
+
+def test_short_vectors_of_a_cell_stay_together(spark):
+    cells = spark.createDataFrame([(0, [0.0] * 64, 30_000), (1, [0.0] * 64, 0), (2, [0.0] * 1024, 30_000)],
+                                  "cell_id int, centroid array<float>, members long")
+    assert {r["cell_id"]: r["n_sub"] for r in ann.sub_blocks(cells).collect()} == {0: 1, 1: 1, 2: 8}
